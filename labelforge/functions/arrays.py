@@ -60,10 +60,7 @@ def dot(a: Column, b: Column) -> Column:
 
 def linear_logits(features: Column, weights: Column, bias: Column) -> Column:
     """``bias[k] + Σ_j weights[k][j]·features[j]`` for ``weights: array<array<double>>``."""
-    return F.transform(
-        F.arrays_zip(weights.alias("w"), bias.alias("b")),
-        lambda wb: wb["b"] + dot(wb["w"], features),
-    )
+    return F.zip_with(weights, bias, lambda w, b: b + dot(w, features))
 
 
 def top_k(probabilities: Column, class_names: Column, k: int) -> Column:
