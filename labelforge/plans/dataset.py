@@ -187,3 +187,45 @@ def audit_dataset(
     duplicates = spark.read.parquet(dup_path)
     reports.write_csv(duplicates, os.path.join(out, "duplicates"))
     return duplicates
+
+
+def split_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    ratios=splits.DEFAULT_RATIOS,
+    seed: int = splits.DEFAULT_SEED,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Split the raw class-per-folder tree into train, val and test and write it with a manifest.
+
+    Ratios are validated before anything is written.  Below ``out_dir``: ``files`` (the file
+    bytes as Parquet partitioned by split and class), ``manifest`` (Parquet and CSV),
+    ``summary`` and ``class_distribution`` (CSV).  An existing ``out_dir`` is an error unless
+    ``overwrite``; overwriting never deletes: the new output is written as a new generation
+    ``generation-<id>`` inside it.  Returns the manifest.
+    """
+    splits.validate_ratios(*ratios)
+    out = out_dir or fresh_dir(spark, "split")
+    if _exists(spark, out):
+        if not overwrite:
+            raise FileExistsError(f"output {out} exists; pass overwrite=True to write a new generation")
+        out = os.path.join(out, f"generation-{os.urandom(6).hex()}")
+    manifest = assigned_split(spark, data_dir, ratios, seed)
+    stored = spark.read.parquet(reports.write_parquet(manifest, os.path.join(out, "manifest_table")))
+    reports.write_csv(stored, os.path.join(out, "manifest"))
+    content = _files(spark, data_dir).select(F.col("path").alias("original_path"), "content")
+    files_out = stored.select("original_path", "split", "class_name", "destination_relative_path").join(
+        content, "original_path"
+    )
+    reports.write_parquet(files_out, os.path.join(out, "files"), partition_by=["split", "class_name"])
+    reports.write_csv(splits.split_summary(stored), os.path.join(out, "summary"))
+    dist = stored.groupBy("class_name").pivot("split", ["train", "val", "test"]).agg(F.count(F.lit(1))).fillna(0)
+    reports.write_csv(dist, os.path.join(out, "class_distribution"))
+    return stored
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -187,3 +187,32 @@ def leakage_impact(spark: SparkSession, data_dir: str, root: str = SPLITS_ROOT)
     return flagged.groupBy("run_id", "leaked").agg(
         F.count(F.lit(1)).alias("num_samples"), F.avg(F.col("correct").cast("double")).alias("accuracy")
     )
+
+
+def confusion_table(spark: SparkSession, data_dir: str, run_id: int | None = None, normalize: bool = False) -> DataFrame:
+    """Wide labelled test confusion matrix of one run (default: the smallest run id with test rows).
+
+    One ``true_<class>`` row per class and one ``pred_<class>`` column per class (names kept
+    as written); with ``normalize`` each row is divided by its total.
+    """
+    ev = Evaluation(spark, data_dir)
+    if run_id is None:
+        first = ev.keys.agg(F.min("run_id")).first()
+        if first is None or first[0] is None:
+            raise ValueError("no run has test rows")
+        run_id = int(first[0])
+    keys = ev.keys.filter(F.col("run_id") == run_id)
+    names = keys.select("class_names").first()
+    if names is None:
+        raise ValueError(f"run {run_id} has no test rows")
+    class_names = list(names[0])
+    matrix = metrics.confusion_matrix(metrics.confusion_cells(ev.scored.filter(F.col("run_id") == run_id)), keys)
+    values = metrics.confusion_normalized(matrix) if normalize else matrix.withColumnRenamed("count", "value")
+    labelled = values.select(
+        F.concat(F.lit("true_"), F.get(F.lit(class_names), F.col("true_index"))).alias("true_class"),
+        "true_index",
+        F.concat(F.lit("pred_"), F.get(F.lit(class_names), F.col("predicted_index"))).alias("pred"),
+        "value",
+    )
+    wide = labelled.groupBy("true_class", "true_index").pivot("pred", [f"pred_{c}" for c in class_names]).agg(F.first("value"))
+    return wide.orderBy("true_index").drop("true_index")
