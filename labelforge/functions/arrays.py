@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INF = F.lit(float("inf"))
+
+
+def _inf() -> Column:
+    return F.lit(float("inf"))
 
 
 def as_doubles(arr: Column) -> Column:
@@ -18,7 +21,7 @@ def as_doubles(arr: Column) -> Column:
 
 def all_finite(arr: Column) -> Column:
     """True when no element is NaN or infinite (NaN compares above +inf in Spark)."""
-    return F.forall(arr, lambda x: F.abs(x) < _INF)
+    return F.forall(arr, lambda x: F.abs(x) < _inf())
 
 
 def valid_scores(arr: Column, width: Column | int | None = None) -> Column:
@@ -86,7 +89,7 @@ def top_k(probabilities: Column, class_names: Column, k: int) -> Column:
 
 def finite_or_null(x: Column) -> Column:
     """Metrics that are NaN or infinite become null."""
-    return F.when(F.abs(x) < _INF, x)
+    return F.when(F.abs(x) < _inf(), x)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
