@@ -33,7 +33,7 @@ def resize(chw: np.ndarray, size: int) -> np.ndarray:
     """Resize every channel to ``size × size``, ignoring the aspect ratio."""
     _, h, w = chw.shape
     rh, rw = resample_matrix(h, size), resample_matrix(w, size)
-    return np.einsum("ih,chw,jw->cij", rh, chw, rw)
+    return np.matmul(np.matmul(rh, chw), rw.T)
 
 
 def normalize(chw01: np.ndarray) -> np.ndarray:

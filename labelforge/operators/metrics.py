@@ -70,42 +70,98 @@ def confusion_normalized(matrix: DataFrame, group: Sequence[str] = ("run_id",))
     return matrix.select(*group, "true_index", "predicted_index", safe_ratio(F.col("count"), row_total).alias("value"))
 
 
-def one_vs_rest(matrix: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Per class: tp, fn, fp, tn with sensitivity and specificity."""
-    diag = matrix.filter(F.col("true_index") == F.col("predicted_index")).select(
-        *group, F.col("true_index").alias("class_index"), F.col("count").alias("tp")
+def class_counts(cells: DataFrame, keys: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Per group and class ``0..K−1``: tp, fn, fp, tn, support and the summed loss of its rows.
+
+    Each confusion cell is counted once as a row of its true class and once as a column of
+    its predicted class, so a single small aggregate gives every one-vs-rest count; classes
+    never seen are zero-filled from the K-row class grid.
+    """
+    diag = F.col("true_index") == F.col("predicted_index")
+    loss = F.col("loss_sum") if "loss_sum" in cells.columns else F.lit(0.0)
+    roles = cells.select(
+        *group,
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("true_index").alias("class_index"),
+                    F.col("count").alias("row"),
+                    F.lit(0).cast("long").alias("col"),
+                    F.when(diag, F.col("count")).otherwise(F.lit(0)).cast("long").alias("tp"),
+                    loss.cast("double").alias("loss"),
+                ),
+                F.struct(
+                    F.col("predicted_index").alias("class_index"),
+                    F.lit(0).cast("long").alias("row"),
+                    F.col("count").alias("col"),
+                    F.lit(0).cast("long").alias("tp"),
+                    F.lit(0.0).alias("loss"),
+                ),
+            )
+        ).alias("r"),
     )
-    rows = matrix.groupBy(*group, F.col("true_index").alias("class_index")).agg(F.sum("count").alias("row_sum"))
-    cols = matrix.groupBy(*group, F.col("predicted_index").alias("class_index")).agg(F.sum("count").alias("col_sum"))
-    totals = matrix.groupBy(*group).agg(F.sum("count").alias("total"))
-    out = diag.join(rows, [*group, "class_index"]).join(cols, [*group, "class_index"]).join(totals, list(group))
-    out = out.select(
+    summed = roles.groupBy(*group, F.col("r.class_index").alias("class_index")).agg(
+        F.sum("r.row").alias("support"),
+        F.sum("r.col").alias("predicted"),
+        F.sum("r.tp").alias("tp"),
+        F.sum("r.loss").alias("loss_sum"),
+    )
+    full = class_grid(keys, group).join(summed, [*group, "class_index"], "left")
+    zero = F.lit(0).cast("long")
+    full = full.select(
         *group,
+        "num_classes",
         F.col("class_index").cast("int").alias("class_index"),
-        F.col("tp").cast("long").alias("tp"),
-        (F.col("row_sum") - F.col("tp")).cast("long").alias("fn"),
-        (F.col("col_sum") - F.col("tp")).cast("long").alias("fp"),
-        (F.col("total") - F.col("row_sum") - F.col("col_sum") + F.col("tp")).cast("long").alias("tn"),
+        F.coalesce(F.col("tp"), zero).cast("long").alias("tp"),
+        F.coalesce(F.col("support"), zero).cast("long").alias("support"),
+        F.coalesce(F.col("predicted"), zero).cast("long").alias("predicted"),
+        F.coalesce(F.col("loss_sum"), F.lit(0.0)).alias("loss_sum"),
     )
-    return out.withColumn("sensitivity", safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))).withColumn(
-        "specificity", safe_ratio(F.col("tn"), F.col("tn") + F.col("fp"))
+    total = F.sum("support").over(Window.partitionBy(*group))
+    return full.withColumn("total", total).select(
+        *group,
+        "num_classes",
+        "class_index",
+        "tp",
+        (F.col("support") - F.col("tp")).alias("fn"),
+        (F.col("predicted") - F.col("tp")).alias("fp"),
+        (F.col("total") - F.col("support") - F.col("predicted") + F.col("tp")).alias("tn"),
+        "support",
+        "loss_sum",
     )
 
 
-def per_class_report(ovr: DataFrame, keys: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
+def one_vs_rest(counts: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Per class: tp, fn, fp, tn with sensitivity and specificity (from :func:`class_counts`)."""
+    return counts.select(
+        *group,
+        "class_index",
+        "tp",
+        "fn",
+        "fp",
+        "tn",
+        safe_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("sensitivity"),
+        safe_ratio(F.col("tn"), F.col("tn") + F.col("fp")).alias("specificity"),
+    )
+
+
+def per_class_report(counts: DataFrame, keys: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
     """Precision, recall, sensitivity, specificity, F1 and support per class, named from ``class_names``."""
-    names = keys.select(*group, "class_names")
-    out = ovr.join(names, list(group))
+    out = counts.join(keys.select(*group, "class_names"), list(group))
+    recall = safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))
     return out.select(
         *group,
         "class_index",
         F.get(F.col("class_names"), F.col("class_index")).alias("class_name"),
         safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
-        safe_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
-        F.col("sensitivity"),
-        F.col("specificity"),
+        recall.alias("recall"),
+        recall.alias("sensitivity"),
+        safe_ratio(F.col("tn"), F.col("tn") + F.col("fp")).alias("specificity"),
         safe_ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1_score"),
-        (F.col("tp") + F.col("fn")).cast("long").alias("support"),
+        F.col("support").cast("long").alias("support"),
+        "tp",
+        "loss_sum",
+        "num_classes",
     )
 
 
@@ -184,38 +240,35 @@ def global_metrics(
     auc: DataFrame | None = None,
     group: Sequence[str] = ("run_id",),
 ) -> DataFrame:
-    """One row of overall metrics per group, from confusion cells (with ``loss_sum``)."""
-    matrix = confusion_matrix(cells, keys, group)
-    ovr = per_class_report(one_vs_rest(matrix, group), keys, group)
-    support_total = F.sum("support")
-    per_group = ovr.groupBy(*group).agg(
-        support_total.alias("n"),
-        F.sum(F.col("recall") * F.col("support")).alias("tp_sum"),
+    """One row of overall metrics per group, from confusion cells (with ``loss_sum``).
+
+    Macro means cover all K classes; balanced accuracy covers classes with support only;
+    weighted means weigh by support.
+    """
+    report = per_class_report(class_counts(cells, keys, group), keys, group)
+    n = F.sum("support")
+    out = report.groupBy(*group).agg(
+        n.alias("num_samples"),
+        F.first("num_classes").alias("num_classes"),
+        (F.sum("loss_sum") / n).alias("loss"),
+        (F.sum("tp") / n).alias("accuracy"),
+        F.avg(F.when(F.col("support") > 0, F.col("recall"))).alias("balanced_accuracy"),
         F.avg("precision").alias("precision_macro"),
         F.avg("recall").alias("recall_macro"),
         F.avg("f1_score").alias("f1_macro"),
+        (F.sum(F.col("precision") * F.col("support")) / n).alias("precision_weighted"),
+        (F.sum(F.col("recall") * F.col("support")) / n).alias("recall_weighted"),
+        (F.sum(F.col("f1_score") * F.col("support")) / n).alias("f1_weighted"),
         F.avg("sensitivity").alias("sensitivity_macro"),
         F.avg("specificity").alias("specificity_macro"),
-        F.avg(F.when(F.col("support") > 0, F.col("recall"))).alias("balanced_accuracy"),
-        (F.sum(F.col("precision") * F.col("support")) / support_total).alias("precision_weighted"),
-        (F.sum(F.col("recall") * F.col("support")) / support_total).alias("recall_weighted"),
-        (F.sum(F.col("f1_score") * F.col("support")) / support_total).alias("f1_weighted"),
-    )
-    totals = cells.groupBy(*group).agg(
-        F.sum("count").alias("num_samples"),
-        F.sum(F.when(F.col("true_index") == F.col("predicted_index"), F.col("count"))).alias("n_correct"),
-        F.sum("loss_sum").alias("loss_sum"),
     )
-    out = per_group.join(totals, list(group)).join(keys.select(*group, "num_classes"), list(group))
     if auc is not None:
         out = out.join(auc, list(group), "left")
     else:
         out = out.withColumn("auc_macro_ovr", F.lit(None).cast("double"))
     return out.select(
         *group,
-        finite_or_null(F.col("loss_sum") / F.col("num_samples")).alias("loss"),
-        finite_or_null(F.coalesce(F.col("n_correct"), F.lit(0)) / F.col("num_samples")).alias("accuracy"),
-        *[finite_or_null(F.col(m)).alias(m) for m in GLOBAL_METRICS if m not in ("loss", "accuracy")],
+        *[finite_or_null(F.col(m)).alias(m) for m in GLOBAL_METRICS],
         F.col("num_classes").cast("int").alias("num_classes"),
         F.col("num_samples").cast("long").alias("num_samples"),
     )

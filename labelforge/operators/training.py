@@ -29,21 +29,27 @@ def history_rows(log: DataFrame, runs: DataFrame, small: bool = True) -> DataFra
     return predictions.with_scores(rows.join(chosen, ["run_id", "epoch", "attempt"], "left_semi"))
 
 
-def per_class_f1(scored: DataFrame, runs: DataFrame, group: list[str], small: bool = True) -> DataFrame:
-    """One-vs-rest F1 and support per class for each ``group`` (which includes ``run_id``)."""
+def per_class_counts(scored: DataFrame, runs: DataFrame, group: list[str], small: bool = True) -> DataFrame:
+    """One-vs-rest counts, F1 and summed loss per class for each ``group`` (which includes ``run_id``)."""
     cells = metrics.confusion_cells(scored, group)
     keys = cells.select(*group).distinct().join(predictions.vocabulary(runs, small), "run_id")
-    matrix = metrics.confusion_matrix(cells, keys, group)
-    ovr = metrics.one_vs_rest(matrix, group)
-    return ovr.join(keys.select(*group, "class_names"), group).select(
+    counts = metrics.class_counts(cells, keys, group)
+    return counts.join(keys.select(*group, "class_names"), group).select(
         *group,
         "class_index",
         F.get(F.col("class_names"), F.col("class_index")).alias("class_name"),
         safe_ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"),
-        (F.col("tp") + F.col("fn")).cast("long").alias("support"),
+        F.col("support").cast("long").alias("support"),
+        "tp",
+        "loss_sum",
     )
 
 
+def per_class_f1(scored: DataFrame, runs: DataFrame, group: list[str], small: bool = True) -> DataFrame:
+    """F1 and support per class for each ``group``."""
+    return per_class_counts(scored, runs, group, small).drop("tp", "loss_sum")
+
+
 def epoch_records(times: DataFrame) -> DataFrame:
     """One training-log record per (run, attempt, epoch): repeats are copies, else the latest."""
     return times.groupBy("run_id", "attempt", "epoch").agg(
@@ -55,11 +61,11 @@ def training_history(log: DataFrame, times: DataFrame, runs: DataFrame, small: b
     """A row per run and epoch with val rows: train_ and val_ loss, accuracy and macro F1."""
     scored = history_rows(log, runs, small)
     group = ["run_id", "epoch", "attempt", "split"]
-    f1 = per_class_f1(scored, runs, group, small).groupBy(*group).agg(F.avg("f1").alias("f1_macro"))
-    basic = scored.groupBy(*group).agg(
-        F.avg("loss").alias("loss"), F.avg(F.col("correct").cast("double")).alias("accuracy")
+    per_split = per_class_counts(scored, runs, group, small).groupBy(*group).agg(
+        (F.sum("loss_sum") / F.sum("support")).alias("loss"),
+        (F.sum("tp") / F.sum("support")).alias("accuracy"),
+        F.avg("f1").alias("f1_macro"),
     )
-    per_split = basic.join(f1, group)
 
     def side(split: str) -> DataFrame:
         part = per_split.filter(F.col("split") == split)

@@ -63,13 +63,17 @@ def confusion_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensitivity_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest counts with sensitivity and specificity per class and run."""
-    return metrics.one_vs_rest(Evaluation(spark, data_dir).matrix())
+    ev = Evaluation(spark, data_dir)
+    return metrics.one_vs_rest(metrics.class_counts(ev.cells(), ev.keys))
 
 
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, sensitivity, specificity, F1 and support per class and run."""
     ev = Evaluation(spark, data_dir)
-    return metrics.per_class_report(metrics.one_vs_rest(ev.matrix()), ev.keys)
+    report = metrics.per_class_report(metrics.class_counts(ev.cells(), ev.keys), ev.keys)
+    return report.select(
+        "run_id", "class_index", "class_name", "precision", "recall", "sensitivity", "specificity", "f1_score", "support"
+    )
 
 
 def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

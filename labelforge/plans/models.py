@@ -166,7 +166,8 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str, split: str = "test",
     )
     reports.write_csv(matrix, os.path.join(out, f"confusion_matrix_{split}"))
     reports.write_csv(metrics.confusion_normalized(matrix), os.path.join(out, f"confusion_matrix_normalized_{split}"))
-    reports.write_csv(metrics.per_class_report(metrics.one_vs_rest(matrix), keys), os.path.join(out, f"per_class_report_{split}"))
+    report = metrics.per_class_report(metrics.class_counts(cells, keys), keys).drop("tp", "loss_sum", "num_classes")
+    reports.write_csv(report, os.path.join(out, f"per_class_report_{split}"))
     errors = stored.filter(F.col("true_index") != F.col("predicted_index")).orderBy(F.col("confidence").desc(), "run_id", "path")
     reports.write_csv(errors, os.path.join(out, f"errors_{split}"))
     metrics_path = reports.write_parquet(result, os.path.join(out, f"metrics_{split}"))
