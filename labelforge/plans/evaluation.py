@@ -220,3 +220,202 @@ def confusion_table(spark: SparkSession, data_dir: str, run_id: int | None = Non
     )
     wide = labelled.groupBy("true_class", "true_index").pivot("pred", [f"pred_{c}" for c in class_names]).agg(F.first("value"))
     return wide.orderBy("true_index").drop("true_index")
+
+
+# DuckDB statements stating what the evaluation jobs return, over the same tables registered
+# as views under their names.  They are the independent definition the tests compare with.
+
+TEST_ROWS_CTE = """
+WITH vocab AS (SELECT run_id, class_names, len(class_names) AS k FROM runs),
+valid AS (
+  SELECT DISTINCT run_id, attempt, epoch, split, batch_index, sample_path, true_index, logits, logged_at
+  FROM epoch_predictions
+  WHERE split = 'test' AND logits IS NOT NULL
+    AND NOT list_bool_or(list_transform(logits, lambda x: isnan(x) OR isinf(x)))
+),
+typed AS (
+  SELECT valid.*, vocab.class_names, vocab.k FROM valid JOIN vocab USING (run_id)
+  WHERE len(valid.logits) = vocab.k AND valid.true_index >= 0 AND valid.true_index < vocab.k
+),
+top_attempt AS (SELECT run_id, max(attempt) AS attempt FROM typed GROUP BY run_id),
+t AS (SELECT typed.* FROM typed JOIN top_attempt USING (run_id, attempt)),
+d AS (SELECT t.*, CAST(logits AS DOUBLE[]) AS dl, row_number() OVER () AS rid FROM t),
+s AS (
+  SELECT d.*,
+    list_position(dl, list_max(dl)) - 1 AS predicted_index,
+    list_sum(list_transform(dl, lambda y: exp(y - list_max(dl)))) AS z
+  FROM d
+),
+probs AS (
+  SELECT s.*,
+    list_transform(dl, lambda x: exp(x - list_max(dl)) / z) AS probabilities,
+    ln(z) + list_max(dl) - dl[true_index + 1] AS loss
+  FROM s
+),
+keys AS (SELECT DISTINCT run_id, k, class_names FROM probs),
+classes AS (SELECT run_id, k, class_names, CAST(unnest(range(k)) AS INT) AS c FROM keys),
+pc AS (
+  SELECT cl.run_id, cl.k, cl.c, cl.class_names,
+    count(p.run_id) FILTER (WHERE p.true_index = cl.c AND p.predicted_index = cl.c) AS tp,
+    count(p.run_id) FILTER (WHERE p.true_index = cl.c AND p.predicted_index <> cl.c) AS fn,
+    count(p.run_id) FILTER (WHERE p.true_index <> cl.c AND p.predicted_index = cl.c) AS fp,
+    count(p.run_id) FILTER (WHERE p.true_index <> cl.c AND p.predicted_index <> cl.c) AS tn
+  FROM classes cl JOIN probs p USING (run_id)
+  GROUP BY ALL
+),
+pcm AS (
+  SELECT pc.*,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS prec,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rec,
+    CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS spec,
+    CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1,
+    tp + fn AS support
+  FROM pc
+),
+pair_auc AS (
+  SELECT cl.run_id, cl.c,
+    sum(CASE WHEN a.probabilities[cl.c + 1] > b.probabilities[cl.c + 1] THEN 1.0
+             WHEN a.probabilities[cl.c + 1] = b.probabilities[cl.c + 1] THEN 0.5 ELSE 0.0 END)
+      / (count(DISTINCT a.rid) * count(DISTINCT b.rid)) AS auc
+  FROM classes cl
+  JOIN probs a ON a.run_id = cl.run_id AND a.true_index = cl.c
+  JOIN probs b ON b.run_id = cl.run_id AND b.true_index <> cl.c
+  GROUP BY ALL
+),
+auc AS (
+  SELECT k.run_id,
+    CASE WHEN count(pa.auc) = k.k THEN avg(pa.auc) END AS auc_macro_ovr
+  FROM keys k LEFT JOIN pair_auc pa USING (run_id)
+  GROUP BY k.run_id, k.k
+)
+"""
+
+CONFUSION_MATRIX_SQL = TEST_ROWS_CTE + """
+SELECT cl.run_id, cl.c AS true_index, CAST(p.c AS INT) AS predicted_index,
+  CAST(count(x.run_id) AS BIGINT) AS count
+FROM classes cl
+JOIN classes p ON p.run_id = cl.run_id
+LEFT JOIN probs x ON x.run_id = cl.run_id AND x.true_index = cl.c AND x.predicted_index = p.c
+GROUP BY ALL
+"""
+
+SENSITIVITY_SPECIFICITY_SQL = TEST_ROWS_CTE + """
+SELECT run_id, c AS class_index, CAST(tp AS BIGINT) AS tp, CAST(fn AS BIGINT) AS fn,
+  CAST(fp AS BIGINT) AS fp, CAST(tn AS BIGINT) AS tn, rec AS sensitivity, spec AS specificity
+FROM pcm
+"""
+
+PER_CLASS_REPORT_SQL = TEST_ROWS_CTE + """
+SELECT run_id, c AS class_index, class_names[c + 1] AS class_name, prec AS precision, rec AS recall,
+  rec AS sensitivity, spec AS specificity, f1 AS f1_score, CAST(support AS BIGINT) AS support
+FROM pcm
+"""
+
+GLOBAL_METRICS_SQL = TEST_ROWS_CTE + """,
+per_run AS (
+  SELECT run_id, avg(loss) AS loss, avg(CASE WHEN predicted_index = true_index THEN 1.0 ELSE 0.0 END) AS accuracy,
+    count(*) AS num_samples
+  FROM probs GROUP BY run_id
+),
+macro AS (
+  SELECT run_id, any_value(k) AS k,
+    avg(CASE WHEN support > 0 THEN rec END) AS balanced_accuracy,
+    avg(prec) AS precision_macro, avg(rec) AS recall_macro, avg(f1) AS f1_macro,
+    sum(prec * support) / sum(support) AS precision_weighted,
+    sum(rec * support) / sum(support) AS recall_weighted,
+    sum(f1 * support) / sum(support) AS f1_weighted,
+    avg(rec) AS sensitivity_macro, avg(spec) AS specificity_macro
+  FROM pcm GROUP BY run_id
+)
+SELECT r.run_id, r.loss, r.accuracy, m.balanced_accuracy, m.precision_macro, m.recall_macro, m.f1_macro,
+  m.precision_weighted, m.recall_weighted, m.f1_weighted, a.auc_macro_ovr, m.sensitivity_macro,
+  m.specificity_macro, CAST(m.k AS INT) AS num_classes, CAST(r.num_samples AS BIGINT) AS num_samples
+FROM per_run r JOIN macro m USING (run_id) JOIN auc a USING (run_id)
+"""
+
+AUC_MACRO_OVR_SQL = TEST_ROWS_CTE + """
+SELECT a.run_id, a.auc_macro_ovr, CAST(n.num_samples AS BIGINT) AS num_samples
+FROM auc a JOIN (SELECT run_id, count(*) AS num_samples FROM probs GROUP BY run_id) n USING (run_id)
+"""
+
+CROSS_ENTROPY_SQL = TEST_ROWS_CTE + """,
+train_pairs AS (
+  SELECT DISTINCT run_id, sample_path, true_index FROM epoch_predictions WHERE split = 'train'
+),
+train_counts AS (SELECT run_id, true_index, count(*) AS n FROM train_pairs GROUP BY ALL),
+train_total AS (SELECT run_id, sum(n) AS n_total FROM train_counts GROUP BY ALL),
+weights AS (
+  SELECT cl.run_id, cl.c, CASE WHEN coalesce(tc.n, 0) > 0 THEN tt.n_total / (cl.k * tc.n) ELSE 0.0 END AS w
+  FROM classes cl
+  LEFT JOIN train_counts tc ON tc.run_id = cl.run_id AND tc.true_index = cl.c
+  LEFT JOIN train_total tt ON tt.run_id = cl.run_id
+)
+SELECT p.run_id, avg(p.loss) AS loss,
+  CASE WHEN sum(coalesce(w.w, 0.0)) <> 0 THEN sum(coalesce(w.w, 0.0) * p.loss) / sum(coalesce(w.w, 0.0)) END AS weighted_loss,
+  CAST(count(*) AS BIGINT) AS num_samples
+FROM probs p LEFT JOIN weights w ON w.run_id = p.run_id AND w.c = p.true_index
+GROUP BY p.run_id
+"""
+
+TOP_K_PREDICTIONS_SQL = TEST_ROWS_CTE + """,
+ranked AS (
+  SELECT p.run_id, p.sample_path, cl.c AS class_index, p.class_names[cl.c + 1] AS class_name,
+    p.probabilities[cl.c + 1] AS probability,
+    row_number() OVER (PARTITION BY p.run_id, p.sample_path ORDER BY p.probabilities[cl.c + 1] DESC, cl.c) AS rank
+  FROM probs p JOIN classes cl USING (run_id)
+)
+SELECT run_id, sample_path, CAST(rank AS INT) AS rank, class_index, class_name, probability
+FROM ranked WHERE rank <= 3
+"""
+
+ERROR_ANALYSIS_SQL = TEST_ROWS_CTE + """
+SELECT run_id,
+  CAST(row_number() OVER (PARTITION BY run_id ORDER BY probabilities[predicted_index + 1] DESC, predicted_index, sample_path) AS BIGINT) AS error_rank,
+  sample_path, class_names[true_index + 1] AS true_label, class_names[predicted_index + 1] AS predicted_label,
+  probabilities[predicted_index + 1] AS confidence
+FROM probs WHERE predicted_index <> true_index
+"""
+
+PREDICTION_TABLE_SQL = TEST_ROWS_CTE + """
+SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY sample_path) - 1 AS BIGINT) AS sample_index,
+  sample_path, true_index, class_names[true_index + 1] AS true_label, CAST(predicted_index AS INT) AS predicted_index,
+  class_names[predicted_index + 1] AS predicted_label, predicted_index = true_index AS is_correct,
+  probabilities[predicted_index + 1] AS confidence, probabilities
+FROM probs
+"""
+
+MOST_CONFUSED_PAIRS_SQL = TEST_ROWS_CTE + """,
+cells AS (SELECT run_id, true_index, predicted_index, count(*) AS n FROM probs GROUP BY ALL),
+support AS (SELECT run_id, true_index, sum(n) AS s FROM cells GROUP BY ALL),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.run_id ORDER BY c.n DESC, c.true_index, c.predicted_index) AS rank
+  FROM cells c WHERE c.true_index <> c.predicted_index
+)
+SELECT r.run_id, CAST(r.rank AS INT) AS rank, k.class_names[r.true_index + 1] AS true_class,
+  k.class_names[r.predicted_index + 1] AS predicted_class, CAST(r.n AS BIGINT) AS count, r.n / s.s AS share
+FROM ranked r JOIN support s USING (run_id, true_index) JOIN keys k USING (run_id)
+WHERE r.rank <= 3
+"""
+
+RUNNING_METRICS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT run_id, attempt, epoch, split, batch_index, sample_path, true_index, logits, logged_at
+  FROM epoch_predictions
+  WHERE split = 'train' AND logits IS NOT NULL
+    AND NOT list_bool_or(list_transform(logits, lambda x: isnan(x) OR isinf(x)))
+),
+d AS (SELECT rows.*, CAST(logits AS DOUBLE[]) AS dl FROM rows),
+s AS (
+  SELECT run_id, attempt, epoch, batch_index,
+    ln(list_sum(list_transform(dl, lambda y: exp(y - list_max(dl))))) + list_max(dl) - dl[true_index + 1] AS loss,
+    CASE WHEN list_position(dl, list_max(dl)) - 1 = true_index THEN 1 ELSE 0 END AS correct
+  FROM d
+),
+b AS (SELECT run_id, attempt, epoch, batch_index, count(*) AS n, sum(loss) AS l, sum(correct) AS c FROM s GROUP BY ALL)
+SELECT run_id, attempt, epoch, batch_index,
+  CAST(sum(n) OVER w AS BIGINT) AS rows_seen,
+  sum(l) OVER w / sum(n) OVER w AS running_loss,
+  sum(c) OVER w / sum(n) OVER w AS running_accuracy
+FROM b
+WINDOW w AS (PARTITION BY run_id, attempt, epoch ORDER BY batch_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
