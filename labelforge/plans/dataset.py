@@ -229,3 +229,171 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+# DuckDB statements stating what the dataset jobs return, over the same tables registered as
+# views under their names.  They are the independent definition the tests compare with.
+
+_IMAGE_EXTENSIONS_SQL = "('.jpg', '.jpeg', '.png', '.bmp', '.tif', '.tiff', '.webp')"
+
+
+def _labelled_cte(root: str, name: str = "lab", filter_images: bool = True) -> str:
+    """CTE ``name``: files below ``root`` with names, extension, audit labels and digest."""
+    keep = f"WHERE extension IN {_IMAGE_EXTENSIONS_SQL}" if filter_images else ""
+    return f"""
+{name}_f AS (
+  SELECT path, substr(path, {len(root) + 1}) AS relative_path, length AS file_size_bytes, content
+  FROM image_files WHERE starts_with(path, '{root}')
+),
+{name}_n AS (
+  SELECT *, str_split(relative_path, '/') AS parts, regexp_extract(relative_path, '[^/]*$') AS file_name FROM {name}_f
+),
+{name}_e AS (
+  SELECT *,
+    CASE WHEN strpos(reverse(file_name), '.') = 0 THEN ''
+         WHEN len(file_name) - strpos(reverse(file_name), '.') + 1 <= 1 THEN ''
+         WHEN strpos(reverse(file_name), '.') = 1 THEN ''
+         ELSE lower(substr(file_name, len(file_name) - strpos(reverse(file_name), '.') + 1)) END AS extension,
+    list_filter(list_transform(range(len(parts)),
+      lambda i: CASE WHEN lower(parts[i + 1]) IN ('train', 'val', 'validation', 'test') THEN i END),
+      lambda x: x IS NOT NULL)[1] AS idx
+  FROM {name}_n
+),
+{name} AS (
+  SELECT path, relative_path, file_name, extension, file_size_bytes,
+    CASE WHEN lower(parts[idx + 1]) = 'validation' THEN 'val' ELSE lower(parts[idx + 1]) END AS split,
+    CASE WHEN idx IS NOT NULL THEN parts[idx + 2]
+         WHEN len(parts) >= 2 THEN parts[len(parts) - 1] END AS class_name,
+    sha256(content) AS sha256
+  FROM {name}_e {keep}
+)"""
+
+
+PATH_LABELS_SQL = "WITH " + _labelled_cte(BASE, filter_images=False) + """
+SELECT path, split, class_name FROM lab
+"""
+
+EXTENSION_COUNTS_SQL = "WITH " + _labelled_cte(BASE, filter_images=False) + """
+SELECT CASE WHEN extension = '' THEN '<no_extension>' ELSE extension END AS extension,
+  CAST(count(*) AS BIGINT) AS num_files
+FROM lab GROUP BY 1
+"""
+
+SCAN_FILES_SQL = "WITH " + _labelled_cte(BASE) + """
+SELECT path, relative_path, file_name, extension, file_size_bytes FROM lab
+"""
+
+DUPLICATE_GROUPS_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+g AS (
+  SELECT sha256, count(*) AS n, min(relative_path) AS ref,
+    list_sort(list_distinct(list(split) FILTER (WHERE split IS NOT NULL))) AS splits
+  FROM lab GROUP BY sha256 HAVING count(*) >= 2
+),
+gid AS (SELECT g.*, row_number() OVER (ORDER BY sha256) AS gid FROM g)
+SELECT CAST(gid.gid AS BIGINT) AS duplicate_group_id,
+  CAST(row_number() OVER (PARTITION BY lab.sha256 ORDER BY lab.relative_path, lab.path) AS BIGINT) AS duplicate_index,
+  lab.sha256, lab.relative_path, lab.path, lab.file_name, lab.file_size_bytes, lab.split, lab.class_name,
+  gid.ref AS reference_relative_path, lab.relative_path = gid.ref AS is_reference,
+  CAST(gid.n AS BIGINT) AS num_files_in_group, array_to_string(gid.splits, ',') AS involved_splits,
+  len(gid.splits) > 1 AS possible_split_leakage
+FROM lab JOIN gid USING (sha256)
+"""
+
+DEDUPLICATE_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """
+SELECT sha256, arg_min(path, relative_path) AS path, min(relative_path) AS relative_path,
+  arg_min(split, relative_path) AS split, arg_min(class_name, relative_path) AS class_name,
+  CAST(count(*) AS BIGINT) AS num_copies
+FROM lab GROUP BY sha256
+"""
+
+DEDUP_SUMMARY_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+r AS (SELECT lab.*, relative_path = min(relative_path) OVER (PARTITION BY sha256) AS is_ref FROM lab)
+SELECT class_name AS class, CAST(count(*) AS BIGINT) AS original,
+  CAST(count(*) FILTER (WHERE is_ref) AS BIGINT) AS unique,
+  CAST(count(*) FILTER (WHERE NOT is_ref) AS BIGINT) AS duplicates_removed
+FROM r WHERE class_name IS NOT NULL GROUP BY class_name
+UNION ALL
+SELECT 'Total', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE is_ref) AS BIGINT),
+  CAST(count(*) FILTER (WHERE NOT is_ref) AS BIGINT)
+FROM r
+"""
+
+LABEL_CONFLICTS_SQL = "WITH " + _labelled_cte(BASE) + """
+SELECT sha256, CAST(count(*) AS BIGINT) AS num_files,
+  list_sort(list_distinct(list(class_name) FILTER (WHERE class_name IS NOT NULL))) AS class_names,
+  list_sort(list_distinct(list(split) FILTER (WHERE split IS NOT NULL))) AS splits
+FROM lab GROUP BY sha256
+HAVING len(list_distinct(list(class_name) FILTER (WHERE class_name IS NOT NULL))) >= 2
+"""
+
+LEAKAGE_BY_SPLIT_PAIR_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+ds AS (SELECT sha256, split, count(*) AS n FROM lab WHERE split IS NOT NULL GROUP BY ALL)
+SELECT a.split AS split_a, b.split AS split_b, CAST(count(*) AS BIGINT) AS shared_digests,
+  CAST(sum(a.n + b.n) AS BIGINT) AS files_involved
+FROM ds a JOIN ds b ON a.sha256 = b.sha256 AND a.split < b.split
+GROUP BY ALL
+"""
+
+AUDIT_DISTRIBUTIONS_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """
+SELECT 'class' AS dimension, class_name AS value, CAST(count(*) AS BIGINT) AS num_files
+FROM lab WHERE class_name IS NOT NULL GROUP BY class_name
+UNION ALL
+SELECT 'split', split, CAST(count(*) AS BIGINT) FROM lab WHERE split IS NOT NULL GROUP BY split
+"""
+
+SPLIT_SUMMARY_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+k AS (SELECT * FROM lab WHERE split IS NOT NULL AND class_name IS NOT NULL),
+c AS (SELECT split, class_name, count(*) AS n FROM k GROUP BY CUBE (split, class_name))
+SELECT split, class_name, CAST(n AS BIGINT) AS num_files, n / (SELECT count(*) FROM k) AS share FROM c
+"""
+
+_CLASS_FOLDERS_CTE = "WITH " + _labelled_cte(RAW_ROOT) + """,
+cf AS (
+  SELECT lab.*, CASE WHEN strpos(relative_path, '/') > 0 THEN split_part(relative_path, '/', 1) END AS top
+  FROM lab
+),
+cls AS (
+  SELECT top AS class_name, count(*) AS n FROM cf
+  WHERE top IS NOT NULL AND NOT starts_with(top, '.')
+    AND lower(top) NOT IN ('train', 'val', 'validation', 'test')
+  GROUP BY top
+)"""
+
+CLASS_CATALOG_SQL = _CLASS_FOLDERS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY lower(class_name), class_name) - 1 AS INT) AS class_index,
+  class_name, CAST(n AS BIGINT) AS num_files
+FROM cls
+"""
+
+STRATIFY_CHECK_SQL = _CLASS_FOLDERS_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS num_classes, CAST(min(n) AS BIGINT) AS min_class_count,
+  count(*) >= 2 AND coalesce(min(n) >= 3, false) AS can_stratify
+FROM cls
+"""
+
+_SPLIT_TREE_CTE = f"""WITH st AS (
+  SELECT path, split_part(substr(path, {len(SPLITS_ROOT) + 1}), '/', 1) AS split,
+    CASE WHEN len(str_split(substr(path, {len(SPLITS_ROOT) + 1}), '/')) >= 3
+         THEN split_part(substr(path, {len(SPLITS_ROOT) + 1}), '/', 2) END AS class_name,
+    lower(regexp_extract(path, '(\\.[^./]*)$', 1)) AS ext,
+    regexp_extract(path, '[^/]*$') AS file_name
+  FROM image_files WHERE starts_with(path, '{SPLITS_ROOT}')
+),
+tree AS (SELECT * FROM st WHERE split IN ('train', 'val', 'test'))"""
+
+LAYOUT_VIOLATIONS_SQL = _SPLIT_TREE_CTE + """,
+req AS (SELECT unnest(['train', 'val', 'test']) AS split),
+agg AS (SELECT split, count(DISTINCT class_name) AS c, count(*) AS n FROM tree GROUP BY split)
+SELECT req.split, CAST(coalesce(agg.c, 0) AS BIGINT) AS num_class_folders, CAST(coalesce(agg.n, 0) AS BIGINT) AS num_files,
+  coalesce(agg.c, 0) > 0 AS ok
+FROM req LEFT JOIN agg USING (split)
+"""
+
+CLASS_MISMATCHES_SQL = _SPLIT_TREE_CTE + """,
+f AS (
+  SELECT class_name, bool_or(split = 'train') AS in_train, bool_or(split = 'val') AS in_val,
+    bool_or(split = 'test') AS in_test
+  FROM tree WHERE class_name IS NOT NULL GROUP BY class_name
+)
+SELECT * FROM f WHERE NOT (in_train AND in_val AND in_test)
+"""
