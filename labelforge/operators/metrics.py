@@ -302,20 +302,22 @@ def cross_entropy_loss(
 def running_metrics(scored: DataFrame, group: Sequence[str] = ("run_id", "attempt", "epoch")) -> DataFrame:
     """Cumulative loss and accuracy after each batch, from per-batch sums.
 
-    The running window runs over one row per batch, not per sample.
+    The running sums are sliced prefix sums over one row per batch, so an epoch with millions
+    of batches is still spread over many tasks.
     """
     per_batch = scored.groupBy(*group, "batch_index").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("loss").alias("loss_sum"),
         F.count_if("correct").alias("n_correct"),
     )
-    w = Window.partitionBy(*group).orderBy("batch_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select(
+    summed = prefix_sums(per_batch, ["n", "loss_sum", "n_correct"], ["batch_index"], group=list(group))
+    rows = F.col("n_before") + F.col("n")
+    return summed.select(
         *group,
         "batch_index",
-        F.sum("n").over(w).cast("long").alias("rows_seen"),
-        (F.sum("loss_sum").over(w) / F.sum("n").over(w)).alias("running_loss"),
-        (F.sum("n_correct").over(w) / F.sum("n").over(w)).alias("running_accuracy"),
+        rows.cast("long").alias("rows_seen"),
+        ((F.col("loss_sum_before") + F.col("loss_sum")) / rows).alias("running_loss"),
+        ((F.col("n_correct_before") + F.col("n_correct")) / rows).alias("running_accuracy"),
     )
 
 

@@ -59,7 +59,11 @@ def epoch_records(times: DataFrame) -> DataFrame:
 
 def training_history(log: DataFrame, times: DataFrame, runs: DataFrame, small: bool = True) -> DataFrame:
     """A row per run and epoch with val rows: train_ and val_ loss, accuracy and macro F1."""
-    scored = history_rows(log, runs, small)
+    return training_history_of(history_rows(log, runs, small), times, runs, small)
+
+
+def training_history_of(scored: DataFrame, times: DataFrame, runs: DataFrame, small: bool = True) -> DataFrame:
+    """:func:`training_history` from already selected and scored rows (:func:`history_rows`)."""
     group = ["run_id", "epoch", "attempt", "split"]
     per_split = per_class_counts(scored, runs, group, small).groupBy(*group).agg(
         (F.sum("loss_sum") / F.sum("support")).alias("loss"),
@@ -95,7 +99,12 @@ def training_history(log: DataFrame, times: DataFrame, runs: DataFrame, small: b
 
 def val_auc_by_epoch(log: DataFrame, runs: DataFrame, small: bool = True) -> DataFrame:
     """Exact macro AUC of the counted val rows per (run, epoch)."""
-    scored = history_rows(log, runs, small).filter(F.col("split") == "val")
+    return val_auc_of(history_rows(log, runs, small), small)
+
+
+def val_auc_of(rows: DataFrame, small: bool = True) -> DataFrame:
+    """:func:`val_auc_by_epoch` from already selected and scored rows."""
+    scored = rows.filter(F.col("split") == "val")
     return metrics.auc_macro_ovr(scored, ["run_id", "epoch"], few_groups=small).withColumnRenamed(
         "auc_macro_ovr", "val_auc_macro_ovr"
     )

@@ -7,6 +7,7 @@ once to be small enough to broadcast; everything keyed by run is then bounded by
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +30,20 @@ class Evaluation:
         self.log = tables.epoch_predictions(spark, data_dir)
         self.small = is_small(self.runs)
         self.rows = predictions.test_rows(self.log, self.runs, split, self.small)
-        self.scored = predictions.with_scores(self.rows)
+        # The scored rows feed several aggregates (cells, AUC, counts); keeping them once
+        # means the log is scanned and de-duplicated once per job, not once per consumer.
+        self.scored = predictions.with_scores(self.rows).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cells = metrics.confusion_cells(self.scored)
 
     @property
     def keys(self) -> DataFrame:
         """One row per run with test rows: ``run_id, class_names, num_classes``."""
-        present = self.rows.select("run_id").distinct()
+        present = self._cells.select("run_id").distinct()
         vocab = predictions.vocabulary(self.runs, self.small)
         return vocab.join(present, "run_id", "left_semi")
 
     def cells(self) -> DataFrame:
-        return metrics.confusion_cells(self.scored)
+        return self._cells
 
     def matrix(self) -> DataFrame:
         return metrics.confusion_matrix(self.cells(), self.keys)
@@ -84,14 +88,14 @@ def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_macro_ovr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact macro one-vs-rest AUC per run with its test row count."""
     ev = Evaluation(spark, data_dir)
-    counts = ev.rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("num_samples"))
+    counts = ev.cells().groupBy("run_id").agg(F.sum("count").alias("num_samples"))
     return ev.auc().join(counts, "run_id", "right").select("run_id", "auc_macro_ovr", "num_samples")
 
 
 def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram-based macro AUC per run, for test sets too large for the exact sort."""
     ev = Evaluation(spark, data_dir)
-    counts = ev.rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("num_samples"))
+    counts = ev.cells().groupBy("run_id").agg(F.sum("count").alias("num_samples"))
     return metrics.auc_binned(ev.scored).join(counts, "run_id", "right").select("run_id", "auc_macro_ovr", "num_samples")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stopping(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     runs, log, times, small = _inputs(spark, data_dir)
-    history = training.training_history(log, times, runs, small)
-    auc = training.val_auc_by_epoch(log, runs, small)
+    # History metrics and the val AUC read the same counted rows: score them once.
+    rows = training.history_rows(log, runs, small).persist(StorageLevel.MEMORY_AND_DISK)
+    history = training.training_history_of(rows, times, runs, small)
+    auc = training.val_auc_of(rows, small)
     return training.early_stopping(history, runs, auc), runs
 
 
