@@ -67,3 +67,146 @@ def throughput_by_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training seconds and samples per second by architecture and input size."""
     runs, log, times, _ = _inputs(spark, data_dir)
     return training.throughput_by_architecture(times, log, runs)
+
+
+# DuckDB statements stating what the run jobs return, over the same tables registered as views
+# under their names.  They are the independent definition the tests compare with.
+
+HISTORY_CTE = """
+WITH vocab AS (SELECT run_id, class_names, len(class_names) AS k FROM runs),
+valid AS (
+  SELECT DISTINCT run_id, attempt, epoch, split, batch_index, sample_path, true_index, logits, logged_at
+  FROM epoch_predictions
+  WHERE split IN ('train', 'val') AND logits IS NOT NULL
+    AND NOT list_bool_or(list_transform(logits, lambda x: isnan(x) OR isinf(x)))
+),
+typed AS (
+  SELECT valid.*, vocab.k, vocab.class_names FROM valid JOIN vocab USING (run_id)
+  WHERE len(logits) = k AND true_index >= 0 AND true_index < k
+),
+chosen AS (SELECT run_id, epoch, max(attempt) AS attempt FROM typed WHERE split = 'val' GROUP BY ALL),
+h AS (SELECT typed.* FROM typed JOIN chosen USING (run_id, epoch, attempt)),
+d AS (SELECT h.*, CAST(logits AS DOUBLE[]) AS dl, row_number() OVER () AS rid FROM h),
+s AS (
+  SELECT d.*, list_position(dl, list_max(dl)) - 1 AS pred,
+    list_sum(list_transform(dl, lambda y: exp(y - list_max(dl)))) AS z
+  FROM d
+),
+sl AS (
+  SELECT s.*, ln(z) + list_max(dl) - dl[true_index + 1] AS loss,
+    list_transform(dl, lambda x: exp(x - list_max(dl)) / z) AS p
+  FROM s
+),
+groups AS (SELECT DISTINCT run_id, epoch, attempt, split, k, class_names FROM sl),
+cl AS (SELECT run_id, epoch, attempt, split, class_names, CAST(unnest(range(k)) AS INT) AS c FROM groups),
+counts AS (
+  SELECT cl.run_id, cl.epoch, cl.attempt, cl.split, cl.c, cl.class_names,
+    count(sl.rid) FILTER (WHERE sl.true_index = cl.c AND sl.pred = cl.c) AS tp,
+    count(sl.rid) FILTER (WHERE sl.true_index <> cl.c AND sl.pred = cl.c) AS fp,
+    count(sl.rid) FILTER (WHERE sl.true_index = cl.c AND sl.pred <> cl.c) AS fn
+  FROM cl JOIN sl ON sl.run_id = cl.run_id AND sl.epoch = cl.epoch AND sl.attempt = cl.attempt AND sl.split = cl.split
+  GROUP BY ALL
+),
+f1 AS (SELECT counts.*, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1 FROM counts),
+basic AS (
+  SELECT run_id, epoch, attempt, split, avg(loss) AS loss,
+    avg(CASE WHEN pred = true_index THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM sl GROUP BY ALL
+),
+m AS (SELECT basic.*, f.f1_macro FROM basic JOIN (
+  SELECT run_id, epoch, attempt, split, avg(f1) AS f1_macro FROM f1 GROUP BY ALL) f USING (run_id, epoch, attempt, split)),
+times AS (
+  SELECT run_id, attempt, epoch, arg_max(learning_rate, finished_at) AS learning_rate,
+    arg_max(epoch_seconds, finished_at) AS epoch_seconds
+  FROM epoch_times GROUP BY ALL
+),
+hist AS (
+  SELECT v.run_id, v.epoch, v.attempt, t.learning_rate, t.epoch_seconds,
+    tr.loss AS train_loss, tr.accuracy AS train_accuracy, tr.f1_macro AS train_f1_macro,
+    v.loss AS val_loss, v.accuracy AS val_accuracy, v.f1_macro AS val_f1_macro
+  FROM (SELECT * FROM m WHERE split = 'val') v
+  LEFT JOIN (SELECT * FROM m WHERE split = 'train') tr USING (run_id, epoch, attempt)
+  LEFT JOIN times t USING (run_id, attempt, epoch)
+),
+vp AS (SELECT * FROM sl WHERE split = 'val'),
+vkeys AS (SELECT DISTINCT run_id, epoch, k FROM vp),
+vc AS (SELECT run_id, epoch, k, CAST(unnest(range(k)) AS INT) AS c FROM vkeys),
+pair_auc AS (
+  SELECT vc.run_id, vc.epoch, vc.c,
+    sum(CASE WHEN a.p[vc.c + 1] > b.p[vc.c + 1] THEN 1.0 WHEN a.p[vc.c + 1] = b.p[vc.c + 1] THEN 0.5 ELSE 0.0 END)
+      / (count(DISTINCT a.rid) * count(DISTINCT b.rid)) AS auc
+  FROM vc
+  JOIN vp a ON a.run_id = vc.run_id AND a.epoch = vc.epoch AND a.true_index = vc.c
+  JOIN vp b ON b.run_id = vc.run_id AND b.epoch = vc.epoch AND b.true_index <> vc.c
+  GROUP BY ALL
+),
+val_auc AS (
+  SELECT vkeys.run_id, vkeys.epoch, CASE WHEN count(pa.auc) = vkeys.k THEN avg(pa.auc) END AS val_auc
+  FROM vkeys LEFT JOIN pair_auc pa USING (run_id, epoch)
+  GROUP BY vkeys.run_id, vkeys.epoch, vkeys.k
+),
+sc AS (
+  SELECT hist.run_id, hist.epoch, hist.epoch_seconds, r.monitor, r.epochs, coalesce(r.patience, 8) AS patience,
+    CASE r.monitor WHEN 'f1_macro' THEN hist.val_f1_macro WHEN 'accuracy' THEN hist.val_accuracy
+      WHEN 'loss' THEN hist.val_loss WHEN 'auc_macro_ovr' THEN va.val_auc END AS score
+  FROM hist JOIN runs r USING (run_id) LEFT JOIN val_auc va USING (run_id, epoch)
+),
+w AS (
+  SELECT sc.*,
+    greatest(-1.0, coalesce(max(score) OVER (PARTITION BY run_id ORDER BY epoch
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1.0)) AS prev_best,
+    row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS pos
+  FROM sc
+),
+imp AS (SELECT w.*, coalesce(score > prev_best, false) AS is_improvement FROM w),
+stale AS (
+  SELECT imp.*, pos - coalesce(max(CASE WHEN is_improvement THEN pos END) OVER (PARTITION BY run_id ORDER BY epoch
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS stale_epochs
+  FROM imp
+),
+stops AS (
+  SELECT stale.*, min(CASE WHEN stale_epochs >= patience THEN pos END) OVER (PARTITION BY run_id) AS stop_pos FROM stale
+)
+"""
+
+TRAINING_HISTORY_SQL = HISTORY_CTE + """
+SELECT * FROM hist
+"""
+
+PER_CLASS_F1_BY_EPOCH_SQL = HISTORY_CTE + """
+SELECT run_id, epoch, c AS class_index, class_names[c + 1] AS class_name, f1, CAST(tp + fn AS BIGINT) AS support
+FROM f1 WHERE split = 'val'
+"""
+
+EARLY_STOPPING_SQL = HISTORY_CTE + """
+SELECT run_id, epoch, score, greatest(prev_best, coalesce(score, -1.0)) AS best_so_far, is_improvement,
+  CAST(stale_epochs AS INT) AS stale_epochs, coalesce(pos = stop_pos, false) AS stop
+FROM stops
+"""
+
+TRAINING_SUMMARY_SQL = HISTORY_CTE + """,
+kept AS (SELECT * FROM stops WHERE stop_pos IS NULL OR pos <= stop_pos)
+SELECT run_id, any_value(monitor) AS monitor, any_value(epochs) AS epochs_requested,
+  CAST(count(*) AS INT) AS epochs_completed,
+  arg_max(epoch, pos) FILTER (WHERE is_improvement) AS best_epoch,
+  arg_max(score, pos) FILTER (WHERE is_improvement) AS best_score,
+  sum(epoch_seconds) AS total_seconds
+FROM kept GROUP BY run_id
+"""
+
+THROUGHPUT_BY_ARCHITECTURE_SQL = """
+WITH rec AS (
+  SELECT run_id, attempt, epoch, arg_max(epoch_seconds, finished_at) AS epoch_seconds
+  FROM epoch_times GROUP BY ALL
+),
+smp AS (
+  SELECT run_id, attempt, epoch, count(*) AS n FROM (
+    SELECT DISTINCT run_id, attempt, epoch, split, sample_path FROM epoch_predictions WHERE split IN ('train', 'val')
+  ) GROUP BY ALL
+)
+SELECT r.architecture, r.input_size, CAST(count(*) AS BIGINT) AS num_epochs, sum(rec.epoch_seconds) AS total_seconds,
+  CAST(coalesce(sum(smp.n), 0) AS BIGINT) AS num_samples,
+  CASE WHEN sum(rec.epoch_seconds) <> 0 THEN coalesce(sum(smp.n), 0) / sum(rec.epoch_seconds) END AS samples_per_second
+FROM rec JOIN runs r USING (run_id) LEFT JOIN smp USING (run_id, attempt, epoch)
+GROUP BY r.architecture, r.input_size
+"""
