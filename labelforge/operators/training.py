@@ -183,7 +183,10 @@ def run_leaderboard(runs: DataFrame, test_metrics: DataFrame) -> DataFrame:
     out = test_metrics.select("run_id", "f1_macro", "accuracy").join(
         runs.select("run_id", "run_name", "architecture", "input_size"), "run_id"
     )
-    w = Window.orderBy(F.col("f1_macro").desc_nulls_last(), F.col("accuracy").desc_nulls_last(), F.col("run_id"))
+    # Scores equal up to summation order (0.6 and 0.6000000000000001) rank as ties.
+    f1 = F.round("f1_macro", 12)
+    acc = F.round("accuracy", 12)
+    w = Window.orderBy(f1.desc_nulls_last(), acc.desc_nulls_last(), F.col("run_id"))
     return out.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "run_id",

@@ -423,3 +423,71 @@ SELECT run_id, attempt, epoch, batch_index,
 FROM b
 WINDOW w AS (PARTITION BY run_id, attempt, epoch ORDER BY batch_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+CONFUSION_NORMALIZED_SQL = """
+SELECT run_id, true_index, predicted_index,
+  CASE WHEN sum(count) OVER (PARTITION BY run_id, true_index) = 0 THEN 0.0
+       ELSE count / sum(count) OVER (PARTITION BY run_id, true_index) END AS value
+FROM (""" + CONFUSION_MATRIX_SQL + """) cm
+"""
+
+METRIC_TABLE_SQL = """
+SELECT run_id, metric, value FROM (
+  SELECT run_id, loss, accuracy, balanced_accuracy, precision_macro, recall_macro, f1_macro, precision_weighted,
+    recall_weighted, f1_weighted, auc_macro_ovr, sensitivity_macro, specificity_macro,
+    CAST(num_classes AS DOUBLE) AS num_classes, CAST(num_samples AS DOUBLE) AS num_samples
+  FROM (""" + GLOBAL_METRICS_SQL + """) gm
+) UNPIVOT INCLUDE NULLS (value FOR metric IN (loss, accuracy, balanced_accuracy, precision_macro, recall_macro,
+  f1_macro, precision_weighted, recall_weighted, f1_weighted, auc_macro_ovr, sensitivity_macro, specificity_macro,
+  num_classes, num_samples))
+"""
+
+SOFTMAX_PREDICT_SQL = """
+WITH rows AS (
+  SELECT DISTINCT run_id, attempt, epoch, split, batch_index, sample_path, true_index, logits, logged_at
+  FROM epoch_predictions
+  WHERE logits IS NOT NULL AND NOT list_bool_or(list_transform(logits, lambda x: isnan(x) OR isinf(x)))
+),
+d AS (SELECT rows.*, CAST(logits AS DOUBLE[]) AS dl FROM rows),
+z AS (SELECT d.*, list_sum(list_transform(dl, lambda y: exp(y - list_max(dl)))) AS z FROM d),
+p AS (SELECT z.*, list_transform(dl, lambda x: exp(x - list_max(dl)) / z) AS probabilities FROM z)
+SELECT run_id, attempt, epoch, split, sample_path, true_index, probabilities,
+  CAST(list_position(probabilities, list_max(probabilities)) - 1 AS INT) AS predicted_index,
+  list_max(probabilities) AS confidence
+FROM p
+"""
+
+PREDICTION_LOG_CLEAN_SQL = """
+WITH v AS (SELECT run_id, len(class_names) AS k FROM runs),
+good AS (
+  SELECT DISTINCT p.run_id, p.attempt, p.epoch, p.split, p.batch_index, p.sample_path, p.true_index, p.logits, p.logged_at
+  FROM epoch_predictions p JOIN v USING (run_id)
+  WHERE p.logits IS NOT NULL AND len(p.logits) = v.k
+    AND NOT list_bool_or(list_transform(p.logits, lambda x: isnan(x) OR isinf(x)))
+    AND p.true_index >= 0 AND p.true_index < v.k
+),
+top_attempt AS (SELECT run_id, epoch, split, max(attempt) AS attempt FROM good GROUP BY ALL)
+SELECT good.* FROM good JOIN top_attempt USING (run_id, epoch, split, attempt)
+"""
+
+LEAKAGE_IMPACT_SQL = TEST_ROWS_CTE + """,
+dig AS (SELECT path AS sample_path, sha256(content) AS sha FROM image_files),
+tr_n AS (
+  SELECT path, str_split(substr(path, """ + str(len(SPLITS_ROOT) + 1) + """), '/') AS parts, content
+  FROM image_files WHERE starts_with(path, '""" + SPLITS_ROOT + """')
+),
+tr_i AS (
+  SELECT *, list_filter(list_transform(range(len(parts)),
+    lambda i: CASE WHEN lower(parts[i + 1]) IN ('train', 'val', 'validation', 'test') THEN i END),
+    lambda x: x IS NOT NULL)[1] AS idx
+  FROM tr_n
+),
+train_digests AS (SELECT DISTINCT sha256(content) AS sha FROM tr_i WHERE lower(parts[idx + 1]) = 'train'),
+flagged AS (
+  SELECT p.run_id, p.predicted_index = p.true_index AS correct,
+    coalesce(d.sha IN (SELECT sha FROM train_digests), false) AS leaked
+  FROM probs p LEFT JOIN dig d USING (sample_path)
+)
+SELECT run_id, leaked, CAST(count(*) AS BIGINT) AS num_samples, avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM flagged GROUP BY ALL
+"""

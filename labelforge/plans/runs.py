@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge.operators import training
+from labelforge.plans import evaluation as evaluation_sql
 from labelforge.plans.evaluation import Evaluation
 from labelforge.session import is_small
 from labelforge.sources import tables
@@ -210,3 +211,16 @@ SELECT r.architecture, r.input_size, CAST(count(*) AS BIGINT) AS num_epochs, sum
 FROM rec JOIN runs r USING (run_id) LEFT JOIN smp USING (run_id, attempt, epoch)
 GROUP BY r.architecture, r.input_size
 """
+
+COMPARE_EXPERIMENTS_SQL = """
+SELECT r.run_id, r.run_name, r.architecture AS model, r.input_size, gm.accuracy, gm.f1_macro, gm.auc_macro_ovr,
+  gm.recall_macro, gm.specificity_macro, gm.loss
+FROM runs r LEFT JOIN (""" + evaluation_sql.GLOBAL_METRICS_SQL + """) gm USING (run_id)
+"""
+
+RUN_LEADERBOARD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY round(gm.f1_macro, 12) DESC NULLS LAST, round(gm.accuracy, 12) DESC NULLS LAST,
+  gm.run_id) AS INT) AS rank,
+  gm.run_id, r.run_name, r.architecture, r.input_size, gm.f1_macro, gm.accuracy
+FROM (""" + evaluation_sql.GLOBAL_METRICS_SQL + """) gm JOIN runs r USING (run_id)
+"""

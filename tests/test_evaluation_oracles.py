@@ -27,3 +27,19 @@ CASES = [
 def test_matches_oracle(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql, digits=9)
+
+
+MORE = [
+    (evaluation.confusion_normalized, evaluation.CONFUSION_NORMALIZED_SQL),
+    (evaluation.metric_table, evaluation.METRIC_TABLE_SQL),
+    (evaluation.softmax_predict, evaluation.SOFTMAX_PREDICT_SQL),
+    (evaluation.prediction_log_clean, evaluation.PREDICTION_LOG_CLEAN_SQL),
+    (evaluation.leakage_impact, evaluation.LEAKAGE_IMPACT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_oracle(spark, folder, job, sql):
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql, digits=9)

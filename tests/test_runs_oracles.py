@@ -21,3 +21,14 @@ CASES = [
 def test_matches_oracle(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [(runs.compare_experiments, runs.COMPARE_EXPERIMENTS_SQL), (runs.run_leaderboard, runs.RUN_LEADERBOARD_SQL)],
+    ids=["compare_experiments", "run_leaderboard"],
+)
+def test_selection_matches_oracle(spark, folder, job, sql):
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql)
