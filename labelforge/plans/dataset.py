@@ -237,7 +237,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 _IMAGE_EXTENSIONS_SQL = "('.jpg', '.jpeg', '.png', '.bmp', '.tif', '.tiff', '.webp')"
 
 
-def _labelled_cte(root: str, name: str = "lab", filter_images: bool = True) -> str:
+def labelled_files_cte(root: str, name: str = "lab", filter_images: bool = True) -> str:
     """CTE ``name``: files below ``root`` with names, extension, audit labels and digest."""
     keep = f"WHERE extension IN {_IMAGE_EXTENSIONS_SQL}" if filter_images else ""
     return f"""
@@ -269,21 +269,21 @@ def _labelled_cte(root: str, name: str = "lab", filter_images: bool = True) -> s
 )"""
 
 
-PATH_LABELS_SQL = "WITH " + _labelled_cte(BASE, filter_images=False) + """
+PATH_LABELS_SQL = "WITH " + labelled_files_cte(BASE, filter_images=False) + """
 SELECT path, split, class_name FROM lab
 """
 
-EXTENSION_COUNTS_SQL = "WITH " + _labelled_cte(BASE, filter_images=False) + """
+EXTENSION_COUNTS_SQL = "WITH " + labelled_files_cte(BASE, filter_images=False) + """
 SELECT CASE WHEN extension = '' THEN '<no_extension>' ELSE extension END AS extension,
   CAST(count(*) AS BIGINT) AS num_files
 FROM lab GROUP BY 1
 """
 
-SCAN_FILES_SQL = "WITH " + _labelled_cte(BASE) + """
+SCAN_FILES_SQL = "WITH " + labelled_files_cte(BASE) + """
 SELECT path, relative_path, file_name, extension, file_size_bytes FROM lab
 """
 
-DUPLICATE_GROUPS_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+DUPLICATE_GROUPS_SQL = "WITH " + labelled_files_cte(SPLITS_ROOT) + """,
 g AS (
   SELECT sha256, count(*) AS n, min(relative_path) AS ref,
     list_sort(list_distinct(list(split) FILTER (WHERE split IS NOT NULL))) AS splits
@@ -299,14 +299,14 @@ SELECT CAST(gid.gid AS BIGINT) AS duplicate_group_id,
 FROM lab JOIN gid USING (sha256)
 """
 
-DEDUPLICATE_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """
+DEDUPLICATE_SQL = "WITH " + labelled_files_cte(SPLITS_ROOT) + """
 SELECT sha256, arg_min(path, relative_path) AS path, min(relative_path) AS relative_path,
   arg_min(split, relative_path) AS split, arg_min(class_name, relative_path) AS class_name,
   CAST(count(*) AS BIGINT) AS num_copies
 FROM lab GROUP BY sha256
 """
 
-DEDUP_SUMMARY_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+DEDUP_SUMMARY_SQL = "WITH " + labelled_files_cte(SPLITS_ROOT) + """,
 r AS (SELECT lab.*, relative_path = min(relative_path) OVER (PARTITION BY sha256) AS is_ref FROM lab)
 SELECT class_name AS class, CAST(count(*) AS BIGINT) AS original,
   CAST(count(*) FILTER (WHERE is_ref) AS BIGINT) AS unique,
@@ -318,7 +318,7 @@ SELECT 'Total', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE is_ref) AS
 FROM r
 """
 
-LABEL_CONFLICTS_SQL = "WITH " + _labelled_cte(BASE) + """
+LABEL_CONFLICTS_SQL = "WITH " + labelled_files_cte(BASE) + """
 SELECT sha256, CAST(count(*) AS BIGINT) AS num_files,
   list_sort(list_distinct(list(class_name) FILTER (WHERE class_name IS NOT NULL))) AS class_names,
   list_sort(list_distinct(list(split) FILTER (WHERE split IS NOT NULL))) AS splits
@@ -326,7 +326,7 @@ FROM lab GROUP BY sha256
 HAVING len(list_distinct(list(class_name) FILTER (WHERE class_name IS NOT NULL))) >= 2
 """
 
-LEAKAGE_BY_SPLIT_PAIR_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+LEAKAGE_BY_SPLIT_PAIR_SQL = "WITH " + labelled_files_cte(SPLITS_ROOT) + """,
 ds AS (SELECT sha256, split, count(*) AS n FROM lab WHERE split IS NOT NULL GROUP BY ALL)
 SELECT a.split AS split_a, b.split AS split_b, CAST(count(*) AS BIGINT) AS shared_digests,
   CAST(sum(a.n + b.n) AS BIGINT) AS files_involved
@@ -334,20 +334,20 @@ FROM ds a JOIN ds b ON a.sha256 = b.sha256 AND a.split < b.split
 GROUP BY ALL
 """
 
-AUDIT_DISTRIBUTIONS_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """
+AUDIT_DISTRIBUTIONS_SQL = "WITH " + labelled_files_cte(SPLITS_ROOT) + """
 SELECT 'class' AS dimension, class_name AS value, CAST(count(*) AS BIGINT) AS num_files
 FROM lab WHERE class_name IS NOT NULL GROUP BY class_name
 UNION ALL
 SELECT 'split', split, CAST(count(*) AS BIGINT) FROM lab WHERE split IS NOT NULL GROUP BY split
 """
 
-SPLIT_SUMMARY_SQL = "WITH " + _labelled_cte(SPLITS_ROOT) + """,
+SPLIT_SUMMARY_SQL = "WITH " + labelled_files_cte(SPLITS_ROOT) + """,
 k AS (SELECT * FROM lab WHERE split IS NOT NULL AND class_name IS NOT NULL),
 c AS (SELECT split, class_name, count(*) AS n FROM k GROUP BY CUBE (split, class_name))
 SELECT split, class_name, CAST(n AS BIGINT) AS num_files, n / (SELECT count(*) FROM k) AS share FROM c
 """
 
-_CLASS_FOLDERS_CTE = "WITH " + _labelled_cte(RAW_ROOT) + """,
+_CLASS_FOLDERS_CTE = "WITH " + labelled_files_cte(RAW_ROOT) + """,
 cf AS (
   SELECT lab.*, CASE WHEN strpos(relative_path, '/') > 0 THEN split_part(relative_path, '/', 1) END AS top
   FROM lab

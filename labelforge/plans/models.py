@@ -16,6 +16,7 @@ from labelforge.functions import paths
 from labelforge.functions.arrays import argmax, as_doubles, cross_entropy, linear_logits, softmax, top_k
 from labelforge.operators import balance, fitting, heads, metrics
 from labelforge.operators.audit import audited_files
+from labelforge.plans.dataset import labelled_files_cte as _datasetlabelled_files_cte
 from labelforge.session import fresh_dir, is_small
 from labelforge.sinks import reports
 from labelforge.sources import tables
@@ -356,3 +357,151 @@ def train_classifier(spark: SparkSession, data_dir: str, run_id: int | None = No
     )
     samples.unpersist()
     return stored
+
+
+# DuckDB statements stating what the model jobs return, over the same tables registered as
+# views under their names.  They are the independent definition the tests compare with.
+
+HEADS_CTE = """
+WITH hw AS (SELECT DISTINCT ON (run_id, tag, epoch, class_index) * FROM head_weights),
+latest AS (SELECT run_id, tag, max({'s': saved_at, 'e': epoch}) AS m FROM hw GROUP BY ALL),
+cur AS (
+  SELECT hw.* FROM hw JOIN latest l ON hw.run_id = l.run_id AND hw.tag = l.tag AND hw.saved_at = l.m.s AND hw.epoch = l.m.e
+),
+head AS (
+  SELECT run_id, list(weights ORDER BY class_index) AS W, list(bias ORDER BY class_index) AS b
+  FROM cur WHERE tag = 'best' GROUP BY run_id
+),
+fr AS (
+  SELECT DISTINCT path, extractor, features, extracted_at FROM image_features WHERE features IS NOT NULL
+),
+feats AS (
+  SELECT path, extractor, CAST(features AS DOUBLE[]) AS x FROM (
+    SELECT fr.*, row_number() OVER (PARTITION BY path, extractor ORDER BY extracted_at DESC, features) AS rn FROM fr
+  ) WHERE rn = 1
+),
+scored AS (
+  SELECT head.run_id, feats.path, r.class_names,
+    list_transform(range(len(head.W)), lambda i: head.b[i + 1]
+      + list_sum(list_transform(range(len(feats.x)), lambda j: head.W[i + 1][j + 1] * feats.x[j + 1]))) AS logits
+  FROM head JOIN runs r USING (run_id) JOIN feats ON feats.extractor = r.extractor
+),
+probs AS (
+  SELECT scored.*, list_transform(logits, lambda v: exp(v - list_max(logits))
+      / list_sum(list_transform(logits, lambda y: exp(y - list_max(logits))))) AS p,
+    CAST(list_position(logits, list_max(logits)) - 1 AS INT) AS predicted_index
+  FROM scored
+)
+"""
+
+CHECKPOINT_UPSERT_SQL = HEADS_CTE + """,
+per AS (SELECT run_id, tag, count(*) AS n, list(class_name ORDER BY class_index) AS names FROM cur GROUP BY ALL)
+SELECT cur.run_id, cur.tag, cur.class_index, cur.epoch, cur.class_name, cur.weights, cur.bias, cur.saved_at,
+  CAST(per.n AS INT) AS num_classes, coalesce(per.names = r.class_names, false) AS classes_match
+FROM cur JOIN per USING (run_id, tag) LEFT JOIN runs r USING (run_id)
+"""
+
+BATCH_PREDICT_SQL = HEADS_CTE + """
+SELECT run_id, path, logits FROM scored
+"""
+
+FEATURES_INGEST_SQL = """
+WITH rated AS (
+  SELECT *, features IS NOT NULL AND len(features) = 24
+    AND NOT list_bool_or(list_transform(features, lambda v: isnan(v) OR isinf(v))) AS good
+  FROM image_features
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path, extractor ORDER BY good DESC, extracted_at DESC, features) AS rn,
+    count(*) OVER (PARTITION BY path, extractor) AS n_rows
+  FROM rated
+)
+SELECT path, extractor, features, extracted_at, CAST(n_rows AS BIGINT) AS n_rows FROM ranked WHERE rn = 1 AND good
+"""
+
+_TRAIN_FILES_CTE = "WITH " + _datasetlabelled_files_cte(SPLITS_ROOT) + """,
+train_counts AS (SELECT class_name, count(*) AS n FROM lab WHERE split = 'train' GROUP BY class_name),
+rc AS (
+  SELECT run_id, CAST(unnest(range(len(class_names))) AS INT) AS class_index, unnest(class_names) AS class_name FROM runs
+),
+dist AS (
+  SELECT rc.run_id, rc.class_index, rc.class_name, CAST(coalesce(tc.n, 0) AS BIGINT) AS num_files
+  FROM rc LEFT JOIN train_counts tc USING (class_name)
+)"""
+
+CLASS_DISTRIBUTION_SQL = _TRAIN_FILES_CTE + """
+SELECT * FROM dist
+"""
+
+CLASS_WEIGHTS_SQL = _TRAIN_FILES_CTE + """
+SELECT run_id, class_index, class_name, num_files,
+  sum(num_files) OVER (PARTITION BY run_id) / (count(*) OVER (PARTITION BY run_id) * num_files) AS weight
+FROM dist
+"""
+
+EVALUATE_CHECKPOINT_SQL = HEADS_CTE + """,
+lab AS (
+  SELECT p.*, str_split(substr(p.path, """ + str(len(SPLITS_ROOT) + 1) + """), '/') AS parts
+  FROM probs p WHERE starts_with(p.path, '""" + SPLITS_ROOT + """')
+),
+idx AS (
+  SELECT lab.*, list_filter(list_transform(range(len(parts)),
+    lambda i: CASE WHEN lower(parts[i + 1]) IN ('train', 'val', 'validation', 'test') THEN i END),
+    lambda x: x IS NOT NULL)[1] AS si
+  FROM lab
+),
+t AS (
+  SELECT idx.*, CAST(list_position(class_names, parts[si + 2]) - 1 AS INT) AS true_index
+  FROM idx WHERE lower(parts[si + 1]) = 'test' AND list_position(class_names, parts[si + 2]) IS NOT NULL
+),
+tl AS (
+  SELECT t.*, ln(list_sum(list_transform(logits, lambda y: exp(y - list_max(logits))))) + list_max(logits)
+    - logits[true_index + 1] AS loss
+  FROM t
+),
+keys AS (SELECT DISTINCT run_id, len(class_names) AS k FROM tl),
+classes AS (SELECT run_id, k, CAST(unnest(range(k)) AS INT) AS c FROM keys),
+pc AS (
+  SELECT cl.run_id, cl.k, cl.c,
+    count(*) FILTER (WHERE x.true_index = cl.c AND x.predicted_index = cl.c) AS tp,
+    count(*) FILTER (WHERE x.true_index = cl.c AND x.predicted_index <> cl.c) AS fn,
+    count(*) FILTER (WHERE x.true_index <> cl.c AND x.predicted_index = cl.c) AS fp,
+    count(*) FILTER (WHERE x.true_index <> cl.c AND x.predicted_index <> cl.c) AS tn
+  FROM classes cl JOIN tl x USING (run_id) GROUP BY ALL
+),
+pcm AS (
+  SELECT pc.*, tp + fn AS support,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS prec,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rec,
+    CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS spec,
+    CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+  FROM pc
+),
+pair_auc AS (
+  SELECT cl.run_id, cl.c,
+    sum(CASE WHEN a.p[cl.c + 1] > b.p[cl.c + 1] THEN 1.0 WHEN a.p[cl.c + 1] = b.p[cl.c + 1] THEN 0.5 ELSE 0.0 END)
+      / (count(DISTINCT a.path) * count(DISTINCT b.path)) AS auc
+  FROM classes cl
+  JOIN tl a ON a.run_id = cl.run_id AND a.true_index = cl.c
+  JOIN tl b ON b.run_id = cl.run_id AND b.true_index <> cl.c
+  GROUP BY ALL
+),
+auc AS (
+  SELECT keys.run_id, CASE WHEN count(pa.auc) = keys.k THEN avg(pa.auc) END AS auc_macro_ovr
+  FROM keys LEFT JOIN pair_auc pa USING (run_id) GROUP BY keys.run_id, keys.k
+),
+per_run AS (
+  SELECT run_id, count(*) AS n, avg(loss) AS loss, avg(CASE WHEN predicted_index = true_index THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM tl GROUP BY run_id
+),
+macro AS (
+  SELECT run_id, any_value(k) AS k, avg(CASE WHEN support > 0 THEN rec END) AS balanced_accuracy,
+    avg(prec) AS precision_macro, avg(rec) AS recall_macro, avg(f1) AS f1_macro,
+    sum(f1 * support) / sum(support) AS f1_weighted, avg(rec) AS sensitivity_macro, avg(spec) AS specificity_macro
+  FROM pcm GROUP BY run_id
+)
+SELECT r.run_id, CAST(r.n AS BIGINT) AS num_samples, CAST(m.k AS INT) AS num_classes, r.loss, r.accuracy,
+  m.balanced_accuracy, m.precision_macro, m.recall_macro, m.f1_macro, m.f1_weighted, a.auc_macro_ovr,
+  m.sensitivity_macro, m.specificity_macro
+FROM per_run r JOIN macro m USING (run_id) JOIN auc a USING (run_id)
+"""
