@@ -16,7 +16,7 @@ from labelforge.functions import paths
 from labelforge.functions.arrays import argmax, as_doubles, cross_entropy, linear_logits, softmax, top_k
 from labelforge.operators import balance, fitting, heads, metrics
 from labelforge.operators.audit import audited_files
-from labelforge.plans.dataset import labelled_files_cte as _datasetlabelled_files_cte
+from labelforge.plans.dataset import labelled_files_cte
 from labelforge.session import fresh_dir, is_small
 from labelforge.sinks import reports
 from labelforge.sources import tables
@@ -419,7 +419,7 @@ ranked AS (
 SELECT path, extractor, features, extracted_at, CAST(n_rows AS BIGINT) AS n_rows FROM ranked WHERE rn = 1 AND good
 """
 
-_TRAIN_FILES_CTE = "WITH " + _datasetlabelled_files_cte(SPLITS_ROOT) + """,
+_TRAIN_FILES_CTE = "WITH " + labelled_files_cte(SPLITS_ROOT) + """,
 train_counts AS (SELECT class_name, count(*) AS n FROM lab WHERE split = 'train' GROUP BY class_name),
 rc AS (
   SELECT run_id, CAST(unnest(range(len(class_names))) AS INT) AS class_index, unnest(class_names) AS class_name FROM runs
