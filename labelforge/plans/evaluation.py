@@ -7,6 +7,8 @@ once to be small enough to broadcast; everything keyed by run is then bounded by
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from labelforge.functions import paths
 from labelforge.functions.arrays import all_finite
 from labelforge.operators import metrics, predictions
 from labelforge.operators.audit import with_digest
-from labelforge.session import is_small
+from labelforge.plans.models import probability_columns
+from labelforge.session import fresh_dir, is_small
+from labelforge.sinks import reports
 from labelforge.sources import tables
 
 SPLITS_ROOT = "file:/data/cxr/splits/"
@@ -491,3 +495,23 @@ flagged AS (
 SELECT run_id, leaked, CAST(count(*) AS BIGINT) AS num_samples, avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM flagged GROUP BY ALL
 """
+
+
+def export_prediction_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[int, str]:
+    """Write each run's prediction table in wide form, one ``prob_<safe class>`` column per class.
+
+    Runs are few (a checked lookup table), so the loop over runs is on the driver while each
+    run's table is written by the executors.  Returns ``{run_id: folder}``.
+    """
+    out = out_dir or fresh_dir(spark, "predictions")
+    table = prediction_table(spark, data_dir)
+    vocab = {r["run_id"]: list(r["class_names"]) for r in tables.runs(spark, data_dir).select("run_id", "class_names").collect()}
+    present = [r["run_id"] for r in table.select("run_id").distinct().collect()]
+    written = {}
+    for run_id in sorted(present):
+        wide = table.filter(F.col("run_id") == run_id).select(
+            "run_id", "sample_index", "sample_path", "true_index", "true_label", "predicted_index", "predicted_label",
+            "is_correct", "confidence", *probability_columns(vocab[run_id]),
+        )
+        written[run_id] = reports.write_csv(wide, os.path.join(out, f"run_id={run_id}"))
+    return written
