@@ -110,13 +110,16 @@ def val_auc_of(rows: DataFrame, small: bool = True) -> DataFrame:
     )
 
 
-def early_stopping(history: DataFrame, runs: DataFrame, val_auc: DataFrame | None = None) -> DataFrame:
+def early_stopping(
+    history: DataFrame, runs: DataFrame, val_auc: DataFrame | None = None, minimize_loss: bool = False
+) -> DataFrame:
     """Replay the early-stopping rule per run over its history epochs.
 
     An epoch improves when its score is strictly above the best so far (initially −1), for
-    every monitor, loss included; a null score never improves.  ``stale_epochs`` counts
-    epochs since the last improvement; ``stop`` marks the first epoch where it reaches the
-    run's patience (8 when unset).
+    every monitor, loss included, as the training loop decides; a null score never improves.
+    With ``minimize_loss`` a loss monitor is replayed as ``−loss``, i.e. lower is better.
+    ``stale_epochs`` counts epochs since the last improvement; ``stop`` marks the first epoch
+    where it reaches the run's patience (8 when unset).
     """
     if val_auc is not None:
         history = history.join(val_auc, ["run_id", "epoch"], "left")
@@ -127,7 +130,7 @@ def early_stopping(history: DataFrame, runs: DataFrame, val_auc: DataFrame | Non
     score = (
         F.when(F.col("monitor") == "f1_macro", F.col("val_f1_macro"))
         .when(F.col("monitor") == "accuracy", F.col("val_accuracy"))
-        .when(F.col("monitor") == "loss", F.col("val_loss"))
+        .when(F.col("monitor") == "loss", -F.col("val_loss") if minimize_loss else F.col("val_loss"))
         .when(F.col("monitor") == "auc_macro_ovr", F.col("val_auc_macro_ovr"))
     )
     h = h.withColumn("score", score)
