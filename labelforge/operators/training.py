@@ -137,9 +137,12 @@ def early_stopping(
     by_epoch = Window.partitionBy("run_id").orderBy("epoch")
     earlier = by_epoch.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_epoch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = h.withColumn("prev_best", F.greatest(F.lit(-1.0), F.coalesce(F.max("score").over(earlier), F.lit(-1.0))))
+    start = F.lit(-1.0)
+    if minimize_loss:
+        start = F.when(F.col("monitor") == "loss", F.lit(float("-inf"))).otherwise(start)
+    h = h.withColumn("prev_best", F.greatest(start, F.coalesce(F.max("score").over(earlier), start)))
     h = h.withColumn("is_improvement", F.coalesce(F.col("score") > F.col("prev_best"), F.lit(False)))
-    h = h.withColumn("best_so_far", F.greatest(F.col("prev_best"), F.coalesce(F.col("score"), F.lit(-1.0))))
+    h = h.withColumn("best_so_far", F.greatest(F.col("prev_best"), F.coalesce(F.col("score"), F.col("prev_best"))))
     h = h.withColumn("pos", F.row_number().over(by_epoch))
     last_improving = F.max(F.when(F.col("is_improvement"), F.col("pos"))).over(upto)
     h = h.withColumn("stale_epochs", (F.col("pos") - F.coalesce(last_improving, F.lit(0))).cast("int"))

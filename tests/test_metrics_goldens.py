@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def test_weighted_loss(spark):
 
 
 def test_auc_matches_pairwise_definition(spark):
-    import random
+
 
     rng = random.Random(7)
     truth = [rng.randrange(4) for _ in range(300)]
@@ -187,3 +188,17 @@ def test_early_stopping_rule(spark):
     assert summary["best_epoch"] == 2
     assert summary["best_score"] == pytest.approx(0.6)
     assert summary["total_seconds"] == pytest.approx(4.0)
+
+
+def test_early_stopping_can_minimise_loss(spark):
+    losses = [2.0, 1.5, 1.6, 1.7]
+    history = spark.createDataFrame(
+        [(1, e + 1, None, None, v, 1.0) for e, v in enumerate(losses)],
+        "run_id long, epoch int, val_f1_macro double, val_accuracy double, val_loss double, epoch_seconds double",
+    )
+    runs = spark.createDataFrame([(1, "loss", 2, 4)], "run_id long, monitor string, patience int, epochs int")
+    as_logged = {r["epoch"]: r["is_improvement"] for r in training.early_stopping(history, runs).collect()}
+    assert as_logged == {1: True, 2: False, 3: False, 4: False}
+    lower = {r["epoch"]: r for r in training.early_stopping(history, runs, minimize_loss=True).collect()}
+    assert [lower[e]["is_improvement"] for e in range(1, 5)] == [True, True, False, False]
+    assert lower[4]["stop"]
