@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from labelforge.functions import paths
 from labelforge.functions.udfs import image_error
 from labelforge.operators.ordinal import row_number
+from labelforge.operators.skew import salted_join
 
 DEFAULT_AUDIT_ROOT = "file:/data/cxr/splits/"
 
@@ -143,7 +144,8 @@ def duplicate_groups(labelled: DataFrame) -> DataFrame:
     labelled = labelled.select("sha256", "relative_path", "path", "file_name", "file_size_bytes", "split", "class_name")
     groups = digest_groups(labelled).filter(F.col("num_files_in_group") >= 2)
     groups = row_number(groups, ["sha256"], name="duplicate_group_id")
-    members = labelled.join(groups, "sha256")
+    # One digest can hold a large share of all files (a placeholder image): salt the join.
+    members = salted_join(labelled, groups, ["sha256"])
     members = row_number(
         members, ["relative_path", "path"], group=["sha256"], name="duplicate_index", few_groups=False
     )

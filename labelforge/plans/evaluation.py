@@ -17,6 +17,7 @@ from labelforge.functions import paths
 from labelforge.functions.arrays import all_finite
 from labelforge.operators import metrics, predictions
 from labelforge.operators.audit import with_digest
+from labelforge.operators.skew import salted_join
 from labelforge.plans.models import probability_columns
 from labelforge.session import fresh_dir, is_small
 from labelforge.sinks import reports
@@ -194,7 +195,8 @@ def leakage_impact(spark: SparkSession, data_dir: str, root: str = SPLITS_ROOT)
         .withColumn("in_train", F.lit(True))
     )
     samples = ev.scored.select("run_id", "sample_path", "correct")
-    flagged = samples.join(digests, "sample_path", "left").join(train, "sha256", "left")
+    flagged = samples.join(digests, "sample_path", "left")
+    flagged = salted_join(flagged, train, ["sha256"], "left")
     flagged = flagged.withColumn("leaked", F.coalesce("in_train", F.lit(False)))
     return flagged.groupBy("run_id", "leaked").agg(
         F.count(F.lit(1)).alias("num_samples"), F.avg(F.col("correct").cast("double")).alias("accuracy")
