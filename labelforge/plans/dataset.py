@@ -397,3 +397,23 @@ f AS (
 )
 SELECT * FROM f WHERE NOT (in_train AND in_val AND in_test)
 """
+
+_LOADER_EXTENSIONS_SQL = "('.jpg', '.jpeg', '.png', '.ppm', '.bmp', '.pgm', '.tif', '.tiff', '.webp')"
+
+SPLIT_CATALOG_SQL = _SPLIT_TREE_CTE + """,
+folders AS (SELECT DISTINCT split, class_name FROM tree WHERE class_name IS NOT NULL),
+labels AS (SELECT split, class_name, CAST(row_number() OVER (PARTITION BY split ORDER BY class_name) - 1 AS INT) AS label FROM folders)
+SELECT t.split, t.path, t.class_name, l.label
+FROM tree t JOIN labels l USING (split, class_name)
+WHERE t.ext IN """ + _LOADER_EXTENSIONS_SQL + """
+"""
+
+DATASET_OVERVIEW_SQL = _SPLIT_TREE_CTE + """,
+s AS (SELECT * FROM tree WHERE class_name IS NOT NULL AND ext IN """ + _LOADER_EXTENSIONS_SQL + """)
+SELECT class_name,
+  CAST(count(*) FILTER (WHERE split = 'train') AS BIGINT) AS train,
+  CAST(count(*) FILTER (WHERE split = 'val') AS BIGINT) AS val,
+  CAST(count(*) FILTER (WHERE split = 'test') AS BIGINT) AS test,
+  CAST(count(*) AS BIGINT) AS total
+FROM s GROUP BY class_name
+"""

@@ -22,6 +22,8 @@ CASES = [
     (dataset.stratify_check, dataset.STRATIFY_CHECK_SQL),
     (dataset.layout_violations, dataset.LAYOUT_VIOLATIONS_SQL),
     (dataset.class_mismatches, dataset.CLASS_MISMATCHES_SQL),
+    (dataset.split_catalog, dataset.SPLIT_CATALOG_SQL),
+    (dataset.dataset_overview, dataset.DATASET_OVERVIEW_SQL),
 ]
 
 
