@@ -182,18 +182,18 @@ def prediction_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_impact(spark: SparkSession, data_dir: str, root: str = SPLITS_ROOT) -> DataFrame:
-    """Test accuracy per run on samples whose bytes also sit in the train split, versus the rest."""
+    """Test accuracy per run on samples whose bytes also sit in the train split, versus the rest.
+
+    The split tree's files are hashed once; that table gives both each sample's digest and
+    the set of train digests.  The join to train digests is salted, since one image can
+    stand behind a large share of the samples.
+    """
     ev = Evaluation(spark, data_dir)
-    files = tables.image_files(spark, data_dir)
-    digests = with_digest(files.select("path", "content")).select(F.col("path").alias("sample_path"), "sha256")
+    files = tables.image_files(spark, data_dir).filter(paths.under_root(F.col("path"), root))
     labels = paths.split_and_class(paths.relative_to(F.col("path"), root))
-    train = (
-        with_digest(files.filter(paths.under_root(F.col("path"), root)).select("path", "content"))
-        .filter(labels["split"] == "train")
-        .select("sha256")
-        .distinct()
-        .withColumn("in_train", F.lit(True))
-    )
+    hashed = with_digest(files.select("path", "content")).select("path", "sha256", labels["split"].alias("split"))
+    digests = hashed.select(F.col("path").alias("sample_path"), "sha256")
+    train = hashed.filter(F.col("split") == "train").select("sha256").distinct().withColumn("in_train", F.lit(True))
     samples = ev.scored.select("run_id", "sample_path", "correct")
     flagged = samples.join(digests, "sample_path", "left")
     flagged = salted_join(flagged, train, ["sha256"], "left")
