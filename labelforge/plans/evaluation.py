@@ -114,8 +114,8 @@ def train_class_weights(log: DataFrame, runs: DataFrame, small: bool) -> DataFra
     vocab = predictions.vocabulary(runs, small)
     grid = metrics.class_grid(vocab)
     full = grid.join(counts, ["run_id", "class_index"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    total = full.groupBy("run_id").agg(F.sum("n").alias("n_total"))
-    out = full.join(total, "run_id")
+    total = counts.groupBy("run_id").agg(F.sum("n").alias("n_total"))
+    out = full.join(total, "run_id", "left")
     return out.select(
         "run_id",
         F.col("class_index").cast("int").alias("class_index"),

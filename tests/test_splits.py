@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from labelforge.operators import splits
+from labelforge.plans import dataset
 from labelforge.sources.files import class_folder_files
+from tests.conftest import data_dir
 
 ROOT = "file:/d/raw/"
 
@@ -105,3 +109,22 @@ def test_name_clash_matches_sequential_rule(spark):
         for r, name in zip(mine, expected):
             assert got[r[0]] == f"{cls}/{name}"
     assert len(set(got.values())) == len(got)
+
+
+def test_split_dataset_writes_consistent_outputs(spark):
+    d = data_dir("sf0.01")
+    base = tempfile.mkdtemp(prefix="split-")
+    out = os.path.join(base, "out")
+    with pytest.raises(ValueError):
+        dataset.split_dataset(spark, d, out, ratios=(0.7, 0.2, 0.2))
+    assert not os.path.exists(out)
+    manifest = dataset.split_dataset(spark, d, out)
+    quotas = {(r["split"], r["class_name"]): r["num_files"] for r in dataset.split_quotas(spark, d).collect()}
+    assert counts_by(manifest) == quotas
+    dests = [r["destination_relative_path"] for r in manifest.collect()]
+    assert len(dests) == len(set(dests))
+    assert all(p.split("/")[0] in ("train", "val", "test") for p in dests)
+    files = spark.read.parquet(os.path.join(out, "files"))
+    assert files.count() == manifest.count()
+    with pytest.raises(FileExistsError):
+        dataset.split_dataset(spark, d, out)
