@@ -282,20 +282,38 @@ def metric_table(metrics: DataFrame, group: Sequence[str] = ("run_id",)) -> Data
 
 
 def cross_entropy_loss(
-    scored: DataFrame, class_weights: DataFrame, group: Sequence[str] = ("run_id",)
+    scored: DataFrame,
+    class_weights: DataFrame,
+    group: Sequence[str] = ("run_id",),
+    batch_col: str | None = None,
 ) -> DataFrame:
-    """Mean cross-entropy and its class-weighted form ``Σ w·l / Σ w`` per group.
+    """Mean cross-entropy and its class-weighted form per group.
 
     ``class_weights`` holds ``(group…, class_index, weight)``, one row per class, so it is
-    broadcast when the groups are few.
+    broadcast.  The weighted loss is the global ``Σ w·l / Σ w``; with ``batch_col`` it is
+    computed per batch and the batch values are averaged by row count, as a trainer that
+    reports one weighted mean per mini-batch does.
     """
     weighted = scored.join(
         F.broadcast(class_weights.withColumnRenamed("class_index", "true_index")), [*group, "true_index"], "left"
     ).withColumn("w", F.coalesce("weight", F.lit(0.0)))
-    return weighted.groupBy(*group).agg(
-        F.avg("loss").alias("loss"),
-        F.when(F.sum("w") != 0, F.sum(F.col("w") * F.col("loss")) / F.sum("w")).alias("weighted_loss"),
-        F.count(F.lit(1)).alias("num_samples"),
+    if batch_col is None:
+        return weighted.groupBy(*group).agg(
+            F.avg("loss").alias("loss"),
+            F.when(F.sum("w") != 0, F.sum(F.col("w") * F.col("loss")) / F.sum("w")).alias("weighted_loss"),
+            F.count(F.lit(1)).alias("num_samples"),
+        )
+    per_batch = weighted.groupBy(*group, batch_col).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("loss").alias("loss_sum"),
+        F.when(F.sum("w") != 0, F.sum(F.col("w") * F.col("loss")) / F.sum("w")).alias("batch_weighted"),
+    )
+    return per_batch.groupBy(*group).agg(
+        (F.sum("loss_sum") / F.sum("n")).alias("loss"),
+        (F.sum(F.col("batch_weighted") * F.col("n")) / F.sum(F.when(F.col("batch_weighted").isNotNull(), F.col("n")))).alias(
+            "weighted_loss"
+        ),
+        F.sum("n").alias("num_samples"),
     )
 
 

@@ -144,6 +144,16 @@ def test_weighted_loss(spark):
     weights = spark.createDataFrame([(1, 0, 4 / 3), (1, 1, 2 / 3), (1, 2, 4 / 3)], "run_id long, class_index int, weight double")
     row = metrics.cross_entropy_loss(df, weights).first()
     assert row["weighted_loss"] == pytest.approx(0.533081, abs=1e-6)
+    # the same rows in batches of three: the trainer's per-batch weighted means, by row count
+    ordered = spark.createDataFrame(
+        [(1, 0, 0, probs[0], -math.log(0.9), 3, ["c0", "c1", "c2"], 0),
+         (1, 1, 1, probs[1], -math.log(0.8), 3, ["c0", "c1", "c2"], 0),
+         (1, 2, 1, probs[2], -math.log(0.3), 3, ["c0", "c1", "c2"], 0),
+         (1, 1, 1, probs[3], -math.log(0.7), 3, ["c0", "c1", "c2"], 1)],
+        SCHEMA + ", batch int",
+    )
+    by_batch = metrics.cross_entropy_loss(ordered, weights, batch_col="batch").first()
+    assert by_batch["weighted_loss"] == pytest.approx(0.515440, abs=1e-6)
 
 
 def test_auc_matches_pairwise_definition(spark):
