@@ -143,3 +143,12 @@ def test_grad_cam_and_saliency(spark):
     assert np.allclose(sal["a"], expected)
     heat = {r["path"]: r for r in attribution.cam_heatmaps(cams).collect()}
     assert heat["a"]["peak_index"] == int(np.argmax(heat["a"]["heatmap"]))
+
+
+def test_malformed_header_is_reported_not_raised():
+    # made-up bytes for the test: a PNG signature followed by a two-byte header chunk
+    body = b"ab"
+    bad = b"\x89PNG\r\n\x1a\n" + struct.pack(">I", len(body)) + b"IHDR" + body + struct.pack(
+        ">I", zlib.crc32(b"IHDR" + body) & 0xFFFFFFFF
+    )
+    assert check_image(bad) is not None
