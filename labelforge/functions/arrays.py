@@ -24,14 +24,6 @@ def all_finite(arr: Column) -> Column:
     return F.forall(arr, lambda x: F.abs(x) < _inf())
 
 
-def valid_scores(arr: Column, width: Column | int | None = None) -> Column:
-    """Non-null, finite, and (optionally) exactly ``width`` wide."""
-    cond = arr.isNotNull() & all_finite(arr)
-    if width is not None:
-        cond = cond & (F.size(arr) == width)
-    return cond
-
-
 def log_sum_exp(logits: Column) -> Column:
     """``ln Σ exp(x)`` computed stably around the maximum."""
     m = F.array_max(logits)

@@ -4,8 +4,9 @@ Each step is one Spark job: the current heads (K×(d+1) doubles per run, a drive
 bounded by the number of runs) travel to the executors inside the task closure, every
 partition computes its partial gradient with NumPy on Arrow batches (``mapInPandas``), and
 the partials are summed by a grouped aggregate to K×(d+1) numbers per run, which is all the
-driver collects.  The sample table is persisted across steps, so each step rescans memory,
-not Parquet; a lost executor only recomputes its own partitions.
+driver collects.  The sample table is checkpointed to the shared work folder and kept in
+memory across steps, so each step rescans memory, and a lost executor re-reads the
+checkpoint instead of re-running the feature clean-up.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelforge.functions.arrays import argmax, as_doubles, linear_logits, softmax
+from labelforge.session import checkpoint
 
 STEP_SIZE = 0.5
 MAX_GRAD_NORM = 5.0
@@ -119,12 +121,17 @@ def _apply_step(W: np.ndarray, b: np.ndarray, s: dict[str, np.ndarray]) -> tuple
 
 
 def prepare_samples(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Samples ``(run_id, split, true_index, x, w)`` persisted for the step loop."""
+    """Samples ``(run_id, split, true_index, x, w)`` for the step loop.
+
+    They are checkpointed to the shared work folder (lineage cut, so a lost executor during
+    a long loop re-reads the checkpoint instead of re-running the feature clean-up) and kept
+    in memory for the repeated passes.
+    """
     weights = class_weight_table(samples, runs)
     out = samples.join(F.broadcast(weights), ["run_id", "true_index"], "left").select(
         "run_id", "split", "true_index", as_doubles(F.col("features")).alias("x"), F.coalesce("w", F.lit(1.0)).alias("w")
     )
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return checkpoint(out).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_heads(samples: DataFrame, runs: DataFrame, dim: int = 24) -> dict[int, tuple[np.ndarray, np.ndarray]]:

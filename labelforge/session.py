@@ -39,21 +39,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave the join to the planner.
-
-    Use it on lookup tables (runs, current heads, class vocabularies) whose size is fixed by
-    configuration, not by the data; the count is one cheap pass over the small table.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_by(df: DataFrame, bound_ok: bool) -> DataFrame:
-    """Broadcast ``df`` when its size is bounded by a table already checked with ``small``."""
-    return F.broadcast(df) if bound_ok else df
-
-
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.count() <= max_rows
 

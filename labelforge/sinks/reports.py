@@ -7,7 +7,6 @@ DataFrame.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +40,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def write_bundle(reports: dict[str, DataFrame], folder: str, fmt: str = "csv", mode: str = "errorifexists") -> dict[str, str]:
-    """Write each named report below ``folder``; returns the paths written."""
-    writer = {"csv": write_csv, "json": write_json, "parquet": write_parquet}[fmt]
-    return {name: writer(df, os.path.join(folder, name), mode) for name, df in reports.items()}

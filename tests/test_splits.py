@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labelforge.operators import splits
 from labelforge.plans import dataset
-from labelforge.sources.files import class_folder_files
+from labelforge.sources.files import class_folder_files, list_folder
 from tests.conftest import data_dir
 
 ROOT = "file:/d/raw/"
@@ -128,3 +128,16 @@ def test_split_dataset_writes_consistent_outputs(spark):
     assert files.count() == manifest.count()
     with pytest.raises(FileExistsError):
         dataset.split_dataset(spark, d, out)
+
+
+def test_listing_a_real_folder(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    names = {"B.PNG": b"x", "No finding/a.png": b"y", "_u.png": b"z", ".h.png": b"w", "empty.png": b"", "notes.txt": b"t"}
+    for name, body in names.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(body)
+    listed = sorted(r["path"].rsplit(root, 1)[-1] for r in list_folder(spark, root).collect())
+    # Spark's reader skips empty files and names starting with '_' or '.'
+    assert listed == ["/B.PNG", "/No finding/a.png"]
