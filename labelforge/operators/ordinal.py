@@ -6,10 +6,11 @@ a hot group (one run or one folder can hold a third of all rows) then serialises
 
 1. range-partition on ``(g, k)`` so each partition holds a contiguous, sorted slice of the
    order, and tag each row with its partition and its position inside it;
-2. count rows per ``(g, partition)`` – a table of at most groups × partitions rows – and
-   prefix-sum those counts per group to get each slice's starting offset;
-3. join the offsets back (broadcast: their size is bounded by groups × partitions, never by
-   rows) and add the position within the slice.
+2. count rows per ``(g, partition)`` and prefix-sum those counts per group to get each
+   slice's starting offset.  Each partition covers one contiguous range of ``(g, k)``, so
+   this table has at most groups + partitions rows, whatever the number of rows;
+3. join the offsets back (broadcast when the groups are bounded by a lookup table such as
+   runs, epochs or classes) and add the position within the slice.
 
 The tagged rows are persisted between steps 1 and 3 so both read the same partitioning.
 """
@@ -37,8 +38,9 @@ def row_number(
     """Add ``name``: the 1-based position of each row within ``group`` by ``order``.
 
     ``order`` must break ties (end it with a unique key) for the numbers to be repeatable.
-    ``few_groups`` says the groups are bounded by a lookup table (such as runs), so the
-    offsets table (groups × slices rows) is broadcast.
+    ``few_groups`` says the groups are bounded by a lookup table (runs, epochs, classes), so
+    the offsets table (at most groups + slices rows) is broadcast; otherwise it is joined
+    by a shuffle.
     """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
