@@ -19,6 +19,7 @@ from labelforge.operators.audit import audited_files
 from labelforge.plans.dataset import labelled_files_cte
 from labelforge.session import fresh_dir, is_small
 from labelforge.sinks import reports
+from labelforge.sinks.versioned import VersionedTable
 from labelforge.sources import tables
 
 BASE = "file:/data/cxr/"
@@ -47,37 +48,20 @@ def checkpoint_upsert(spark: SparkSession, data_dir: str, model_dir: str | None
     """Merge the saved heads into the stored model table and return the table.
 
     The table at ``model_dir`` (default: a new folder in the work folder) is versioned: each
-    merge reads the newest ``version-<n>`` folder, merges the new saves into it and writes
-    ``version-<n+1>``, so a failed merge never leaves a half-written current table.
+    merge reads the newest complete version, merges the new saves into it and writes the
+    next version, so a failed merge never leaves a half-written current table.
     """
     runs, _ = _lookups(spark, data_dir)
     incoming = tables.head_weights(spark, data_dir)
-    model_dir = model_dir or fresh_dir(spark, "models")
-    versions = _versions(spark, model_dir)
-    existing = spark.read.parquet(os.path.join(model_dir, f"version-{versions[-1]:08d}")) if versions else None
-    merged = heads.upsert_checkpoints(existing, incoming, runs)
-    target = os.path.join(model_dir, f"version-{(versions[-1] + 1) if versions else 1:08d}")
-    reports.write_parquet(merged, target, partition_by=["run_id", "tag"])
-    return spark.read.parquet(target).select(
+    table = VersionedTable(spark, model_dir or fresh_dir(spark, "models"))
+    versions = table.versions()
+    merged = heads.upsert_checkpoints(table.current(), incoming, runs)
+    written = table.write(merged, (versions[-1] + 1) if versions else 1, partition_by=["run_id", "tag"])
+    return spark.read.parquet(written).select(
         "run_id", "tag", "class_index", "epoch", "class_name", "weights", "bias", "saved_at", "num_classes", "classes_match"
     )
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the complete ``version-<n>`` sub-folders of ``folder``, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("-", 1)[1]))
-    return sorted(found)
-
-
 def features_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate backbone features: quarantine bad rows, keep one clean vector per image and extractor.
 

@@ -45,6 +45,11 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return version in self.complete()
 
-    def write(self, df: DataFrame, version: int) -> None:
-        attempt = os.urandom(4).hex()
-        df.write.mode("errorifexists").parquet(os.path.join(self.folder, f"version-{version:012d}-{attempt}"))
+    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as ``version`` (a new attempt folder); returns the folder written."""
+        target = os.path.join(self.folder, f"version-{version:012d}-{os.urandom(4).hex()}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return target

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 
 from labelforge.plans import models
@@ -26,3 +29,11 @@ def test_matches_oracle(spark, folder, job, sql):
 def test_class_weights_matches_oracle(spark):
     d = data_dir("sf0.01")
     assert_same(models.class_weights(spark, d), duck(d), models.CLASS_WEIGHTS_SQL)
+
+
+def test_checkpoint_upsert_merges_into_the_stored_table(spark):
+    d = data_dir("sf0.01")
+    folder = os.path.join(tempfile.mkdtemp(prefix="models-"), "table")
+    first = sorted(models.checkpoint_upsert(spark, d, folder).collect())
+    again = sorted(models.checkpoint_upsert(spark, d, folder).collect())
+    assert first == again
