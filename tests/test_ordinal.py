@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from labelforge.operators.ordinal import prefix_sums, row_number
+from labelforge.operators.skew import salted_join
 
 
 def test_row_number_matches_window(spark):
@@ -35,3 +36,16 @@ def test_prefix_sums_match_window(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("v_before", F.coalesce(F.sum("v").over(w), F.lit(0.0)))
     assert sorted(got.select("g", "o", "v_before").collect()) == sorted(want.select("g", "o", "v_before").collect())
+
+
+def test_salted_join_equals_plain_join(spark):
+    rng = random.Random(4)
+    # one key holds most rows, as a repeated placeholder image would
+    big = spark.createDataFrame(
+        [(rng.choice(["hot"] * 6 + ["a", "b", "c"]), i) for i in range(3000)] + [(None, -1)], "k string, i long"
+    )
+    per_key = spark.createDataFrame([("hot", 1.0), ("a", 2.0), ("z", 3.0)], "k string, v double")
+    for how in ("inner", "left"):
+        got = sorted(salted_join(big, per_key, ["k"], how, salts=8).select("k", "i", "v").collect(), key=str)
+        want = sorted(big.join(per_key, "k", how).select("k", "i", "v").collect(), key=str)
+        assert got == want
