@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge.functions import paths, tensors
@@ -124,3 +124,55 @@ def select_files(files: DataFrame, root: str, extensions: Iterable[str] | None =
     """Files below ``root`` with a listed extension (decoding itself goes by content)."""
     name = paths.file_name(F.col("path"))
     return files.filter(paths.under_root(F.col("path"), root) & paths.has_extension(name, extensions))
+
+
+def read_image_folder(spark: SparkSession, root: str, extensions: Iterable[str] | None = None) -> DataFrame:
+    """Decode the images of a real folder with Spark's image source (Java ImageIO).
+
+    Returns ``path, height, width, channels, valid`` plus the raw ``image`` struct; files that
+    do not decode keep a row with ``valid`` false (the source marks them with height −1).
+    The path is the source's URI-escaped origin.
+    """
+    exts = [e.lstrip(".") for e in paths.normalize_extensions(extensions)]
+    glob = "*.{" + ",".join("".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in e) for e in exts) + "}"
+    df = (
+        spark.read.format("image")
+        .option("dropInvalid", "false")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+    )
+    img = F.col("image")
+    return df.select(
+        img["origin"].alias("path"),
+        img["height"].alias("height"),
+        img["width"].alias("width"),
+        img["nChannels"].alias("channels"),
+        (img["height"] >= 0).alias("valid"),
+        img.alias("image"),
+    )
+
+
+def image_folder_tensors(images: DataFrame) -> DataFrame:
+    """``(path, tensor)`` RGB CHW tensors from :func:`read_image_folder` rows that decoded.
+
+    The image source stores BGR (or BGRA, or one grey channel) in row-major HWC order; the
+    conversion to RGB CHW runs in Arrow batches.
+    """
+    schema = f"path string, tensor {TENSOR_TYPE}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cols = batch.to_pydict()
+            keep, outs = [], []
+            for path, h, w, c, data in zip(cols["path"], cols["height"], cols["width"], cols["channels"], cols["data"]):
+                hwc = np.frombuffer(bytes(data), dtype=np.uint8).reshape(h, w, c).astype(np.float64)
+                rgb = np.repeat(hwc[..., :1], 3, axis=2) if c == 1 else hwc[..., [2, 1, 0]]
+                keep.append(path)
+                outs.append(np.transpose(rgb, (2, 0, 1)))
+            yield pa.RecordBatch.from_arrays([pa.array(keep, type=pa.string()), _tensor_array(outs)], names=["path", "tensor"])
+
+    valid = images.filter(F.col("valid")).select(
+        "path", "height", "width", "channels", F.col("image")["data"].alias("data")
+    )
+    return valid.mapInArrow(run, schema)

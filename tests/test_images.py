@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import os
 import struct
+import tempfile
 import zlib
 
 import numpy as np
@@ -152,3 +154,19 @@ def test_malformed_header_is_reported_not_raised():
         ">I", zlib.crc32(b"IHDR" + body) & 0xFFFFFFFF
     )
     assert check_image(bad) is not None
+
+
+def test_real_folder_through_the_image_source(spark):
+    root = tempfile.mkdtemp(prefix="imgs-")
+    rng = np.random.default_rng(9)
+    rgb = rng.integers(0, 256, size=(6, 5, 3), dtype=np.uint8)
+    with open(os.path.join(root, "a.png"), "wb") as fh:
+        fh.write(encode_png(rgb))
+    # made-up bytes for the test: a file named like an image that is not one
+    with open(os.path.join(root, "bad.PNG"), "wb") as fh:
+        fh.write(b"not an image")
+    listed = images.read_image_folder(spark, root)
+    flags = {os.path.basename(r["path"]): r["valid"] for r in listed.collect()}
+    assert flags == {"a.png": True, "bad.PNG": False}
+    tensor = images.image_folder_tensors(listed).collect()[0]["tensor"]
+    assert np.allclose(np.array(tensor["data"]).reshape(3, 6, 5), np.transpose(rgb, (2, 0, 1)))
