@@ -141,3 +141,15 @@ def test_listing_a_real_folder(spark):
     listed = sorted(r["path"].rsplit(root, 1)[-1] for r in list_folder(spark, root).collect())
     # Spark's reader skips empty files and names starting with '_' or '.'
     assert listed == ["/B.PNG", "/No finding/a.png"]
+
+
+def test_name_clash_deep_chains_match_sequential_rule(spark):
+    rng = random.Random(11)
+    pool = ["a.png", "a_1.png", "a_2.png", "a_3.png", "a_10.png", "a_1_1.png", "a_1_2.png", "a_1_1_1.png",
+            "a_2_1.png", "a_01.png", "x", "x_1", "x_1_1", "a.PNG", "a_1.PNG"]
+    rows = [(f"p{i}", "F", rng.choice(pool), f"d{rng.randrange(90):02d}/{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "path string, class_name string, file_name string, relative_path string")
+    got = {r["path"]: r["destination_relative_path"] for r in splits.destination_paths(df).collect()}
+    ordered = sorted(rows, key=lambda r: (r[2], r[3]))
+    for r, name in zip(ordered, sequential([r[2] for r in ordered])):
+        assert got[r[0]] == f"F/{name}"
