@@ -417,3 +417,32 @@ SELECT class_name,
   CAST(count(*) AS BIGINT) AS total
 FROM s GROUP BY class_name
 """
+
+# The stratified case only: when a cut falls back, its per-class counts are not fixed.
+SPLIT_QUOTAS_SQL = _CLASS_FOLDERS_CTE + """,
+idx AS (SELECT class_name, n, row_number() OVER (ORDER BY lower(class_name), class_name) - 1 AS ci FROM cls),
+tot AS (SELECT sum(n) AS total FROM idx),
+cut1 AS (SELECT CAST(floor(0.7::DOUBLE * total) AS BIGINT) AS t FROM tot),
+tq AS (
+  SELECT idx.*, (cut1.t * n) // tot.total AS base, (cut1.t * n) % tot.total AS rem, cut1.t, tot.total
+  FROM idx, cut1, tot
+),
+tq2 AS (
+  SELECT *, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, ci) <= t - sum(base) OVER () THEN 1 ELSE 0 END AS train_n
+  FROM tq
+),
+rest AS (SELECT *, n - train_n AS r FROM tq2),
+cut2 AS (
+  SELECT sum(r) AS rr, sum(r) - CAST(ceil((0.15::DOUBLE / (0.15::DOUBLE + 0.15::DOUBLE)) * sum(r)) AS BIGINT) AS v FROM rest
+),
+vq AS (
+  SELECT rest.*, (cut2.v * r) // cut2.rr AS vbase, (cut2.v * r) % cut2.rr AS vrem, cut2.v FROM rest, cut2
+),
+vq2 AS (
+  SELECT *, vbase + CASE WHEN row_number() OVER (ORDER BY vrem DESC, ci) <= v - sum(vbase) OVER () THEN 1 ELSE 0 END AS val_n
+  FROM vq
+)
+SELECT 'train' AS split, class_name, CAST(train_n AS BIGINT) AS num_files FROM vq2 WHERE train_n > 0
+UNION ALL SELECT 'val', class_name, CAST(val_n AS BIGINT) FROM vq2 WHERE val_n > 0
+UNION ALL SELECT 'test', class_name, CAST(r - val_n AS BIGINT) FROM vq2 WHERE r - val_n > 0
+"""

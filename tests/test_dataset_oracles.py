@@ -32,3 +32,11 @@ CASES = [
 def test_matches_oracle(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_split_quotas_match_oracle(spark):
+    # the statement states the stratified case; on the largest tables every class has enough
+    # files for both cuts to be stratified (on smaller ones a cut falls back and only its
+    # totals are fixed)
+    d = data_dir("sf0.1")
+    assert_same(dataset.split_quotas(spark, d), duck(d), dataset.SPLIT_QUOTAS_SQL)
