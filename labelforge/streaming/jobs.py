@@ -90,13 +90,20 @@ def inventory_upsert(spark: SparkSession, listings: DataFrame, state_dir: str, b
     return out.select(*INVENTORY_COLUMNS)
 
 
-def live_training_metrics(spark: SparkSession, log: DataFrame, state_dir: str) -> DataFrame:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def live_training_metrics(spark: SparkSession, log: DataFrame, state_dir: str, large_state: bool = False) -> DataFrame:
     """Per (run, attempt, epoch, split): rows, mean loss, accuracy and last log time, kept current.
 
     Repeated rows are dropped by a row digest held in streaming state with no watermark, so
     a repeat is caught however late it arrives; the running sums are streaming aggregation
-    state, and each micro-batch's updated groups replace their stored rows.
+    state, and each micro-batch's updated groups replace their stored rows.  The digest
+    state grows with the log; with ``large_state`` a session without a chosen state store
+    keeps it in RocksDB (on local disk, backed up to the checkpoint) instead of the JVM heap.
     """
+    if large_state and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     table = VersionedTable(spark, os.path.join(state_dir, "metrics"))
     cols = ["run_id", "attempt", "epoch", "split", "batch_index", "sample_path", "true_index", "logits", "logged_at"]
     rows = log.select(*cols).filter(F.col("logits").isNotNull() & all_finite(F.col("logits")))
