@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from labelforge.functions import paths
 from labelforge.operators import audit, metrics, predictions, splits
 from labelforge.sources import tables
 from tests.conftest import data_dir, rows_of
@@ -55,3 +58,30 @@ def test_metrics_do_not_depend_on_partitioning(spark):
         return rows_of(metrics.global_metrics(cells, keys, metrics.auc_macro_ovr(scored)).collect(), 12)
 
     assert compute(log) == compute(log.repartition(11, F.rand(3)))
+
+
+def _python_labels(rel: str):
+    parts = rel.split("/")
+    for i, p in enumerate(parts):
+        if p.lower() in ("train", "val", "validation", "test"):
+            return ("val" if p.lower() == "validation" else p.lower()), (parts[i + 1] if i + 1 < len(parts) else None)
+    return None, (parts[-2] if len(parts) >= 2 else None)
+
+
+def _python_suffix(name: str) -> str:
+    dot = name.rfind(".")
+    return "" if dot <= 0 or dot == len(name) - 1 else name[dot:].lower()
+
+
+def test_path_rules_match_python_on_random_paths(spark):
+    rng = random.Random(5)
+    pool = ["train", "Val", "VALIDATION", "test", "Test", "x", "a b", ".h", "n.png", "m.PnG", "README", "a.", "..png", "q.tar.gz"]
+    rels = ["/".join(rng.choice(pool) for _ in range(rng.randint(1, 5))) for _ in range(600)]
+    df = spark.createDataFrame([(r,) for r in rels], "rel string")
+    labels = paths.split_and_class(F.col("rel"))
+    got = df.select(
+        "rel", labels["split"].alias("s"), labels["class_name"].alias("c"), paths.extension(paths.file_name(F.col("rel"))).alias("e")
+    ).collect()
+    for r in got:
+        assert (r["s"], r["c"]) == _python_labels(r["rel"]), r["rel"]
+        assert r["e"] == _python_suffix(r["rel"].rsplit("/", 1)[-1]), r["rel"]
