@@ -43,3 +43,16 @@ def test_wide_export(spark):
     assert written
     first = spark.read.option("header", "true").csv(next(iter(written.values())))
     assert any(c.startswith("prob_") for c in first.columns)
+
+
+def test_confusion_table_is_square_and_labelled(spark):
+    d = data_dir("sf0.01")
+    table = evaluation.confusion_table(spark, d)
+    rows = table.collect()
+    pred_cols = [c for c in table.columns if c.startswith("pred_")]
+    assert len(rows) == len(pred_cols)
+    assert [r["true_class"][len("true_"):] for r in rows] == [c[len("pred_"):] for c in pred_cols]
+    normalised = evaluation.confusion_table(spark, d, normalize=True).collect()
+    for r in normalised:
+        total = sum(r[c] for c in pred_cols)
+        assert total == pytest.approx(1.0) or total == 0.0
