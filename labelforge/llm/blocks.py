@@ -17,8 +17,8 @@ ENTRIES = "bucket int, value array<bigint>, doc array<bigint>, position array<in
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Several buckets for each shuffle partition, so that partitions stay even."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket for each shuffle partition: a task sends each other task one row."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -69,5 +69,5 @@ def repeated_positions(entries: DataFrame, buckets: int) -> DataFrame:
                 [pa.array(doc[begin]), lists(position[begin[0] : end[-1]], np.append(begin, end[-1]) - begin[0])], ["doc", "positions"]
             )
 
-    found = entries.repartition("bucket").mapInArrow(recurring, ENTRIES)
-    return found.repartition("bucket").mapInArrow(by_document, "doc bigint, positions array<int>")
+    found = entries.repartitionById(buckets, "bucket").mapInArrow(recurring, ENTRIES)
+    return found.repartitionById(buckets, "bucket").mapInArrow(by_document, "doc bigint, positions array<int>")
