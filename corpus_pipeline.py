@@ -17,7 +17,7 @@ from labelforge.session import fresh_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the labels there are and drop what is toxic by its language's threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     return score_toxicity(docs, model).where("not is_toxic").select(docs.columns)
 
 

@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     scored = score_toxicity(docs.select("doc_id", "text", "lang"), model)
     predicted = (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted, "is_toxic")

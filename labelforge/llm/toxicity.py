@@ -121,20 +121,23 @@ class ConvClassifier:
         self.weights["embedding"][~seen] = 0
 
 
-def train_toxicity(labelled: DataFrame, sample: int = 8000, longest: int = 20_000, default: float = 0.3) -> ConvClassifier:
-    """Fit the classifier on rows ``doc_id, text, lang, toxic``.
-
-    At most ``sample`` rows, half of each label, chosen by a hash of the id, of texts of at most
-    ``longest`` characters go to the driver; that bounds its memory.  Rows are weighted so that
-    scores keep the label's share among all labelled rows.  A quarter of the sample is held back
-    to choose, for each language with 20 toxic texts in it, the threshold with the best F1 score;
-    ``default`` serves the others.  Null texts count as empty, rows without a label are left out.
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, longest: int = 20_000, default: float = 0.3) -> ConvClassifier:
+    """Fit the classifier on the texts of ``docs`` that ``labels`` (doc_id, toxic) covers.
+
+    At most ``sample`` labelled documents, half of each label, go to the driver: those least by a
+    hash of the id.  Texts of more than ``longest`` characters teach nothing, which bounds its
+    memory.  Rows are weighted so that scores keep the label's share among all labelled rows.
+    A quarter of the sample is held back to choose, for each language with 20 toxic texts in it,
+    the threshold with the best F1 score; ``default`` serves the others.  Null texts count as
+    empty, rows without a label are left out; without any labels every score stays low.
     """
-    usable = labelled.where("toxic is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", F.col("toxic").cast("int").alias("toxic"))
+    usable = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    short = usable.where(F.length("text") <= longest)
-    halves = [short.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for label in (0, 1)]
-    rows = halves[0].union(halves[1]).toArrow().combine_chunks()
+    halves = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for label in (0, 1)]
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").where(F.length("text") <= longest)
+    # At most ``sample`` pairs of numbers, so no text is shuffled to find the few that are needed.
+    rows = texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id").toArrow().combine_chunks()
+    rows = rows.sort_by("doc_id")
     model = ConvClassifier()
     if not rows.num_rows:
         return model
