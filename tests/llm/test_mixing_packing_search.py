@@ -93,7 +93,7 @@ def test_packed_tokens_give_back_the_documents(spark):
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     points = {i: [float(x) for x in draw.integers(-4, 5, 6)] for i in range(700)}
-    odd = [(1000, None), (1010, [float("nan")] * 6), (1020, []), (1030, [1.0, None, 0, 0, 0, 0]), (1040, [float("inf")] * 6)]
+    odd = [(1000, None), (1010, [float("nan")] * 6), (1020, []), (1030, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (1040, [float("inf")] * 6)]
     rows = spark.createDataFrame([*points.items(), *odd], "vec_id long, embedding array<double>").withColumn("id", F.lit("extra"))
     got = greatest_products(rows, F.col("vec_id") % 10 == 0, shard_rows=150, block_rows=20).collect()
     want = {}
