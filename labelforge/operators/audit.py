@@ -147,7 +147,7 @@ def duplicate_groups(labelled: DataFrame) -> DataFrame:
     # One digest can hold a large share of all files (a placeholder image): salt the join.
     members = salted_join(labelled, groups, ["sha256"])
     members = row_number(
-        members, ["relative_path", "path"], group=["sha256"], name="duplicate_index", few_groups=False
+        members, ["relative_path", "path"], group=["sha256"], name="duplicate_index"
     )
     return members.select(
         "duplicate_group_id",

@@ -23,7 +23,7 @@ def run_classes(runs: DataFrame) -> DataFrame:
 def class_distribution(train_files: DataFrame, runs: DataFrame) -> DataFrame:
     """Train files per class of each run's vocabulary, zero-filled (exact name match)."""
     counts = train_files.groupBy("class_name").agg(F.count(F.lit(1)).alias("num_files"))
-    out = run_classes(runs).join(F.broadcast(counts), "class_name", "left")
+    out = run_classes(runs).join(counts, "class_name", "left")
     return out.select("run_id", "class_index", "class_name", F.coalesce("num_files", F.lit(0)).cast("long").alias("num_files"))
 
 
@@ -45,7 +45,7 @@ def class_weights(train_files: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_train_files(train_files: DataFrame, runs: DataFrame) -> DataFrame:
     """Train files of each run's classes with the class position: ``run_id, path, class_index``."""
-    return train_files.select("path", "class_name").join(F.broadcast(run_classes(runs)), "class_name")
+    return train_files.select("path", "class_name").join(run_classes(runs), "class_name")
 
 
 def weighted_resample(train_files: DataFrame, run: DataFrame, seed: int = 42, epoch: int = 1) -> DataFrame:
@@ -53,7 +53,8 @@ def weighted_resample(train_files: DataFrame, run: DataFrame, seed: int = 42, ep
 
     Draw ``i`` picks class ``hash(i) mod K`` and member ``hash'(i) mod n_c`` of that class; the
     member is found by an equi-join on ``(class_index, member)``.  ``run`` is a one-row runs
-    table.  The draws repeat for the same seed and epoch.
+    table.  The draws repeat for the same seed and epoch.  A class without a train file is an
+    error, as it could not get its share.
     """
     files = run_train_files(train_files, run)
     files = row_number(files, ["path"], group=["class_index"], name="member")
@@ -61,8 +62,10 @@ def weighted_resample(train_files: DataFrame, run: DataFrame, seed: int = 42, ep
     n = files.count()
     draws = files.sparkSession.range(n).withColumnRenamed("id", "draw_index")
     k_value = run.select(F.size("class_names")).first()[0]
+    if sizes.count() < k_value:
+        raise ValueError("a class of the run has no train file")
     draws = draws.withColumn("class_index", (hash52(seed, f"resample-class-{epoch}", "draw_index") % k_value).cast("int"))
-    draws = draws.join(F.broadcast(sizes), "class_index")
+    draws = draws.join(sizes, "class_index")
     draws = draws.withColumn("member", (hash52(seed, f"resample-member-{epoch}", "draw_index") % F.col("n_c") + 1).cast("long"))
     out = draws.join(files.select("class_index", "member", "path"), ["class_index", "member"])
     return out.select("draw_index", "path", "class_index")
@@ -75,7 +78,7 @@ def epoch_batches(samples: DataFrame, runs: DataFrame, seed: int = 42) -> DataFr
     epoch; train follows ``hash(seed, epoch, path)``, a new permutation per epoch.
     """
     cfg = run_classes(runs).join(runs.select("run_id", "epochs", "batch_size"), "run_id")
-    per_run = samples.join(F.broadcast(cfg), "class_name")
+    per_run = samples.join(cfg, "class_name")
     per_epoch = per_run.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
     key = F.when(F.col("split") == "train", hash52(seed, "shuffle", "run_id", "epoch", "path")).otherwise(F.lit(0))
     per_epoch = per_epoch.withColumn("_key", key)

@@ -35,7 +35,7 @@ def class_weight_table(samples: DataFrame, runs: DataFrame) -> DataFrame:
     counts = train.groupBy("run_id", "true_index").agg(F.count(F.lit(1)).alias("n"))
     totals = train.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_total"))
     cfg = runs.select("run_id", "use_class_weights", F.size("class_names").alias("k"))
-    out = counts.join(totals, "run_id").join(F.broadcast(cfg), "run_id")
+    out = counts.join(totals, "run_id").join(cfg, "run_id")
     w = F.when(F.col("use_class_weights"), F.col("n_total") / (F.col("k") * F.col("n"))).otherwise(F.lit(1.0))
     return out.select("run_id", "true_index", w.alias("w"))
 
@@ -128,7 +128,7 @@ def prepare_samples(samples: DataFrame, runs: DataFrame) -> DataFrame:
     in memory for the repeated passes.
     """
     weights = class_weight_table(samples, runs)
-    out = samples.join(F.broadcast(weights), ["run_id", "true_index"], "left").select(
+    out = samples.join(weights, ["run_id", "true_index"], "left").select(
         "run_id", "split", "true_index", as_doubles(F.col("features")).alias("x"), F.coalesce("w", F.lit(1.0)).alias("w")
     )
     return checkpoint(out).persist(StorageLevel.MEMORY_AND_DISK)

@@ -3,8 +3,8 @@
 A head is K rows ``(class_index, weights[24], bias)`` per save.  The current save of a
 (run, tag) is the one with the latest ``saved_at`` (ties to the larger epoch); choosing it is
 an aggregate of one row per save, and a scoring head is folded into one row per run
-(``K×24`` doubles), so heads are broadcast to the feature scan: their size is bounded by the
-number of runs, never by the number of images.
+(``K×24`` doubles), so their size is bounded by the number of runs, never by the number of images, and
+the planner sends them to the feature scan while they are small.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ FEATURE_WIDTH = 24
 
 
 def current_saves(heads: DataFrame, tag: str | None = None) -> DataFrame:
-    """Rows of the current save of every (run_id, tag), one per class, repeats once."""
+    """Rows of the current save of every (run_id, tag), one per class, repeats once.
+
+    The latest save is chosen before repeats are dropped: an epoch saved again later has other
+    weights under the same epoch and class.
+    """
     rows = heads if tag is None else heads.filter(F.col("tag") == tag)
-    rows = rows.dropDuplicates(["run_id", "tag", "epoch", "class_index"])
     latest = rows.groupBy("run_id", "tag").agg(F.max(F.struct("saved_at", "epoch")).alias("s")).select(
         "run_id", "tag", F.col("s.saved_at").alias("saved_at"), F.col("s.epoch").alias("epoch")
     )
-    return rows.join(F.broadcast(latest), ["run_id", "tag", "saved_at", "epoch"], "left_semi")
+    return rows.join(latest, ["run_id", "tag", "saved_at", "epoch"], "left_semi").dropDuplicates()
 
 
 def checkpoint_table(heads: DataFrame, runs: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def checkpoint_table(heads: DataFrame, runs: DataFrame) -> DataFrame:
             "save_names"
         ),
     )
-    checked = per_save.join(F.broadcast(runs.select("run_id", "class_names")), "run_id", "left").select(
+    checked = per_save.join(runs.select("run_id", "class_names"), "run_id", "left").select(
         "run_id",
         "tag",
         "num_classes",
@@ -119,13 +122,12 @@ def clean_features(features: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def score_features(features: DataFrame, heads: DataFrame, broadcast: bool = True) -> DataFrame:
+def score_features(features: DataFrame, heads: DataFrame) -> DataFrame:
     """Apply each run's head to the clean features of its extractor.
 
     Adds ``run_id, logits, probabilities, predicted_index, confidence, class_names``.
     """
-    h = F.broadcast(heads) if broadcast else heads
-    joined = features.join(h, "extractor")
+    joined = features.join(heads, "extractor")
     logits = linear_logits(as_doubles(F.col("features")), F.col("W"), F.col("b"))
     scored = joined.withColumn("logits", logits).withColumn("probabilities", softmax(F.col("logits")))
     scored = scored.withColumn("predicted_index", argmax(F.col("logits")))

@@ -1,8 +1,8 @@
 """Image jobs: decode, preprocess and augment, chained inside one stage per image.
 
 Bytes are decoded, resized and normalised in ``mapInArrow`` batches right after the scan, so
-full-size pixels never cross a shuffle; the Arrow batch size is kept small because one
-decoded image can be megabytes.  Augmentation parameters are Spark columns drawn from
+full-size pixels never cross a shuffle.  One decoded image can be megabytes, so results are
+handed on whenever they reach a fixed number of bytes.  Augmentation parameters are Spark columns drawn from
 ``hash(seed, epoch, path)``, so they are reproducible and inspectable without the pixels.
 """
 
@@ -23,7 +23,8 @@ TENSOR_TYPE = "struct<channels:int,height:int,width:int,data:array<float>>"
 _TENSOR_ARROW = pa.struct(
     [("channels", pa.int32()), ("height", pa.int32()), ("width", pa.int32()), ("data", pa.list_(pa.float32()))]
 )
-ARROW_BATCH_ROWS = 256
+#: Results of this many bytes are handed on at once.
+TENSOR_BATCH_BYTES = 64 << 20
 
 #: Augmentation ranges: rotation degrees, shift as a share of the size, scale, colour factors.
 AUGMENT_RANGES = {
@@ -57,11 +58,15 @@ def _decoded(content) -> np.ndarray | None:
 def _map_tensors(df: DataFrame, keep: list[str], kernel, out_schema: str) -> DataFrame:
     """Apply ``kernel(row_dict, chw) -> chw | None`` to decoded content; rows returning None are dropped."""
 
+    def handed_on(batch: pa.RecordBatch, kept: dict[str, list], outs: list[np.ndarray]) -> pa.RecordBatch:
+        arrays = [pa.array(kept[k], type=batch.schema.field(k).type) for k in keep] + [_tensor_array(outs)]
+        return pa.RecordBatch.from_arrays(arrays, names=[*keep, "tensor"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cols = batch.to_pydict()
             kept = {k: [] for k in keep}
-            outs = []
+            outs, held = [], 0
             for i, content in enumerate(cols["content"]):
                 chw = _decoded(content)
                 if chw is None:
@@ -73,11 +78,12 @@ def _map_tensors(df: DataFrame, keep: list[str], kernel, out_schema: str) -> Dat
                 for k in keep:
                     kept[k].append(cols[k][i])
                 outs.append(out)
-            arrays = [pa.array(kept[k], type=batch.schema.field(k).type) for k in keep] + [_tensor_array(outs)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, "tensor"])
+                held += out.nbytes
+                if held >= TENSOR_BATCH_BYTES:
+                    yield handed_on(batch, kept, outs)
+                    kept, outs, held = {k: [] for k in keep}, [], 0
+            yield handed_on(batch, kept, outs)
 
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
     return df.mapInArrow(run, out_schema)
 
 

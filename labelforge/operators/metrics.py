@@ -165,7 +165,7 @@ def per_class_report(counts: DataFrame, keys: DataFrame, group: Sequence[str] =
     )
 
 
-def auc_macro_ovr(scored: DataFrame, group: Sequence[str] = ("run_id",), few_groups: bool = True) -> DataFrame:
+def auc_macro_ovr(scored: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
     """Exact macro one-vs-rest ROC AUC per group; null when a class lacks positives or negatives.
 
     For class c with positives ``p`` and negatives ``q`` at each distinct score,
@@ -182,7 +182,7 @@ def auc_macro_ovr(scored: DataFrame, group: Sequence[str] = ("run_id",), few_gro
         F.count_if(F.col("true_index") == F.col("class_index")).cast("double").alias("pos"),
         F.count_if(F.col("true_index") != F.col("class_index")).cast("double").alias("neg"),
     )
-    with_below = prefix_sums(per_score, ["neg"], ["score"], group=[*group, "class_index"], few_groups=few_groups)
+    with_below = prefix_sums(per_score, ["neg"], ["score"], group=[*group, "class_index"])
     per_class = with_below.groupBy(*group, "num_classes", "class_index").agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("wins"),
         F.sum("pos").alias("P"),
@@ -202,16 +202,22 @@ def auc_macro_ovr(scored: DataFrame, group: Sequence[str] = ("run_id",), few_gro
 def auc_binned(
     scored: DataFrame, group: Sequence[str] = ("run_id",), bins: int = 1 << 16
 ) -> DataFrame:
-    """Macro one-vs-rest AUC from per-class score histograms of ``bins`` equal-width bins.
+    """Macro one-vs-rest AUC from per-class score histograms of ``bins`` bins.
 
-    Pairs in different bins are ordered exactly and pairs sharing a bin count one half, so
-    the error is at most the share of (positive, negative) pairs in a common bin.  The
-    histogram table has at most groups × K × bins rows, whatever the number of samples.
+    The bins have equal widths in log-odds between the least and the greatest of each class, so
+    small probabilities are told apart as well as large ones; the order, and so the AUC, is that
+    of the probabilities.  Pairs in different bins are ordered exactly and pairs sharing a bin
+    count one half, so the error is at most half the share of (positive, negative) pairs in a
+    common bin.  The histogram table has at most groups × K × bins rows.
     """
     exploded = scored.select(
         *group, "num_classes", F.posexplode(F.col("probabilities")).alias("class_index", "score"), "true_index"
     )
-    binned = exploded.withColumn("bin", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int"))
+    clipped = F.greatest(F.least("score", F.lit(1 - 2.0**-53)), F.lit(1e-300))
+    exploded = exploded.withColumn("odds", F.log(clipped) - F.log1p(-clipped))
+    ranges = exploded.groupBy(*group, "class_index").agg(F.min("odds").alias("low"), F.max("odds").alias("high"))
+    place = (F.col("odds") - F.col("low")) / F.greatest(F.col("high") - F.col("low"), F.lit(1e-300)) * bins
+    binned = exploded.join(ranges, [*group, "class_index"]).withColumn("bin", F.least(F.floor(place), F.lit(bins - 1)).cast("int"))
     hist = binned.groupBy(*group, "num_classes", "class_index", "bin").agg(
         F.count_if(F.col("true_index") == F.col("class_index")).cast("double").alias("pos"),
         F.count_if(F.col("true_index") != F.col("class_index")).cast("double").alias("neg"),
@@ -289,13 +295,13 @@ def cross_entropy_loss(
 ) -> DataFrame:
     """Mean cross-entropy and its class-weighted form per group.
 
-    ``class_weights`` holds ``(group…, class_index, weight)``, one row per class, so it is
-    broadcast.  The weighted loss is the global ``Σ w·l / Σ w``; with ``batch_col`` it is
+    ``class_weights`` holds ``(group…, class_index, weight)``, one row per class.
+    The weighted loss is the global ``Σ w·l / Σ w``; with ``batch_col`` it is
     computed per batch and the batch values are averaged by row count, as a trainer that
     reports one weighted mean per mini-batch does.
     """
     weighted = scored.join(
-        F.broadcast(class_weights.withColumnRenamed("class_index", "true_index")), [*group, "true_index"], "left"
+        class_weights.withColumnRenamed("class_index", "true_index"), [*group, "true_index"], "left"
     ).withColumn("w", F.coalesce("weight", F.lit(0.0)))
     if batch_col is None:
         return weighted.groupBy(*group).agg(

@@ -9,8 +9,7 @@ a hot group (one run or one folder can hold a third of all rows) then serialises
 2. count rows per ``(g, partition)`` and prefix-sum those counts per group to get each
    slice's starting offset.  Each partition covers one contiguous range of ``(g, k)``, so
    this table has at most groups + partitions rows, whatever the number of rows;
-3. join the offsets back (broadcast when the groups are bounded by a lookup table such as
-   runs, epochs or classes) and add the position within the slice.
+3. join the offsets back (broadcast when there are no groups, so one per slice) and add the position within the slice.
 
 The tagged rows are persisted between steps 1 and 3 so both read the same partitioning.
 """
@@ -33,14 +32,12 @@ def row_number(
     group: Sequence[str] = (),
     name: str = "row_number",
     num_slices: int | None = None,
-    few_groups: bool = True,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``group`` by ``order``.
 
     ``order`` must break ties (end it with a unique key) for the numbers to be repeatable.
-    ``few_groups`` says the groups are bounded by a lookup table (runs, epochs, classes), so
-    the offsets table (at most groups + slices rows) is broadcast; otherwise it is joined
-    by a shuffle.
+    Without groups the offsets table has one row per slice and is broadcast; with groups the
+    planner chooses how to join it.
     """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,7 +56,7 @@ def row_number(
     )
     w = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
-    if few_groups or not group:
+    if not group:
         offsets = F.broadcast(offsets)
     out = tagged.join(offsets, [*group, _PART]).withColumn(
         name, (F.col("__offset") + F.col(_POS) - F.col("__first") + 1).cast("long")
@@ -74,7 +71,6 @@ def prefix_sums(
     group: Sequence[str] = (),
     suffix: str = "_before",
     num_slices: int | None = None,
-    few_groups: bool = True,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over the rows strictly before each row.
 
@@ -94,7 +90,7 @@ def prefix_sums(
     offsets = totals.select(
         *group, _PART, *[F.coalesce(F.sum(f"__t_{v}").over(w), F.lit(0)).alias(f"__o_{v}") for v in values]
     )
-    if few_groups or not group:
+    if not group:
         offsets = F.broadcast(offsets)
     inner = Window.partitionBy(*group, _PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     out = tagged.join(offsets, [*group, _PART])

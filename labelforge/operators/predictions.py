@@ -4,11 +4,11 @@ A score log row is ``(run_id, attempt, epoch, split, batch_index, sample_path, t
 logits, logged_at)``.  The shared preparation is:
 
 1. keep one split (the filter reaches the Parquet scan);
-2. attach the run's vocabulary with a broadcast join (runs are a small, checked table);
+2. attach the run's vocabulary;
 3. drop rows whose logits are null, non-finite or not as wide as the vocabulary;
 4. drop exact repeats (a hash aggregate on all columns, partial on the map side);
 5. keep the highest attempt per group, found by an aggregate whose size is bounded by the
-   number of runs (times epochs), broadcast back as a semi-join.
+   number of runs (times epochs), joined back as a semi-join.
 
 Scores are computed with array higher-order functions, so they stay in generated code.
 """
@@ -37,16 +37,15 @@ LOG_COLUMNS = (
 )
 
 
-def vocabulary(runs: DataFrame, broadcast: bool = True) -> DataFrame:
+def vocabulary(runs: DataFrame) -> DataFrame:
     vocab = run_vocabulary(runs)
-    return F.broadcast(vocab) if broadcast else vocab
+    return vocab
 
 
 def valid_log_rows(
     log: DataFrame,
     runs: DataFrame,
     split: str | Sequence[str] | None = None,
-    broadcast: bool = True,
 ) -> DataFrame:
     """Distinct, well-formed log rows of ``split`` with ``class_names`` and ``num_classes`` attached."""
     rows = log.select(*LOG_COLUMNS)
@@ -55,7 +54,7 @@ def valid_log_rows(
     elif split is not None:
         rows = rows.filter(F.col("split").isin(*split))
     rows = rows.filter(F.col("logits").isNotNull() & all_finite(F.col("logits"))).dropDuplicates()
-    rows = rows.join(vocabulary(runs, broadcast), "run_id")
+    rows = rows.join(vocabulary(runs), "run_id")
     return rows.filter(
         (F.size("logits") == F.col("num_classes"))
         & (F.col("true_index") >= 0)
@@ -63,17 +62,15 @@ def valid_log_rows(
     )
 
 
-def highest_attempt(rows: DataFrame, by: Sequence[str], broadcast: bool = True) -> DataFrame:
+def highest_attempt(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep only the rows of the highest attempt within each ``by`` group."""
     top = rows.groupBy(*by).agg(F.max("attempt").alias("attempt"))
-    if broadcast:
-        top = F.broadcast(top)
     return rows.join(top, [*by, "attempt"], "left_semi")
 
 
-def test_rows(log: DataFrame, runs: DataFrame, split: str = "test", broadcast: bool = True) -> DataFrame:
+def test_rows(log: DataFrame, runs: DataFrame, split: str = "test") -> DataFrame:
     """The evaluation rows of each run: one split, valid scores, no repeats, the run's last attempt."""
-    return highest_attempt(valid_log_rows(log, runs, split, broadcast), ["run_id"], broadcast)
+    return highest_attempt(valid_log_rows(log, runs, split), ["run_id"])
 
 
 def with_scores(rows: DataFrame) -> DataFrame:
@@ -163,9 +160,9 @@ def error_analysis(log: DataFrame, runs: DataFrame) -> DataFrame:
     return ranked.select("run_id", "error_rank", "sample_path", "true_label", "predicted_label", "confidence")
 
 
-def prediction_log_quality(log: DataFrame, runs: DataFrame, broadcast: bool = True) -> DataFrame:
+def prediction_log_quality(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Every log row with ``reason``: null for a usable row, else why it is quarantined."""
-    rows = log.select(*LOG_COLUMNS).join(vocabulary(runs, broadcast), "run_id", "left")
+    rows = log.select(*LOG_COLUMNS).join(vocabulary(runs), "run_id", "left")
     reason = (
         F.when(F.col("num_classes").isNull(), F.lit("unknown run"))
         .when(F.col("logits").isNull(), F.lit("null logits"))
@@ -176,7 +173,7 @@ def prediction_log_quality(log: DataFrame, runs: DataFrame, broadcast: bool = Tr
     return rows.withColumn("reason", reason).drop("class_names", "num_classes")
 
 
-def prediction_log_clean(log: DataFrame, runs: DataFrame, broadcast: bool = True) -> DataFrame:
+def prediction_log_clean(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Usable log rows, repeats once, keeping per (run, epoch, split) only its highest attempt."""
-    good = prediction_log_quality(log, runs, broadcast).filter(F.col("reason").isNull()).drop("reason").dropDuplicates()
-    return highest_attempt(good, ["run_id", "epoch", "split"], broadcast).select(*LOG_COLUMNS)
+    good = prediction_log_quality(log, runs).filter(F.col("reason").isNull()).drop("reason").dropDuplicates()
+    return highest_attempt(good, ["run_id", "epoch", "split"]).select(*LOG_COLUMNS)

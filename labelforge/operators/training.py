@@ -2,7 +2,7 @@
 
 A trainer that stops and restarts logs an epoch twice: the stopped attempt's partial epoch
 and the restarted attempt's repeat.  Per (run, epoch) only the highest attempt that logged
-validation rows counts; the choice is an aggregate of one row per (run, epoch), broadcast
+validation rows counts; the choice is an aggregate of one row per (run, epoch), joined
 back as a semi-join.  Per-epoch metrics then come from confusion cells grouped by
 (run, epoch, split), whose size is bounded by runs × epochs × K², not by samples, and the
 windows of early stopping run over one row per epoch.
@@ -20,19 +20,17 @@ DEFAULT_PATIENCE = 8
 MONITORS = ("f1_macro", "accuracy", "auc_macro_ovr", "loss")
 
 
-def history_rows(log: DataFrame, runs: DataFrame, small: bool = True) -> DataFrame:
+def history_rows(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Scored train and val rows of the attempt that counts for each (run, epoch)."""
-    rows = predictions.valid_log_rows(log, runs, ["train", "val"], small)
+    rows = predictions.valid_log_rows(log, runs, ["train", "val"])
     chosen = rows.filter(F.col("split") == "val").groupBy("run_id", "epoch").agg(F.max("attempt").alias("attempt"))
-    if small:
-        chosen = F.broadcast(chosen)
     return predictions.with_scores(rows.join(chosen, ["run_id", "epoch", "attempt"], "left_semi"))
 
 
-def per_class_counts(scored: DataFrame, runs: DataFrame, group: list[str], small: bool = True) -> DataFrame:
+def per_class_counts(scored: DataFrame, runs: DataFrame, group: list[str]) -> DataFrame:
     """One-vs-rest counts, F1 and summed loss per class for each ``group`` (which includes ``run_id``)."""
     cells = metrics.confusion_cells(scored, group)
-    keys = cells.select(*group).distinct().join(predictions.vocabulary(runs, small), "run_id")
+    keys = cells.select(*group).distinct().join(predictions.vocabulary(runs), "run_id")
     counts = metrics.class_counts(cells, keys, group)
     return counts.join(keys.select(*group, "class_names"), group).select(
         *group,
@@ -45,9 +43,9 @@ def per_class_counts(scored: DataFrame, runs: DataFrame, group: list[str], small
     )
 
 
-def per_class_f1(scored: DataFrame, runs: DataFrame, group: list[str], small: bool = True) -> DataFrame:
+def per_class_f1(scored: DataFrame, runs: DataFrame, group: list[str]) -> DataFrame:
     """F1 and support per class for each ``group``."""
-    return per_class_counts(scored, runs, group, small).drop("tp", "loss_sum")
+    return per_class_counts(scored, runs, group).drop("tp", "loss_sum")
 
 
 def epoch_records(times: DataFrame) -> DataFrame:
@@ -57,15 +55,15 @@ def epoch_records(times: DataFrame) -> DataFrame:
     ).select("run_id", "attempt", "epoch", "r.learning_rate", "r.epoch_seconds", "r.finished_at")
 
 
-def training_history(log: DataFrame, times: DataFrame, runs: DataFrame, small: bool = True) -> DataFrame:
+def training_history(log: DataFrame, times: DataFrame, runs: DataFrame) -> DataFrame:
     """A row per run and epoch with val rows: train_ and val_ loss, accuracy and macro F1."""
-    return training_history_of(history_rows(log, runs, small), times, runs, small)
+    return training_history_of(history_rows(log, runs), times, runs)
 
 
-def training_history_of(scored: DataFrame, times: DataFrame, runs: DataFrame, small: bool = True) -> DataFrame:
+def training_history_of(scored: DataFrame, times: DataFrame, runs: DataFrame) -> DataFrame:
     """:func:`training_history` from already selected and scored rows (:func:`history_rows`)."""
     group = ["run_id", "epoch", "attempt", "split"]
-    per_split = per_class_counts(scored, runs, group, small).groupBy(*group).agg(
+    per_split = per_class_counts(scored, runs, group).groupBy(*group).agg(
         (F.sum("loss_sum") / F.sum("support")).alias("loss"),
         (F.sum("tp") / F.sum("support")).alias("accuracy"),
         F.avg("f1").alias("f1_macro"),
@@ -97,15 +95,15 @@ def training_history_of(scored: DataFrame, times: DataFrame, runs: DataFrame, sm
     )
 
 
-def val_auc_by_epoch(log: DataFrame, runs: DataFrame, small: bool = True) -> DataFrame:
+def val_auc_by_epoch(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Exact macro AUC of the counted val rows per (run, epoch)."""
-    return val_auc_of(history_rows(log, runs, small), small)
+    return val_auc_of(history_rows(log, runs))
 
 
-def val_auc_of(rows: DataFrame, small: bool = True) -> DataFrame:
+def val_auc_of(rows: DataFrame) -> DataFrame:
     """:func:`val_auc_by_epoch` from already selected and scored rows."""
     scored = rows.filter(F.col("split") == "val")
-    return metrics.auc_macro_ovr(scored, ["run_id", "epoch"], few_groups=small).withColumnRenamed(
+    return metrics.auc_macro_ovr(scored, ["run_id", "epoch"]).withColumnRenamed(
         "auc_macro_ovr", "val_auc_macro_ovr"
     )
 
@@ -126,7 +124,7 @@ def early_stopping(
     else:
         history = history.withColumn("val_auc_macro_ovr", F.lit(None).cast("double"))
     cfg = runs.select("run_id", "monitor", F.coalesce("patience", F.lit(DEFAULT_PATIENCE)).alias("patience"))
-    h = history.join(F.broadcast(cfg), "run_id")
+    h = history.join(cfg, "run_id")
     score = (
         F.when(F.col("monitor") == "f1_macro", F.col("val_f1_macro"))
         .when(F.col("monitor") == "accuracy", F.col("val_accuracy"))
@@ -164,7 +162,7 @@ def training_summary(stopping: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum("epoch_seconds").alias("total_seconds"),
     )
     cfg = runs.select("run_id", "monitor", F.col("epochs").alias("epochs_requested"))
-    return summary.join(F.broadcast(cfg), "run_id").select(
+    return summary.join(cfg, "run_id").select(
         "run_id",
         "monitor",
         "epochs_requested",
@@ -215,7 +213,7 @@ def throughput_by_architecture(times: DataFrame, log: DataFrame, runs: DataFrame
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_record = records.join(samples, ["run_id", "attempt", "epoch"], "left").join(
-        F.broadcast(runs.select("run_id", "architecture", "input_size")), "run_id"
+        runs.select("run_id", "architecture", "input_size"), "run_id"
     )
     out = per_record.groupBy("architecture", "input_size").agg(
         F.count(F.lit(1)).alias("num_epochs"),

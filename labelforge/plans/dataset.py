@@ -52,9 +52,10 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_summary(audit.labelled_files(_files(spark, data_dir), SPLITS_ROOT, check_images=True))
 
 
-def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One reference file per distinct content of the split tree."""
-    return audit.deduplicate(audit.labelled_files(_files(spark, data_dir), SPLITS_ROOT))
+def deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One reference file per distinct content of the split tree; written to ``out_dir`` as the list to keep."""
+    kept = audit.deduplicate(audit.labelled_files(_files(spark, data_dir), SPLITS_ROOT))
+    return reports.stored(kept, os.path.join(out_dir or fresh_dir(spark, "deduplicated"), "kept_files"))
 
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +103,15 @@ def extension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.extension_counts(_files(spark, data_dir), BASE)
 
 
-def layout_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the split tree has train, val and test folders with class folders."""
-    return views.layout_violations(_files(spark, data_dir), SPLITS_ROOT)
+def layout_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Whether the split tree has train, val and test folders with class folders.
+
+    With ``strict`` any violation is an error that lists them; there are at most three.
+    """
+    found = views.layout_violations(_files(spark, data_dir), SPLITS_ROOT)
+    if strict and (rows := found.collect()):
+        raise ValueError("; ".join(", ".join(str(value) for value in row) for row in rows))
+    return found
 
 
 def class_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +141,18 @@ def destination_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("path", "class_name", "file_name", "destination_relative_path")
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split tree counts by split, class, both and in total, with shares."""
-    labelled = audit.audited_files(_files(spark, data_dir), SPLITS_ROOT)
-    return splits.split_summary(labelled)
+def split_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split tree counts by split, class, both and in total, with shares.
+
+    Writes ``summary`` and ``class_distribution`` (one row per class) as CSV below ``out_dir``.
+    """
+    out = out_dir or fresh_dir(spark, "split-summary")
+    summary = reports.stored(splits.split_summary(audit.audited_files(_files(spark, data_dir), SPLITS_ROOT)), os.path.join(out, "summary_table"))
+    reports.write_csv(summary, os.path.join(out, "summary"))
+    cells = summary.where("split is not null and class_name is not null")
+    by_class = cells.groupBy("class_name").pivot("split", ["train", "val", "test"]).agg(F.sum("num_files")).fillna(0)
+    reports.write_csv(by_class, os.path.join(out, "class_distribution"))
+    return summary
 
 
 def assigned_split(spark: SparkSession, data_dir: str, ratios=splits.DEFAULT_RATIOS, seed: int = splits.DEFAULT_SEED) -> DataFrame:
@@ -225,6 +240,23 @@ def split_dataset(
     return stored
 
 
+def split_leakage_after_split(
+    spark: SparkSession, data_dir: str, ratios=splits.DEFAULT_RATIOS, seed: int = splits.DEFAULT_SEED
+) -> DataFrame:
+    """Contents that a fresh split of the raw tree places in more than one of train, val and test.
+
+    The split is the one :func:`split_dataset` writes for the same ratios and seed.  Files are
+    hashed where they are read, and a content's copies are counted before they are shuffled.
+    """
+    placed = assigned_split(spark, data_dir, ratios, seed).select("original_path", "split")
+    digests = audit.with_digest(_files(spark, data_dir).select("path", "content")).select(F.col("path").alias("original_path"), "sha256")
+    counts = [F.count_if(F.col("split") == name).alias(f"{name}_files") for name in ("train", "val", "test")]
+    by_content = placed.join(digests, "original_path").groupBy("sha256").agg(
+        F.count(F.lit(1)).alias("num_files"), *counts, F.array_join(F.array_sort(F.collect_set("split")), ",").alias("involved_splits")
+    )
+    return by_content.where(F.col("involved_splits").contains(","))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

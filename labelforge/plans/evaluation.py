@@ -1,8 +1,8 @@
 """Evaluation jobs over a project's score log: one function of ``(spark, data_dir)`` per report.
 
 Every job reads ``epoch_predictions`` and ``runs`` from ``data_dir`` and evaluates each run's
-test rows (its highest attempt, valid scores, repeats once).  The runs table is checked
-once to be small enough to broadcast; everything keyed by run is then bounded by it.
+test rows (its highest attempt, valid scores, repeats once).  Everything keyed by run
+is bounded by the runs table, and the planner broadcasts it while it is small.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from labelforge.operators import metrics, predictions
 from labelforge.operators.audit import with_digest
 from labelforge.operators.skew import salted_join
 from labelforge.plans.models import probability_columns
-from labelforge.session import fresh_dir, is_small
+from labelforge.session import checkpoint, fresh_dir
 from labelforge.sinks import reports
 from labelforge.sources import tables
 
@@ -33,8 +33,7 @@ class Evaluation:
         self.spark = spark
         self.runs = tables.runs(spark, data_dir)
         self.log = tables.epoch_predictions(spark, data_dir)
-        self.small = is_small(self.runs)
-        self.rows = predictions.test_rows(self.log, self.runs, split, self.small)
+        self.rows = predictions.test_rows(self.log, self.runs, split)
         # The scored rows feed several aggregates (cells, AUC, counts); keeping them once
         # means the log is scanned and de-duplicated once per job, not once per consumer.
         self.scored = predictions.with_scores(self.rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,7 +43,7 @@ class Evaluation:
     def keys(self) -> DataFrame:
         """One row per run with test rows: ``run_id, class_names, num_classes``."""
         present = self._cells.select("run_id").distinct()
-        vocab = predictions.vocabulary(self.runs, self.small)
+        vocab = predictions.vocabulary(self.runs)
         return vocab.join(present, "run_id", "left_semi")
 
     def cells(self) -> DataFrame:
@@ -54,7 +53,7 @@ class Evaluation:
         return metrics.confusion_matrix(self.cells(), self.keys)
 
     def auc(self) -> DataFrame:
-        return metrics.auc_macro_ovr(self.scored, few_groups=self.small)
+        return metrics.auc_macro_ovr(self.scored)
 
     def global_metrics(self) -> DataFrame:
         return metrics.global_metrics(self.cells(), self.keys, self.auc())
@@ -104,14 +103,14 @@ def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.auc_binned(ev.scored).join(counts, "run_id", "right").select("run_id", "auc_macro_ovr", "num_samples")
 
 
-def train_class_weights(log: DataFrame, runs: DataFrame, small: bool) -> DataFrame:
+def train_class_weights(log: DataFrame, runs: DataFrame) -> DataFrame:
     """``(run_id, class_index, weight)`` from each run's distinct train (sample, class) pairs.
 
     ``w_c = N/(K·n_c)``, or 0 for a class without train samples.
     """
     pairs = log.filter(F.col("split") == "train").select("run_id", "sample_path", "true_index").distinct()
     counts = pairs.groupBy("run_id", F.col("true_index").alias("class_index")).agg(F.count(F.lit(1)).alias("n"))
-    vocab = predictions.vocabulary(runs, small)
+    vocab = predictions.vocabulary(runs)
     grid = metrics.class_grid(vocab)
     full = grid.join(counts, ["run_id", "class_index"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     total = counts.groupBy("run_id").agg(F.sum("n").alias("n_total"))
@@ -126,7 +125,7 @@ def train_class_weights(log: DataFrame, runs: DataFrame, small: bool) -> DataFra
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean test cross-entropy per run, plain and weighted by the run's train class weights."""
     ev = Evaluation(spark, data_dir)
-    weights = train_class_weights(ev.log, ev.runs, ev.small)
+    weights = train_class_weights(ev.log, ev.runs)
     return metrics.cross_entropy_loss(ev.scored, weights).select("run_id", "loss", "weighted_loss", "num_samples")
 
 
@@ -175,23 +174,28 @@ def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.error_analysis(tables.epoch_predictions(spark, data_dir), tables.runs(spark, data_dir))
 
 
-def prediction_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable score log: repeats once, superseded attempts dropped, bad rows left out."""
-    runs = tables.runs(spark, data_dir)
-    return predictions.prediction_log_clean(tables.epoch_predictions(spark, data_dir), runs, is_small(runs))
+def prediction_log_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The usable score log: repeats once, superseded attempts dropped, bad rows left out.
+
+    Writes ``clean``, partitioned by run, and ``quarantine``, the bad rows with a reason each.
+    """
+    runs, log = tables.runs(spark, data_dir), tables.epoch_predictions(spark, data_dir)
+    out = out_dir or fresh_dir(spark, "prediction-log")
+    reports.write_parquet(predictions.prediction_log_quality(log, runs).where("reason is not null"), os.path.join(out, "quarantine"))
+    return reports.stored(predictions.prediction_log_clean(log, runs), os.path.join(out, "clean"), partition_by=["run_id"])
 
 
 def leakage_impact(spark: SparkSession, data_dir: str, root: str = SPLITS_ROOT) -> DataFrame:
     """Test accuracy per run on samples whose bytes also sit in the train split, versus the rest.
 
-    The split tree's files are hashed once; that table gives both each sample's digest and
-    the set of train digests.  The join to train digests is salted, since one image can
+    All files are hashed once, since a sample can lie anywhere; that stored table gives both
+    each sample's digest and the set of train digests.  The join to train digests is salted, since one image can
     stand behind a large share of the samples.
     """
     ev = Evaluation(spark, data_dir)
-    files = tables.image_files(spark, data_dir).filter(paths.under_root(F.col("path"), root))
     labels = paths.split_and_class(paths.relative_to(F.col("path"), root))
-    hashed = with_digest(files.select("path", "content")).select("path", "sha256", labels["split"].alias("split"))
+    split = F.when(paths.under_root(F.col("path"), root), labels["split"])
+    hashed = checkpoint(with_digest(tables.image_files(spark, data_dir).select("path", "content")).select("path", "sha256", split.alias("split")))
     digests = hashed.select(F.col("path").alias("sample_path"), "sha256")
     train = hashed.filter(F.col("split") == "train").select("sha256").distinct().withColumn("in_train", F.lit(True))
     samples = ev.scored.select("run_id", "sample_path", "correct")

@@ -1,6 +1,6 @@
 """Model jobs: checkpoints, feature ingestion, batch scoring, evaluation, inference and fitting.
 
-Heads and runs are small lookup tables (checked before broadcasting); features and images
+Heads and runs are small lookup tables (the planner broadcasts them while they are small); features and images
 are the large side and are only ever scanned, filtered and scored in place.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from labelforge.functions.arrays import argmax, as_doubles, cross_entropy, linea
 from labelforge.operators import balance, fitting, heads, metrics
 from labelforge.operators.audit import audited_files
 from labelforge.plans.dataset import labelled_files_cte
-from labelforge.session import fresh_dir, is_small
+from labelforge.session import fresh_dir
 from labelforge.sinks import reports
 from labelforge.sinks.versioned import VersionedTable
 from labelforge.sources import tables
@@ -28,11 +29,6 @@ INBOX_ROOT = BASE + "inbox/"
 SPLIT_NAMES = ("train", "val", "test")
 
 
-def _lookups(spark: SparkSession, data_dir: str):
-    runs = tables.runs(spark, data_dir)
-    return runs, is_small(runs)
-
-
 def default_run_id(runs: DataFrame, head_rows: DataFrame | None = None) -> int:
     """The run a single-run job uses when none is given: the smallest run id (with a best head)."""
     candidates = runs.select("run_id")
@@ -51,7 +47,7 @@ def checkpoint_upsert(spark: SparkSession, data_dir: str, model_dir: str | None
     merge reads the newest complete version, merges the new saves into it and writes the
     next version, so a failed merge never leaves a half-written current table.
     """
-    runs, _ = _lookups(spark, data_dir)
+    runs = tables.runs(spark, data_dir)
     incoming = tables.head_weights(spark, data_dir)
     table = VersionedTable(spark, model_dir or fresh_dir(spark, "models"))
     versions = table.versions()
@@ -77,26 +73,26 @@ def features_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _scoring_inputs(spark: SparkSession, data_dir: str):
-    runs, small = _lookups(spark, data_dir)
+    runs = tables.runs(spark, data_dir)
     head_rows = tables.head_weights(spark, data_dir)
     best = heads.scoring_heads(head_rows, runs, "best")
     feats = heads.clean_features(tables.image_features(spark, data_dir), strict=False)
-    return runs, small, head_rows, best, feats
+    return runs, head_rows, best, feats
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logits of every image under each run's current best head (features of its extractor)."""
-    _, small, _, best, feats = _scoring_inputs(spark, data_dir)
-    return heads.score_features(feats, best, small).select("run_id", "path", "logits")
+    _, _, best, feats = _scoring_inputs(spark, data_dir)
+    return heads.score_features(feats, best).select("run_id", "path", "logits")
 
 
 def scored_split(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
     """Scored samples of one split of the split tree, under each run's best head."""
     if split not in SPLIT_NAMES:
         raise ValueError(f"unknown split {split!r}; expected one of {', '.join(SPLIT_NAMES)}")
-    _, small, _, best, feats = _scoring_inputs(spark, data_dir)
+    _, _, best, feats = _scoring_inputs(spark, data_dir)
     labelled = heads.labelled_features(feats, SPLITS_ROOT).filter(F.col("split") == split)
-    scored = heads.with_true_index(heads.score_features(labelled, best, small))
+    scored = heads.with_true_index(heads.score_features(labelled, best))
     loss = cross_entropy(F.col("logits"), F.col("true_index"))
     return scored.withColumn("loss", loss).withColumn("num_classes", F.size("class_names"))
 
@@ -161,6 +157,20 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str, split: str = "test",
     return stored_metrics.select(*EVALUATE_COLUMNS)
 
 
+def evaluate_checkpoint_per_class(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
+    """Precision, recall, specificity and F1 of every class when each run's best head scores one split.
+
+    It is the per-class view of :func:`evaluate_checkpoint`: classes without a sample are listed
+    too, with a support of 0.
+    """
+    scored = scored_split(spark, data_dir, split).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = scored.select("run_id", "class_names", "num_classes").dropDuplicates(["run_id"])
+    report = metrics.per_class_report(metrics.class_counts(metrics.confusion_cells(scored), keys), keys)
+    return report.select(
+        "run_id", "class_index", "class_name", "precision", "recall", "sensitivity", "specificity", "f1_score", "support"
+    )
+
+
 def safe_class_name(name: str) -> str:
     """Lower case, with spaces, '/' and '-' written as '_'."""
     return name.lower().replace(" ", "_").replace("/", "_").replace("-", "_")
@@ -181,7 +191,7 @@ def infer_inbox(
 
     ``run_id`` defaults to the smallest run id having a best head; a run without one is an error.
     """
-    runs, small, head_rows, best, feats = _scoring_inputs(spark, data_dir)
+    runs, head_rows, best, feats = _scoring_inputs(spark, data_dir)
     run_id = run_id if run_id is not None else default_run_id(runs, head_rows)
     head = best.filter(F.col("run_id") == run_id)
     info = head.select("class_names", "head_epoch").first()
@@ -189,7 +199,7 @@ def infer_inbox(
         raise ValueError(f"run {run_id} has no saved best head")
     class_names = list(info["class_names"])
     inbox = feats.filter(paths.under_root(F.col("path"), INBOX_ROOT))
-    scored = heads.score_features(inbox, head, True)
+    scored = heads.score_features(inbox, head)
     scored = scored.withColumn("top", top_k(F.col("probabilities"), F.col("class_names"), k))
     r = min(k, len(class_names))
     flat = scored.select(
@@ -213,23 +223,16 @@ def infer_inbox(
     summary = {"run_id": run_id, "head_epoch": info["head_epoch"], "num_images": n, "classes": class_names, "top_k": k}
     reports.write_json(spark.createDataFrame([(json.dumps(summary),)], "summary string"), os.path.join(out, "inference_summary"))
     cols = ["image_path", "file_name", "predicted_index", "predicted_class", "confidence"]
-    for i in range(3):
-        if i < r:
-            cols += [f"top{i + 1}_class", f"top{i + 1}_probability"]
-    out_df = stored.select(*cols)
-    for i in range(r, 3):
-        out_df = out_df.withColumn(f"top{i + 1}_class", F.lit(None).cast("string")).withColumn(
-            f"top{i + 1}_probability", F.lit(None).cast("double")
-        )
-    return out_df
+    for i in range(r):
+        cols += [f"top{i + 1}_class", f"top{i + 1}_probability"]
+    return stored.select(*cols)
 
 
 def explanation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per captured image: predicted class, requested target class and the top five classes."""
-    runs, small, _, best, feats = _scoring_inputs(spark, data_dir)
+    _, _, best, feats = _scoring_inputs(spark, data_dir)
     cams = tables.cam_inputs(spark, data_dir).select("path", "run_id", "target_index").distinct()
-    h = F.broadcast(best) if small else best
-    joined = cams.join(h, "run_id").join(feats, ["path", "extractor"])
+    joined = cams.join(best, "run_id").join(feats, ["path", "extractor"])
     logits = linear_logits(as_doubles(F.col("features")), F.col("W"), F.col("b"))
     scored = joined.withColumn("probabilities", softmax(logits)).withColumn("predicted_index", argmax(F.col("probabilities")))
     in_range = (F.col("target_index") >= 0) & (F.col("target_index") < F.size("class_names"))
@@ -255,26 +258,28 @@ def train_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train files per class of each run's vocabulary, zero-filled."""
-    runs, _ = _lookups(spark, data_dir)
+    runs = tables.runs(spark, data_dir)
     return balance.class_distribution(train_files(spark, data_dir), runs)
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inverse-frequency class weights of each run's train files."""
-    runs, _ = _lookups(spark, data_dir)
+def class_weights(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Inverse-frequency class weights of the train files of one run, or of every run."""
+    runs = tables.runs(spark, data_dir)
+    if run_id is not None:
+        runs = runs.filter(F.col("run_id") == run_id)
     return balance.class_weights(train_files(spark, data_dir), runs)
 
 
 def weighted_resample(spark: SparkSession, data_dir: str, run_id: int | None = None, seed: int = 42, epoch: int = 1) -> DataFrame:
     """A class-balanced draw with replacement of one run's train files, as many draws as files."""
-    runs, _ = _lookups(spark, data_dir)
+    runs = tables.runs(spark, data_dir)
     run_id = run_id if run_id is not None else default_run_id(runs)
     return balance.weighted_resample(train_files(spark, data_dir), runs.filter(F.col("run_id") == run_id), seed, epoch)
 
 
 def epoch_batches(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Mini-batch positions of every run's samples in every epoch."""
-    runs, _ = _lookups(spark, data_dir)
+    runs = tables.runs(spark, data_dir)
     files = audited_files(tables.image_files(spark, data_dir), SPLITS_ROOT)
     samples = files.filter(F.col("split").isin(*SPLIT_NAMES)).select("path", "split", "class_name")
     return balance.epoch_batches(samples, runs, seed)
@@ -284,17 +289,17 @@ def feature_samples(spark: SparkSession, data_dir: str, runs: DataFrame) -> Data
     """One clean 24-wide vector per split-tree image and run: ``run_id, path, split, true_index, features``."""
     feats = heads.clean_features(tables.image_features(spark, data_dir), strict=True)
     labelled = heads.labelled_features(feats, SPLITS_ROOT)
-    per_run = labelled.join(F.broadcast(runs.select("run_id", "extractor", "class_names")), "extractor")
+    per_run = labelled.join(runs.select("run_id", "extractor", "class_names"), "extractor")
     return heads.with_true_index(per_run).select("run_id", "path", "split", "true_index", "features")
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit every run's head by ``epochs`` full-batch gradient steps from zero; save it to the model table."""
-    runs, _ = _lookups(spark, data_dir)
+    runs = tables.runs(spark, data_dir)
     samples = feature_samples(spark, data_dir, runs)
     fitted = fitting.fit_heads(samples, runs)
     frame = fitting.heads_frame(spark, fitted)
-    saved = frame.join(F.broadcast(runs.select("run_id", "class_names", "epochs", "monitor")), "run_id").select(
+    saved = frame.join(runs.select("run_id", "class_names", "epochs", "monitor"), "run_id").select(
         "run_id",
         F.lit("fitted").alias("tag"),
         F.col("epochs").alias("steps"),
@@ -315,7 +320,7 @@ def train_classifier(spark: SparkSession, data_dir: str, run_id: int | None = No
     Writes the per-epoch history, the best and last heads and the training summary below
     ``out_dir``; ``run_id`` defaults to the smallest run id.
     """
-    runs, _ = _lookups(spark, data_dir)
+    runs = tables.runs(spark, data_dir)
     run_id = run_id if run_id is not None else default_run_id(runs)
     run_df = runs.filter(F.col("run_id") == run_id)
     run = run_df.first().asDict()
@@ -347,7 +352,7 @@ def train_classifier(spark: SparkSession, data_dir: str, run_id: int | None = No
 # views under their names.  They are the independent definition the tests compare with.
 
 HEADS_CTE = """
-WITH hw AS (SELECT DISTINCT ON (run_id, tag, epoch, class_index) * FROM head_weights),
+WITH hw AS (SELECT DISTINCT * FROM head_weights),
 latest AS (SELECT run_id, tag, max({'s': saved_at, 'e': epoch}) AS m FROM hw GROUP BY ALL),
 cur AS (
   SELECT hw.* FROM hw JOIN latest l ON hw.run_id = l.run_id AND hw.tag = l.tag AND hw.saved_at = l.m.s AND hw.epoch = l.m.e

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,27 +11,29 @@ from pyspark.sql import functions as F
 from labelforge.operators import training
 from labelforge.plans import evaluation as evaluation_sql
 from labelforge.plans.evaluation import Evaluation
-from labelforge.session import is_small
+from labelforge.session import fresh_dir
+from labelforge.sinks import reports
 from labelforge.sources import tables
 
 
 def _inputs(spark: SparkSession, data_dir: str):
     runs = tables.runs(spark, data_dir)
-    return runs, tables.epoch_predictions(spark, data_dir), tables.epoch_times(spark, data_dir), is_small(runs)
+    return runs, tables.epoch_predictions(spark, data_dir), tables.epoch_times(spark, data_dir)
 
 
-def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-epoch train and val loss, accuracy and macro F1 per run, honouring restarts."""
-    runs, log, times, small = _inputs(spark, data_dir)
-    return training.training_history(log, times, runs, small)
+def training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-epoch train and val loss, accuracy and macro F1 per run, honouring restarts; written to ``out_dir``."""
+    runs, log, times = _inputs(spark, data_dir)
+    history = training.training_history(log, times, runs)
+    return reports.stored(history, os.path.join(out_dir or fresh_dir(spark, "history"), "training_history"))
 
 
 def _stopping(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    runs, log, times, small = _inputs(spark, data_dir)
+    runs, log, times = _inputs(spark, data_dir)
     # History metrics and the val AUC read the same counted rows: score them once.
-    rows = training.history_rows(log, runs, small).persist(StorageLevel.MEMORY_AND_DISK)
-    history = training.training_history_of(rows, times, runs, small)
-    auc = training.val_auc_of(rows, small)
+    rows = training.history_rows(log, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    history = training.training_history_of(rows, times, runs)
+    auc = training.val_auc_of(rows)
     return training.early_stopping(history, runs, auc), runs
 
 
@@ -39,10 +43,16 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopping.select("run_id", "epoch", "score", "best_so_far", "is_improvement", "stale_epochs", "stop")
 
 
-def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: epochs requested and completed, best epoch and score, time up to the stop."""
+def training_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per run: epochs requested and completed, best epoch and score, time up to the stop.
+
+    Writes one JSON record per run below ``out_dir``.
+    """
     stopping, runs = _stopping(spark, data_dir)
-    return training.training_summary(stopping, runs)
+    out = out_dir or fresh_dir(spark, "summary")
+    summary = reports.stored(training.training_summary(stopping, runs), os.path.join(out, "summary_table"))
+    reports.write_json(summary, os.path.join(out, "training_summary"))
+    return summary
 
 
 def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +69,14 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_class_f1_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation F1 and support of every class at every epoch of every run."""
-    runs, log, _, small = _inputs(spark, data_dir)
-    val = training.history_rows(log, runs, small).filter(F.col("split") == "val")
-    return training.per_class_f1(val, runs, ["run_id", "epoch"], small)
+    runs, log, _ = _inputs(spark, data_dir)
+    val = training.history_rows(log, runs).filter(F.col("split") == "val")
+    return training.per_class_f1(val, runs, ["run_id", "epoch"])
 
 
 def throughput_by_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training seconds and samples per second by architecture and input size."""
-    runs, log, times, _ = _inputs(spark, data_dir)
+    runs, log, times = _inputs(spark, data_dir)
     return training.throughput_by_architecture(times, log, runs)
 
 

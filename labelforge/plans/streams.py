@@ -21,7 +21,7 @@ INBOX_ROOT = BASE + "inbox/"
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir).schema
+    schema = spark.read.parquet(f"{data_dir}/{name}*.parquet").schema
     return jobs.read_stream(spark, data_dir, name, schema)
 
 

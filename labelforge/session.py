@@ -1,4 +1,4 @@
-"""Session helpers: shared work folder, size-checked broadcasts and tuning defaults."""
+"""Session helpers: the shared work folder and checkpoints."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest row count of a lookup table (runs, heads, class vocabularies) that joins broadcast.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -39,10 +35,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    return df.count() <= max_rows
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared work folder."""
     work_dir(df.sparkSession)

@@ -31,11 +31,11 @@ INVENTORY_COLUMNS = (
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>*.parquet`` arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the table ``name`` of ``folder``: its own folder or loose files ``<name>*.parquet``."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def _run(stream: DataFrame, state_dir: str, handler, output_mode: str = "append") -> None:
@@ -52,17 +52,16 @@ def _run(stream: DataFrame, state_dir: str, handler, output_mode: str = "append"
 def inventory_upsert(spark: SparkSession, listings: DataFrame, state_dir: str, base: str) -> DataFrame:
     """Merge a stream of listings into the inventory keyed by path; return the inventory.
 
-    A row replaces the stored one only when its modification time is later, and only new
-    or changed files are hashed: unchanged files never have their bytes read again.
+    A row replaces the stored one only when its modification time is later.  Bytes are hashed
+    where they are read: a shuffle carries paths, times and digests only.
     """
     table = VersionedTable(spark, os.path.join(state_dir, "inventory"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
-        latest = batch.groupBy("path").agg(
-            F.max_by(F.struct("modification_time", "length", "content"), F.col("modification_time")).alias("r")
-        ).select("path", "r.modification_time", "r.length", "r.content")
+        # Which rows are new is decided from path and time; bytes are hashed in the scan and stay there.
+        latest = batch.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
         current = table.current()
         if current is not None:
             stored = current.select("path", F.col("modification_time").alias("stored_time"))
@@ -70,14 +69,16 @@ def inventory_upsert(spark: SparkSession, listings: DataFrame, state_dir: str, b
                 F.col("stored_time").isNull() | (F.col("modification_time") > F.col("stored_time"))
             ).drop("stored_time")
         name = paths.file_name(F.col("path"))
-        fresh = latest.select(
+        hashed = batch.select("path", "modification_time", "length", F.sha2(F.col("content"), 256).alias("sha256"))
+        changed = hashed.join(latest, ["path", "modification_time"]).dropDuplicates(["path"])
+        fresh = changed.select(
             "path",
             paths.relative_to(F.col("path"), base).alias("relative_path"),
             name.alias("file_name"),
             F.when(name.startswith("."), F.lit("")).otherwise(paths.extension(name)).alias("extension"),
             F.col("length").alias("file_size_bytes"),
             "modification_time",
-            F.sha2(F.col("content"), 256).alias("sha256"),
+            "sha256",
         )
         merged = fresh if current is None else current.join(fresh.select("path"), "path", "left_anti").unionByName(fresh)
         table.write(merged, batch_id)
@@ -107,7 +108,8 @@ def live_training_metrics(spark: SparkSession, log: DataFrame, state_dir: str, l
     table = VersionedTable(spark, os.path.join(state_dir, "metrics"))
     cols = ["run_id", "attempt", "epoch", "split", "batch_index", "sample_path", "true_index", "logits", "logged_at"]
     rows = log.select(*cols).filter(F.col("logits").isNotNull() & all_finite(F.col("logits")))
-    rows = rows.withColumn("row_key", F.sha2(F.to_json(F.struct(*cols)), 256)).dropDuplicates(["row_key"])
+    exact = [F.unix_micros(c).alias(c) if c == "logged_at" else F.col(c) for c in cols]  # JSON cuts times to milliseconds
+    rows = rows.withColumn("row_key", F.sha2(F.to_json(F.struct(*exact)), 256)).dropDuplicates(["row_key"])
     logits = as_doubles(F.col("logits"))
     scored = rows.select(
         "run_id",
@@ -150,13 +152,13 @@ def live_training_metrics(spark: SparkSession, log: DataFrame, state_dir: str, l
 def inbox_scoring(spark: SparkSession, features: DataFrame, head: DataFrame, state_dir: str, inbox_root: str) -> DataFrame:
     """Score inbox features as they arrive with one head; keep one prediction per image.
 
-    ``head`` is one row ``(extractor, W, b, class_names)``; it is joined to the stream as a
-    broadcast static side.  Per image the stored prediction is that of the latest
+    ``head`` is one row ``(extractor, W, b, class_names)``; it is joined to the stream as its
+    static side.  Per image the stored prediction is that of the latest
     ``extracted_at`` seen so far.
     """
     table = VersionedTable(spark, os.path.join(state_dir, "inference"))
     feats = features.filter(paths.under_root(F.col("path"), inbox_root) & F.col("features").isNotNull())
-    scored = feats.join(F.broadcast(head), "extractor")
+    scored = feats.join(head, "extractor")
     logits = linear_logits(as_doubles(F.col("features")), F.col("W"), F.col("b"))
     scored = scored.withColumn("probabilities", softmax(logits)).withColumn("predicted_index", argmax(F.col("probabilities")))
     scored = scored.select(

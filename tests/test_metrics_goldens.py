@@ -34,36 +34,37 @@ def global_row(df, with_auc=True):
 
 
 def test_three_classes(spark):
-    probs = [[0.9, 0.05, 0.05], [0.1, 0.8, 0.1], [0.1, 0.6, 0.3], [0.2, 0.7, 0.1]]
-    row = global_row(scored(spark, [0, 1, 2, 1], [0, 1, 1, 1], probs))
-    assert row["accuracy"] == pytest.approx(0.75)
-    assert row["balanced_accuracy"] == pytest.approx(2 / 3)
-    assert row["precision_macro"] == pytest.approx(5 / 9)
-    assert row["recall_macro"] == pytest.approx(2 / 3)
-    assert row["f1_macro"] == pytest.approx(0.6)
-    assert row["precision_weighted"] == pytest.approx(0.583333, abs=1e-6)
-    assert row["recall_weighted"] == pytest.approx(0.75)
-    assert row["f1_weighted"] == pytest.approx(0.65)
-    assert row["specificity_macro"] == pytest.approx(0.833333, abs=1e-6)
-    assert row["auc_macro_ovr"] == pytest.approx(1.0)
-    assert row["loss"] == pytest.approx(0.472288, abs=1e-6)
-    assert row["num_classes"] == 3 and row["num_samples"] == 4
-
-
-def test_two_classes_without_probabilities(spark):
-    row = global_row(scored(spark, [0, 0, 1, 1], [0, 1, 1, 1], k=2), with_auc=False)
-    assert row["accuracy"] == pytest.approx(0.75)
-    assert row["f1_macro"] == pytest.approx(0.733333, abs=1e-6)
+    probs = [[0.1, 0.2, 0.7], [0.6, 0.3, 0.1], [0.2, 0.5, 0.3], [0.1, 0.7, 0.2], [0.3, 0.2, 0.5]]
+    row = global_row(scored(spark, [2, 0, 2, 1, 0], [2, 0, 1, 1, 2], probs))
+    want = {
+        "accuracy": 3 / 5,
+        "precision_macro": (1 + 1 / 2 + 1 / 2) / 3,
+        "recall_macro": (1 / 2 + 1 + 1 / 2) / 3,
+        "balanced_accuracy": (1 / 2 + 1 + 1 / 2) / 3,
+        "f1_macro": (2 / 3 + 2 / 3 + 1 / 2) / 3,
+        "precision_weighted": (2 * 1 + 1 / 2 + 2 / 2) / 5,
+        "recall_weighted": 3 / 5,
+        "f1_weighted": (2 * 2 / 3 + 2 / 3 + 2 / 2) / 5,
+        "specificity_macro": (1 + 3 / 4 + 2 / 3) / 3,
+        "auc_macro_ovr": (1 + 1 + 5 / 6) / 3,
+        "loss": -math.log(0.7 * 0.6 * 0.3 * 0.7 * 0.3) / 5,
+    }
+    assert {name: row[name] for name in want} == pytest.approx(want)
+    assert row["num_classes"] == 3 and row["num_samples"] == 5
+
+
+def test_without_probabilities_there_is_no_auc(spark):
+    row = global_row(scored(spark, [1, 1, 0, 1, 0], [1, 0, 0, 1, 0], k=2), with_auc=False)
+    assert (row["accuracy"], row["f1_macro"]) == pytest.approx((0.8, 0.8))
     assert row["auc_macro_ovr"] is None
 
 
-def test_fixed_labels_matrix(spark):
-    df = scored(spark, [0, 0, 1, 1, 2], [0, 1, 1, 1, 0], k=3)
-    m = metrics.confusion_matrix(metrics.confusion_cells(df), keys_of(df)).collect()
-    grid = [[0] * 3 for _ in range(3)]
-    for r in m:
-        grid[r["true_index"]][r["predicted_index"]] = r["count"]
-    assert grid == [[1, 1, 0], [0, 2, 0], [1, 0, 0]]
+def test_matrix_rows_are_true_classes(spark):
+    df = scored(spark, [3, 0, 2, 2, 3, 1], [3, 2, 2, 2, 0, 1], k=4)
+    cells = metrics.confusion_matrix(metrics.confusion_cells(df), keys_of(df)).collect()
+    found = {(r["true_index"], r["predicted_index"]): r["count"] for r in cells if r["count"]}
+    assert found == {(0, 2): 1, (1, 1): 1, (2, 2): 2, (3, 0): 1, (3, 3): 1}
+    assert len(cells) == 16
 
 
 def _expand(matrix):

@@ -120,7 +120,7 @@ def test_split_dataset_writes_consistent_outputs(spark):
     assert not os.path.exists(out)
     manifest = dataset.split_dataset(spark, d, out)
     quotas = {(r["split"], r["class_name"]): r["num_files"] for r in dataset.split_quotas(spark, d).collect()}
-    assert counts_by(manifest) == quotas
+    assert counts_by(manifest) == {key: n for key, n in quotas.items() if n}
     dests = [r["destination_relative_path"] for r in manifest.collect()]
     assert len(dests) == len(set(dests))
     assert all(p.split("/")[0] in ("train", "val", "test") for p in dests)
