@@ -77,6 +77,7 @@ def shape(text: str) -> str:
     return re.sub("[A-Za-z]", "a", re.sub("[0-9]", "9", text))
 
 
+@lru_cache(200_000)
 def span_features(whole: str, start: int, end: int) -> tuple[str, ...]:
     """What a candidate span looks like as a whole, from its shape and the characters beside it."""
     span = whole[start:end]

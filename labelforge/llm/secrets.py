@@ -12,6 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelforge.session import checkpoint
+
 #: Long runs of the characters that keys, tokens and encoded data are made of.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _WORD = re.compile(r"[^\W\d_]{3,}")
@@ -76,7 +78,8 @@ def train_secret_filter(labelled: DataFrame, trees: int = 20, depth: int = 6, se
     candidate teach nothing.  The forest is trained by Spark over all labelled rows.
     """
     found = secret_candidates(labelled.where("is_secret is not null"), keep=("is_secret",))
-    rows = found.select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label"))
+    # The forest passes over its rows once per level; the texts are read once.
+    rows = checkpoint(found.select("features", F.col("is_secret").cast("double").alias("label"))).withColumn("features", array_to_vector("features"))
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(rows)
 
 
