@@ -71,24 +71,30 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", path_col: str = "
     return source.mapInArrow(find, f"`{id_col}` {source.schema['id'].dataType.simpleString()}, start bigint, end bigint, features array<double>{extra}")
 
 
-def train_secret_filter(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 5) -> RandomForestClassificationModel:
+def train_secret_filter(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 5) -> RandomForestClassificationModel | None:
     """Fit the forest on texts (doc_id, source, text) whose candidates all are or aren't secrets.
 
     ``is_secret`` (0 or 1) is the reviewers' finding.  Rows without it, without text or without a
-    candidate teach nothing.  The forest is trained by Spark over all labelled rows.
+    candidate teach nothing.  The forest is trained by Spark over all labelled rows; without any there is no model.
     """
     found = secret_candidates(labelled.where("is_secret is not null"), keep=("is_secret",))
     # The forest passes over its rows once per level; the texts are read once.
     rows = checkpoint(found.select("features", F.col("is_secret").cast("double").alias("label"))).withColumn("features", array_to_vector("features"))
+    if rows.isEmpty():
+        return None
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(rows)
 
 
-def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
     """``doc_id, start, end, probability, is_secret`` for every candidate of every text.
 
     Positions count code points, the end is exclusive.  Null and empty texts have no candidates,
-    a null source is an empty path, and repeated rows are scanned one by one.
+    a null source is an empty path, and repeated rows are scanned one by one.  Without a model
+    no candidate is ruled out: each counts as a secret, with a null probability.
     """
+    if model is None:
+        found = secret_candidates(docs)
+        return found.select("doc_id", "start", "end", F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
     rows = secret_candidates(docs).withColumn("features", array_to_vector("features"))
     scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
     return scored.select("doc_id", "start", "end", "probability", (F.col("probability") >= 0.5).alias("is_secret"))

@@ -140,3 +140,5 @@ def test_secret_filter_tells_tokens_from_look_alikes(spark):
     assert len(rows) == 100
     assert sum(r.is_secret == bool(labels[200 + r.doc_id]) for r in rows) >= 98
     assert {r.end - r.start for r in rows} == {40}
+    assert train_secret_filter(labelled.where("false")) is None
+    assert all(r.is_secret and r.probability is None for r in scan_secrets(documents(spark, texts[:5]), None).collect())
