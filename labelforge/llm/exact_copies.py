@@ -13,7 +13,7 @@ def without_space(text: str | Column) -> Column:
     return F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), " \t\n\x0b\x0c\r", "")
 
 
-def exact_copies(docs: DataFrame, prefix: int = 64, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_copies(docs: DataFrame, prefix: int = 64, id_col: str = "doc_id", text_col: str = "text", hash_all: bool = False) -> DataFrame:
     """``doc_id, keep_id, group_size, kept`` for every row, grouped by text without white space.
 
     Groups are refined step by step: by length, then by a hash of the first ``prefix``
@@ -24,6 +24,9 @@ def exact_copies(docs: DataFrame, prefix: int = 64, id_col: str = "doc_id", text
     Of equal texts the one with the most characters in the original stays, then the least id.
     A null text counts as empty.  Repeated rows are copies of each other; as they share the id,
     all of them are marked as kept.  Columns other than the id and the text are not read.
+
+    ``hash_all`` adds ``text_sha256``, the hash of the text without white space; texts that no
+    other can equal are then hashed as well.
     """
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     short = rows.select("row", F.length(without_space("text")).alias("size"), F.xxhash64(F.left(without_space("text"), F.lit(prefix))).alias("head"))
@@ -32,12 +35,14 @@ def exact_copies(docs: DataFrame, prefix: int = 64, id_col: str = "doc_id", text
     same_head = short.join(same_size, "size", "left_semi").groupBy("size", "head").count().where("count > 1").select("size", "head")
     open_rows = short.join(same_head, ["size", "head"], "left_semi").select("row").distinct().withColumn("open", F.lit(True))
 
-    full = F.when(F.col("open"), F.sha2(without_space("text"), 256)).otherwise(F.col("row").cast("string"))
-    digests = checkpoint(rows.join(open_rows, "row", "left").select("id", F.length("text").alias("n_chars"), full.alias("digest")))
+    sha256 = F.sha2(without_space("text"), 256)
+    full = F.when(F.col("open"), sha256).otherwise(F.col("row").cast("string"))
+    also = [sha256.alias("text_sha256")] if hash_all else []
+    digests = checkpoint(rows.join(open_rows, "row", "left").select("id", F.length("text").alias("n_chars"), full.alias("digest"), *also))
     groups = digests.groupBy("digest").agg(
         F.count("*").alias("group_size"), F.min(F.struct(-F.col("n_chars"), F.col("id").isNull(), "id")).alias("first")
     )
     keep = F.col("first.id")
     return digests.join(groups, "digest").select(
-        F.col("id").alias(id_col), keep.alias("keep_id"), "group_size", F.col("id").eqNullSafe(keep).alias("kept")
+        F.col("id").alias(id_col), keep.alias("keep_id"), "group_size", F.col("id").eqNullSafe(keep).alias("kept"), *(["text_sha256"] if hash_all else [])
     )

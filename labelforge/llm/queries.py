@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge.llm.aliases import judge_urls
-from labelforge.llm.exact_copies import exact_copies, without_space
+from labelforge.llm.exact_copies import exact_copies
 from labelforge.llm.mixing import mix_to_targets
 from labelforge.llm.near_copies import near_copy_classes
 from labelforge.llm.packing import pack, token_pieces
@@ -69,9 +69,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each group of texts that are equal but for white space."""
-    docs = table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(without_space("text"), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests, "doc_id")
+    return exact_copies(table(spark, data_dir, "documents"), hash_all=True)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from labelforge.llm.components import connected_components
 from labelforge.llm.exact_copies import exact_copies
@@ -33,6 +35,14 @@ def test_repeated_rows_are_copies(spark):
     assert [(r.keep_id, r.group_size, r.kept) for r in rows] == [(0, 2, True)] * 2
 
 
+def test_every_row_gets_one_hash_whether_repeated_or_without_id(spark):
+    docs = documents(spark, ["same text", "alone", None]).withColumn("doc_id", F.expr("nullif(doc_id, 1)"))
+    rows = exact_copies(docs.union(docs), hash_all=True).collect()
+    want = [hashlib.sha256(x).hexdigest() for x in (b"sametext", b"alone", b"") for _ in range(2)]
+    assert sorted(r.text_sha256 for r in rows) == sorted(want)
+    assert all(r.group_size == 2 for r in rows)
+
+
 def brute_force_removal(texts, window):
     words = [(text or "").encode().split() for text in texts]
     seen = Counter(tuple(w[i : i + window]) for w in words for i in range(len(w) - window + 1))
