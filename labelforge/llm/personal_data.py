@@ -63,13 +63,10 @@ _LONGEST = 16
 
 
 def windows(text: str) -> list[tuple[int, str]]:
-    """Start and text of the stretches around digits and ``@``, at most 200 characters each.
-
-    Longer stretches are tables of numbers or encoded data: no kind of span is that long.
-    """
+    """Start and text of the stretches of 7 characters or more around digits and ``@``."""
     if not _MARK.search(text):
         return []
-    return [(m.start(), m[0]) for m in _WINDOW.finditer(text) if 7 <= m.end() - m.start() <= 200]
+    return [(m.start(), m[0]) for m in _WINDOW.finditer(text) if m.end() - m.start() >= 7]
 
 
 def shape(text: str) -> str:
