@@ -12,6 +12,7 @@ checkpoint instead of re-running the feature clean-up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.functions.arrays import argmax, as_doubles, linear_logits, softmax
+from labelforge.functions.arrays import argmax, as_doubles, cross_entropy, linear_logits, softmax
+from labelforge.operators import metrics
 from labelforge.session import checkpoint
 
 STEP_SIZE = 0.5
 MAX_GRAD_NORM = 5.0
-AUC_BINS = 256
 
 _PARTIAL_SCHEMA = "run_id long, kind string, pos int, value double"
 
@@ -40,8 +41,15 @@ def class_weight_table(samples: DataFrame, runs: DataFrame) -> DataFrame:
     return out.select("run_id", "true_index", w.alias("w"))
 
 
-def _partials(heads: dict[int, tuple[np.ndarray, np.ndarray]], with_val: bool):
-    """The per-partition step: gradient sums of train rows and monitor counts of val rows."""
+def _score_sums(p: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    """Confusion counts and summed loss of rows with probabilities ``p``."""
+    cells = np.zeros((p.shape[1], p.shape[1]))
+    np.add.at(cells, (y, p.argmax(axis=1)), 1.0)
+    return {"cells": cells.ravel(), "loss": np.array([-np.log(np.clip(p[np.arange(len(p)), y], 1e-300, None)).sum()])}
+
+
+def _partials(heads: dict[int, tuple[np.ndarray, np.ndarray]], with_scores: bool):
+    """The per-partition step: gradient sums of train rows, and score sums of train and val rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, dict[str, np.ndarray]] = {}
@@ -50,7 +58,6 @@ def _partials(heads: dict[int, tuple[np.ndarray, np.ndarray]], with_val: bool):
                 if run_id not in heads:
                     continue
                 W, b = heads[run_id]
-                k = W.shape[0]
                 X = np.stack(part["x"].to_numpy())
                 y = part["true_index"].to_numpy().astype(int)
                 z = X @ W.T + b
@@ -67,22 +74,10 @@ def _partials(heads: dict[int, tuple[np.ndarray, np.ndarray]], with_val: bool):
                     slot["grad_w"] = slot.get("grad_w", 0) + (g.T @ X[is_train]).ravel()
                     slot["grad_b"] = slot.get("grad_b", 0) + g.sum(axis=0)
                     slot["wsum"] = slot.get("wsum", 0) + np.array([w.sum()])
-                if with_val:
-                    is_val = (part["split"] == "val").to_numpy()
-                    if is_val.any():
-                        pv, yv = p[is_val], y[is_val]
-                        pred = pv.argmax(axis=1)
-                        cm = np.zeros((k, k))
-                        np.add.at(cm, (yv, pred), 1.0)
-                        slot["cm"] = slot.get("cm", 0) + cm.ravel()
-                        loss = -np.log(np.clip(pv[np.arange(len(pv)), yv], 1e-300, None))
-                        slot["loss"] = slot.get("loss", 0) + np.array([loss.sum()])
-                        bins = np.minimum((pv * AUC_BINS).astype(int), AUC_BINS - 1)
-                        hist = np.zeros((k, AUC_BINS, 2))
-                        for c in range(k):
-                            np.add.at(hist[c, :, 0], bins[yv == c, c], 1.0)
-                            np.add.at(hist[c, :, 1], bins[yv != c, c], 1.0)
-                        slot["hist"] = slot.get("hist", 0) + hist.ravel()
+                for split in ("train", "val") if with_scores else ():
+                    of = (part["split"] == split).to_numpy()
+                    for kind, values in _score_sums(p[of], y[of]).items():
+                        slot[f"{split}_{kind}"] = slot.get(f"{split}_{kind}", 0) + values
         for run_id, slot in acc.items():
             for kind, values in slot.items():
                 values = np.asarray(values, dtype=float)
@@ -93,9 +88,9 @@ def _partials(heads: dict[int, tuple[np.ndarray, np.ndarray]], with_val: bool):
     return run
 
 
-def _step_sums(samples: DataFrame, heads: dict, with_val: bool) -> dict[int, dict[str, np.ndarray]]:
+def _step_sums(samples: DataFrame, heads: dict, with_scores: bool) -> dict[int, dict[str, np.ndarray]]:
     sums = (
-        samples.mapInPandas(_partials(heads, with_val), _PARTIAL_SCHEMA)
+        samples.mapInPandas(_partials(heads, with_scores), _PARTIAL_SCHEMA)
         .groupBy("run_id", "kind", "pos")
         .agg(F.sum("value").alias("value"))
         .collect()
@@ -143,7 +138,7 @@ def fit_heads(samples: DataFrame, runs: DataFrame, dim: int = 24) -> dict[int, t
     steps = max((cfg[r][1] for r in heads), default=0)
     for t in range(1, steps + 1):
         active = {r: h for r, h in heads.items() if cfg[r][1] >= t}
-        sums = _step_sums(prepared, active, with_val=False)
+        sums = _step_sums(prepared, active, with_scores=False)
         for r in active:
             if r in sums:
                 heads[r] = _apply_step(*heads[r], sums[r])
@@ -151,75 +146,80 @@ def fit_heads(samples: DataFrame, runs: DataFrame, dim: int = 24) -> dict[int, t
     return heads
 
 
-def _monitor_value(monitor: str, s: dict[str, np.ndarray], k: int) -> float | None:
-    if "cm" not in s:
-        return None
-    cm = s["cm"].reshape(k, k)
-    n = cm.sum()
-    if monitor == "accuracy":
-        return float(np.trace(cm) / n)
-    if monitor == "loss":
-        return float(s["loss"][0] / n)
-    if monitor == "auc_macro_ovr":
-        hist = s["hist"].reshape(k, AUC_BINS, 2)
-        aucs = []
-        for c in range(k):
-            pos, neg = hist[c, :, 0], hist[c, :, 1]
-            if pos.sum() == 0 or neg.sum() == 0:
-                return None
-            below = np.concatenate([[0.0], np.cumsum(neg)[:-1]])
-            aucs.append(float((pos * (below + neg / 2)).sum() / (pos.sum() * neg.sum())))
-        return float(np.mean(aucs))
-    tp = np.diag(cm)
-    denom = 2 * tp + (cm.sum(axis=0) - tp) + (cm.sum(axis=1) - tp)
-    f1 = np.where(denom > 0, 2 * tp / np.where(denom > 0, denom, 1), 0.0)
-    return float(f1.mean())
-
-
-def train_with_early_stopping(
-    samples: DataFrame, run: dict, dim: int = 24
-) -> tuple[np.ndarray, np.ndarray, list[dict]]:
-    """Fit one run's head with val monitoring; returns the best weights and the epoch history.
-
-    Weights start at the nearest-class-mean solution (``W_c = μ_c``, ``b_c = −|μ_c|²/2``,
-    epoch 0), then each epoch takes one clipped full-batch step on the weighted loss.  An
-    epoch improves when its monitor is strictly better (lower for loss); training stops after
-    ``patience`` epochs without improvement, and the best epoch's weights are kept.
-    """
-    k = len(run["class_names"])
-    train = samples.filter(F.col("split") == "train")
-    means = train.groupBy("true_index").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(F.col("features")[j].cast("double")).alias(f"m{j}") for j in range(dim)],
-    ).collect()
+def split_metrics(sums: dict[str, np.ndarray], split: str, k: int) -> dict[str, float | None]:
+    """Loss, accuracy and macro F1 of one split; null without rows."""
+    cells = sums.get(f"{split}_cells", np.zeros(k * k)).reshape(k, k)
+    n, hits, size = cells.sum(), np.diag(cells), cells.sum(axis=0) + cells.sum(axis=1)
+    if not n:
+        return {"loss": None, "accuracy": None, "f1_macro": None}
+    f1 = np.where(size > 0, 2 * hits / np.where(size > 0, size, 1), 0.0)
+    return {"loss": float(sums[f"{split}_loss"][0] / n), "accuracy": float(hits.sum() / n), "f1_macro": float(f1.mean())}
+
+
+def class_mean_head(train: DataFrame, k: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest-class-mean rule as a head: ``W_c = μ_c``, ``b_c = −|μ_c|²/2``."""
+    means = train.groupBy("true_index").agg(*[F.avg(F.col("features")[j].cast("double")) for j in range(dim)]).collect()
     W = np.zeros((k, dim))
-    for r in means:
-        W[r["true_index"]] = [r[f"m{j}"] for j in range(dim)]
-    b = -0.5 * (W**2).sum(axis=1)
+    for row in means:
+        W[row["true_index"]] = row[1:]
+    return W, -0.5 * (W**2).sum(axis=1)
+
+
+@dataclass
+class Training:
+    """Heads ``(W, b)`` of the best and the last epoch, and the metrics of every epoch."""
+
+    best: tuple[np.ndarray, np.ndarray]
+    best_epoch: int
+    best_score: float | None
+    last: tuple[np.ndarray, np.ndarray]
+    last_epoch: int
+    history: list[dict]
+
+
+def train_with_early_stopping(samples: DataFrame, run: dict, dim: int = 24, start: dict | None = None) -> Training:
+    """Fit one run's head on train rows, watching its monitor on val rows.
+
+    Weights start at the nearest-class-mean solution (epoch 0), then each epoch takes one clipped
+    full-batch step on the weighted loss.  An epoch improves when its monitor is strictly better
+    (lower for loss); training stops after ``patience`` epochs without improvement.
+
+    ``start`` continues an earlier training: its saved heads ``{"best": (W, b, epoch), "last":
+    (W, b, epoch)}``.  The result is that of a training that was never stopped.
+    """
+    k, monitor, patience = len(run["class_names"]), run["monitor"], run.get("patience") or 8
     prepared = prepare_samples(samples.filter(F.col("split").isin("train", "val")), _run_frame(samples, run))
-    monitor = run["monitor"]
-    minimize = monitor == "loss"
-    patience = run.get("patience") or 8
-    best = None
-    best_heads = (W, b)
-    best_epoch = 0
-    stale = 0
-    history = []
-    for epoch in range(0, int(run["epochs"]) + 1):
-        sums = _step_sums(prepared, {run["run_id"]: (W, b)}, with_val=True).get(run["run_id"], {})
-        score = _monitor_value(monitor, sums, k)
-        improved = score is not None and (best is None or (score < best if minimize else score > best))
+
+    def evaluate(head):
+        sums = _step_sums(prepared, {run["run_id"]: head}, with_scores=True).get(run["run_id"], {})
+        values = {f"{split}_{name}": v for split in ("train", "val") for name, v in split_metrics(sums, split, k).items()}
+        values["val_auc_macro_ovr"] = None
+        if monitor == "auc_macro_ovr":
+            val = prepared.filter(F.col("split") == "val").withColumn("features", F.col("x")).withColumn("num_classes", F.lit(k))
+            auc = metrics.auc_macro_ovr(score_with(val, *head)).first()
+            values["val_auc_macro_ovr"] = auc and auc["auc_macro_ovr"]
+        return sums, values, values[f"val_{monitor}"]
+
+    if start is None:
+        head, first = class_mean_head(samples.filter(F.col("split") == "train"), k, dim), 0
+        best, best_epoch, best_score = head, 0, None
+    else:
+        head, first = start["last"][:2], start["last"][2]
+        best, best_epoch = start["best"][:2], start["best"][2]
+        best_score = evaluate(best)[2]
+    epoch, history = first, []
+    while True:
+        sums, values, score = evaluate(head)
+        improved = score is not None and (best_score is None or (score < best_score if monitor == "loss" else score > best_score))
         if improved:
-            best, best_heads, best_epoch, stale = score, (W.copy(), b.copy()), epoch, 0
-        elif epoch > 0:
-            stale += 1
-        history.append({"epoch": epoch, "score": score, "improved": improved})
-        if stale >= patience or epoch == int(run["epochs"]):
+            best, best_epoch, best_score = head, epoch, score
+        if start is None or epoch > first:
+            history.append({"epoch": epoch, **values, "improved": improved})
+        if epoch - best_epoch >= patience or epoch >= int(run["epochs"]):
             break
-        W, b = _apply_step(W, b, sums)
+        head, epoch = _apply_step(*head, sums), epoch + 1
     prepared.unpersist()
-    history.append({"epoch": best_epoch, "score": best, "improved": True, "best": True})
-    return best_heads[0], best_heads[1], history
+    return Training(best, best_epoch, best_score, head, epoch, history)
 
 
 def _run_frame(samples: DataFrame, run: dict) -> DataFrame:
@@ -246,5 +246,5 @@ def score_with(samples: DataFrame, W: np.ndarray, b: np.ndarray) -> DataFrame:
     b_lit = F.array(*[F.lit(float(v)) for v in b])
     logits = linear_logits(as_doubles(F.col("features")), w_lit, b_lit)
     out = samples.withColumn("logits", logits).withColumn("predicted_index", argmax(F.col("logits")))
-    probs = softmax(F.col("logits"))
-    return out.withColumn("confidence", F.get(probs, F.col("predicted_index")))
+    out = out.withColumn("probabilities", softmax(F.col("logits"))).withColumn("loss", cross_entropy(F.col("logits"), F.col("true_index")))
+    return out.withColumn("confidence", F.get(F.col("probabilities"), F.col("predicted_index")))

@@ -9,8 +9,9 @@ from __future__ import annotations
 import json
 import os
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge.functions import paths
@@ -40,20 +41,31 @@ def default_run_id(runs: DataFrame, head_rows: DataFrame | None = None) -> int:
     return int(row[0])
 
 
-def checkpoint_upsert(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Merge the saved heads into the stored model table and return the table.
+def save_heads(spark: SparkSession, incoming: DataFrame, runs: DataFrame, model_dir: str) -> DataFrame:
+    """Merge saved heads into the model table at ``model_dir`` and return the table.
 
-    The table at ``model_dir`` (default: a new folder in the work folder) is versioned: each
-    merge reads the newest complete version, merges the new saves into it and writes the
-    next version, so a failed merge never leaves a half-written current table.
+    The table is versioned: each merge reads the newest complete version, merges the new saves
+    into it and writes the next version, so a failed merge never leaves a half-written table.
     """
-    runs = tables.runs(spark, data_dir)
-    incoming = tables.head_weights(spark, data_dir)
-    table = VersionedTable(spark, model_dir or fresh_dir(spark, "models"))
+    table = VersionedTable(spark, model_dir)
     versions = table.versions()
-    merged = heads.upsert_checkpoints(table.current(), incoming, runs)
-    written = table.write(merged, (versions[-1] + 1) if versions else 1, partition_by=["run_id", "tag"])
-    return spark.read.parquet(written).select(
+    merged = heads.upsert_checkpoints(table.current(), incoming, runs).join(runs.select("run_id", "monitor"), "run_id", "left")
+    table.write(merged, (versions[-1] + 1) if versions else 1, partition_by=["run_id", "tag"])
+    return saved_heads(spark, model_dir)
+
+
+def saved_heads(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The current model table at ``model_dir``, in the form of ``head_weights``."""
+    current = VersionedTable(spark, model_dir).current()
+    if current is None:
+        raise ValueError(f"no saved heads at {model_dir}")
+    return current.withColumn("run_id", F.col("run_id").cast("long"))
+
+
+def checkpoint_upsert(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Merge the saved heads into the model table (default: a new one) and return the table."""
+    stored = save_heads(spark, tables.head_weights(spark, data_dir), tables.runs(spark, data_dir), model_dir or fresh_dir(spark, "models"))
+    return stored.select(
         "run_id", "tag", "class_index", "epoch", "class_name", "weights", "bias", "saved_at", "num_classes", "classes_match"
     )
 
@@ -72,17 +84,21 @@ def features_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(clean_path)
 
 
-def _scoring_inputs(spark: SparkSession, data_dir: str):
+def _scoring_inputs(spark: SparkSession, data_dir: str, model_dir: str | None = None, tag: str = "best"):
     runs = tables.runs(spark, data_dir)
-    head_rows = tables.head_weights(spark, data_dir)
-    best = heads.scoring_heads(head_rows, runs, "best")
+    head_rows = saved_heads(spark, model_dir) if model_dir else tables.head_weights(spark, data_dir)
+    best = heads.scoring_heads(head_rows, runs, tag)
     feats = heads.clean_features(tables.image_features(spark, data_dir), strict=False)
     return runs, head_rows, best, feats
 
 
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logits of every image under each run's current best head (features of its extractor)."""
-    _, _, best, feats = _scoring_inputs(spark, data_dir)
+def batch_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None, tag: str = "best") -> DataFrame:
+    """Logits of every image under each run's current best head (features of its extractor).
+
+    ``model_dir`` scores with the heads of a model table instead of the logged ones; ``tag``
+    picks ``best``, ``last`` or ``fitted`` heads.
+    """
+    _, _, best, feats = _scoring_inputs(spark, data_dir, model_dir, tag)
     return heads.score_features(feats, best).select("run_id", "path", "logits")
 
 
@@ -293,59 +309,85 @@ def feature_samples(spark: SparkSession, data_dir: str, runs: DataFrame) -> Data
     return heads.with_true_index(per_run).select("run_id", "path", "split", "true_index", "features")
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit every run's head by ``epochs`` full-batch gradient steps from zero; save it to the model table."""
+def _head_rows(spark: SparkSession, fitted: dict, runs: DataFrame, tag: str, epoch: Column) -> DataFrame:
+    """Fitted heads as rows of the model table."""
+    rows = fitting.heads_frame(spark, fitted).join(runs, "run_id")
+    name = F.get(F.col("class_names"), F.col("class_index")).alias("class_name")
+    saved = F.current_timestamp().alias("saved_at")
+    return rows.select("run_id", F.lit(tag).alias("tag"), epoch.cast("int").alias("epoch"), "class_index", name, "weights", "bias", saved)
+
+
+def fit_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None, run_id: int | None = None) -> DataFrame:
+    """Fit the head of one run, or of every run, by ``epochs`` full-batch gradient steps from zero.
+
+    The heads are saved to the model table at ``model_dir`` (default: a new one) as ``fitted``,
+    with the number of steps as their epoch.
+    """
     runs = tables.runs(spark, data_dir)
-    samples = feature_samples(spark, data_dir, runs)
-    fitted = fitting.fit_heads(samples, runs)
-    frame = fitting.heads_frame(spark, fitted)
-    saved = frame.join(runs.select("run_id", "class_names", "epochs", "monitor"), "run_id").select(
-        "run_id",
-        F.lit("fitted").alias("tag"),
-        F.col("epochs").alias("steps"),
-        "monitor",
-        "class_index",
-        F.get(F.col("class_names"), F.col("class_index")).alias("class_name"),
-        "weights",
-        "bias",
-    )
-    out = model_dir or fresh_dir(spark, "fitted-heads")
-    stored = spark.read.parquet(reports.write_parquet(saved, out, partition_by=["run_id"]))
-    return stored.select("run_id", "class_index", "weights", "bias")
+    if run_id is not None:
+        runs = runs.filter(F.col("run_id") == run_id)
+    fitted = fitting.fit_heads(feature_samples(spark, data_dir, runs), runs)
+    rows = _head_rows(spark, fitted, runs, "fitted", F.col("epochs"))
+    stored = save_heads(spark, rows, tables.runs(spark, data_dir), model_dir or fresh_dir(spark, "models"))
+    own = stored.filter(F.col("tag") == "fitted").join(runs.select("run_id"), "run_id", "left_semi")
+    return own.select("run_id", "class_index", "weights", "bias")
+
+
+_HISTORY = "run_id long, epoch int, train_loss double, train_accuracy double, train_f1_macro double, val_loss double, val_accuracy double, val_f1_macro double, val_auc_macro_ovr double, improved boolean"
 
 
-def train_classifier(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+def train_classifier(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None, model_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Train one run's head with early stopping on val and score its test split.
 
-    Writes the per-epoch history, the best and last heads and the training summary below
-    ``out_dir``; ``run_id`` defaults to the smallest run id.
+    Written below ``out_dir``: ``training_history`` (train and val metrics of every epoch),
+    ``training_summary``, ``test_scores`` and ``test_metrics``.  The best and the last head are
+    saved to the model table at ``model_dir`` (default: ``models`` below ``out_dir``); ``resume``
+    continues from the ones saved there.  ``run_id`` defaults to the smallest run id.
     """
     runs = tables.runs(spark, data_dir)
     run_id = run_id if run_id is not None else default_run_id(runs)
     run_df = runs.filter(F.col("run_id") == run_id)
     run = run_df.first().asDict()
-    samples = feature_samples(spark, data_dir, run_df).persist()
-    W, b, history = fitting.train_with_early_stopping(samples, run)
     out = out_dir or fresh_dir(spark, "training")
-    hist = spark.createDataFrame(
-        [(run_id, h["epoch"], h["score"], bool(h["improved"])) for h in history if "best" not in h],
-        "run_id long, epoch int, score double, improved boolean",
-    )
-    reports.write_csv(hist, os.path.join(out, "training_history"))
-    head = fitting.heads_frame(spark, {run_id: (W, b)}).withColumn("tag", F.lit("best"))
-    reports.write_parquet(head, os.path.join(out, "heads", "best"))
-    best_epoch = [h for h in history if h.get("best")][0]["epoch"]
+    model_dir = model_dir or os.path.join(out, "models")
+    samples = feature_samples(spark, data_dir, run_df).persist()
+    start = _saved_training(spark, model_dir, run_id) if resume else None
+    done = fitting.train_with_early_stopping(samples, run, start=start)
+
+    columns = [name.split()[0] for name in _HISTORY.split(", ")]
+    history = spark.createDataFrame([tuple({"run_id": run_id, **h}[c] for c in columns) for h in done.history], _HISTORY)
+    reports.write_csv(history, os.path.join(out, "training_history"))
+    best = _head_rows(spark, {run_id: done.best}, run_df, "best", F.lit(done.best_epoch))
+    last = _head_rows(spark, {run_id: done.last}, run_df, "last", F.lit(done.last_epoch))
+    save_heads(spark, best.union(last), runs, model_dir)
     summary = spark.createDataFrame(
-        [(run_id, run["monitor"], int(run["epochs"]), history[-2]["epoch"], best_epoch, history[-1]["score"])],
+        [(run_id, run["monitor"], int(run["epochs"]), done.last_epoch, done.best_epoch, done.best_score)],
         "run_id long, monitor string, epochs_requested int, epochs_completed int, best_epoch int, best_score double",
     )
     reports.write_json(summary, os.path.join(out, "training_summary"))
-    test = fitting.score_with(samples.filter(F.col("split") == "test"), W, b)
-    stored = spark.read.parquet(
-        reports.write_parquet(test.select("path", "true_index", "predicted_index", "confidence"), os.path.join(out, "test_predictions"))
-    )
+
+    keys = run_df.select("run_id", "class_names", F.size("class_names").alias("num_classes"))
+    scored = fitting.score_with(samples.filter(F.col("split") == "test"), *done.best).withColumn("num_classes", F.lit(len(run["class_names"])))
+    scores = scored.select("run_id", "path", "true_index", "predicted_index", "confidence", "probabilities", "loss", "num_classes")
+    stored = reports.stored(scores, os.path.join(out, "test_scores"))
+    result = metrics.global_metrics(metrics.confusion_cells(stored), keys, metrics.auc_macro_ovr(stored))
+    reports.write_csv(result, os.path.join(out, "test_metrics"))
     samples.unpersist()
-    return stored
+    return stored.select("path", "true_index", "predicted_index", "confidence")
+
+
+def _saved_training(spark: SparkSession, model_dir: str, run_id: int) -> dict:
+    """The best and the last head of a run: ``{tag: (W, b, epoch)}``, one row per class each."""
+    rows = saved_heads(spark, model_dir).filter((F.col("run_id") == run_id) & F.col("tag").isin("best", "last")).orderBy("class_index").collect()
+    found = {}
+    for tag in ("best", "last"):
+        mine = [r for r in rows if r["tag"] == tag]
+        if not mine:
+            raise ValueError(f"run {run_id} has no saved {tag} head at {model_dir}")
+        found[tag] = (np.array([r["weights"] for r in mine]), np.array([r["bias"] for r in mine]), mine[0]["epoch"])
+    return found
 
 
 # DuckDB statements stating what the model jobs return, over the same tables registered as

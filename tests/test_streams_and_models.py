@@ -91,3 +91,51 @@ def test_train_classifier_beats_nearest_class_mean(spark):
     acc = float((preds["predicted_index"] == preds["true_index"]).mean())
     assert len(preds) == len(test)
     assert acc >= ncm_acc - 0.03
+
+
+def test_fitted_heads_equal_plain_gradient_descent_and_can_score(spark, tmp_path):
+    d, store = data_dir("sf0.01"), str(tmp_path / "models")
+    runs = tables.runs(spark, d)
+    run = runs.orderBy("run_id").first()
+    rows = {r["class_index"]: r for r in models.fit_classifier(spark, d, store, run["run_id"]).collect()}
+    train = models.feature_samples(spark, d, runs.filter(F.col("run_id") == run["run_id"])).filter("split = 'train'").toPandas()
+    X, y, k = np.stack(train["features"].to_numpy()).astype(float), train["true_index"].to_numpy(), len(run["class_names"])
+    weight = (len(y) / (k * np.bincount(y, minlength=k)[y])) if run["use_class_weights"] else np.ones(len(y))
+    W = np.zeros((k, X.shape[1] + 1))
+    X1 = np.hstack([X, np.ones((len(X), 1))])
+    for _ in range(run["epochs"]):
+        p = np.exp(X1 @ W.T)
+        p /= p.sum(axis=1, keepdims=True)
+        gradient = ((p - np.eye(k)[y]) * weight[:, None]).T @ X1 / weight.sum()
+        W -= 0.5 * gradient * min(1, 5 / np.linalg.norm(gradient))
+    assert np.allclose(np.array([rows[c]["weights"] + [rows[c]["bias"]] for c in range(k)]), W, atol=1e-8)
+    scored = models.batch_predict(spark, d, store, "fitted")
+    assert scored.select("run_id").distinct().collect() == [(run["run_id"],)]
+
+
+def test_resumed_training_ends_like_one_without_a_stop(spark, tmp_path):
+    d = data_dir("sf0.01")
+    runs = tables.runs(spark, d)
+    run_df = runs.filter(F.col("run_id") == models.default_run_id(runs))
+    run = run_df.first().asDict() | {"epochs": 5, "monitor": "loss", "patience": 8}
+    samples = models.feature_samples(spark, d, run_df).persist()
+    whole = fitting.train_with_early_stopping(samples, run)
+    half = fitting.train_with_early_stopping(samples, run | {"epochs": 2})
+    start = {"best": (*half.best, half.best_epoch), "last": (*half.last, half.last_epoch)}
+    rest = fitting.train_with_early_stopping(samples, run, start=start)
+    assert [h["epoch"] for h in half.history + rest.history] == [h["epoch"] for h in whole.history]
+    assert np.allclose(rest.last[0], whole.last[0]) and np.allclose(rest.best[0], whole.best[0])
+
+
+def test_training_writes_history_heads_and_test_metrics(spark, tmp_path):
+    d, out = data_dir("sf0.01"), str(tmp_path / "training")
+    predictions = models.train_classifier(spark, d, out_dir=out)
+    history = spark.read.option("header", True).csv(out + "/training_history").toPandas().astype({"epoch": int}).sort_values("epoch")
+    assert list(history["epoch"]) == list(range(len(history))) and history["train_loss"].notna().all() and history["val_loss"].notna().all()
+    saved = models.saved_heads(spark, out + "/models").toPandas()
+    assert saved[saved["tag"] == "last"]["epoch"].unique() == [history["epoch"].max()] and set(saved["tag"]) == {"best", "last"}
+    accuracy = predictions.agg(F.avg((F.col("true_index") == F.col("predicted_index")).cast("double"))).first()[0]
+    metrics = spark.read.option("header", True).csv(out + "/test_metrics").first()
+    assert abs(float(metrics["accuracy"]) - accuracy) < 1e-9
+    again = models.train_classifier(spark, d, out_dir=out + "-more", model_dir=out + "/models", resume=True)
+    assert sorted(again.collect()) == sorted(predictions.collect())
