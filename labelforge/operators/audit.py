@@ -84,20 +84,14 @@ def labelled_files(
     )
 
 
-def file_inventory(
-    files: DataFrame,
-    root: str = DEFAULT_AUDIT_ROOT,
-    extensions: Iterable[str] | None = None,
-    check_images: bool = True,
-) -> DataFrame:
-    """One row per selected file with names, size, path labels, digest and decodability.
+def file_inventory(labelled: DataFrame) -> DataFrame:
+    """One row per labelled file with names, size, path labels, digest and decodability.
 
-    ``index`` numbers files from 1 in part-by-part order of their relative path.  With
-    ``check_images`` false every file counts as valid and nothing is decoded.
+    ``labelled`` is :func:`labelled_files` output.  ``index`` numbers files from 1 in part-by-part
+    order of their relative path.  Numbering passes over its input twice, so a stored table saves
+    reading all bytes again.  Without checked images every file counts as valid.
     """
-    require_rows(audited_files(files, root, extensions), "image file under " + root)
-    rows = labelled_files(files, root, extensions, check_images)
-    rows = rows.withColumn("is_valid_image", F.col("image_error").isNull())
+    rows = labelled.withColumn("is_valid_image", F.col("image_error").isNull())
     ranked = row_number(rows, [paths.part_order_key(F.col("relative_path")), F.col("path")], name="index")
     return ranked.select(
         "index",

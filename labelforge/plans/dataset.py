@@ -27,9 +27,16 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.image_files(spark, data_dir)
 
 
-def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashed_files(spark: SparkSession, data_dir: str, root: str = SPLITS_ROOT, extensions=None, check_images: bool = False) -> DataFrame:
+    """Labels and digest of every image file below ``root``, stored, so that reports read no bytes."""
+    labelled = audit.labelled_files(_files(spark, data_dir), root, extensions, check_images)
+    return reports.stored(labelled, os.path.join(fresh_dir(spark, "digests"), "files"))
+
+
+def file_inventory(spark: SparkSession, data_dir: str, root: str = SPLITS_ROOT, extensions=None) -> DataFrame:
     """Per-file inventory of the split tree: names, size, labels, digest and decodability."""
-    return audit.file_inventory(_files(spark, data_dir), SPLITS_ROOT)
+    labelled = hashed_files(spark, data_dir, root, extensions, check_images=True)
+    return audit.file_inventory(audit.require_rows(labelled, f"image file under {root}"))
 
 
 def corrupt_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def corrupt_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies in the split tree, grouped by digest, with split leakage flags."""
-    return audit.duplicate_groups(audit.labelled_files(_files(spark, data_dir), SPLITS_ROOT))
+    return audit.duplicate_groups(hashed_files(spark, data_dir))
 
 
 def audit_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +54,17 @@ def audit_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_distributions(audit.labelled_files(_files(spark, data_dir), SPLITS_ROOT))
 
 
-def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row audit totals of the split tree."""
-    return audit.audit_summary(audit.labelled_files(_files(spark, data_dir), SPLITS_ROOT, check_images=True))
+def audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One-row audit totals of the split tree.
+
+    The ``summary`` written below ``out_dir`` (JSON) also carries the extensions used and the
+    number of files of each class and split.
+    """
+    summary = audit.audit_summary(hashed_files(spark, data_dir, check_images=True), data_dir=SPLITS_ROOT)
+    out = out_dir or fresh_dir(spark, "audit-summary")
+    stored = reports.stored(summary, os.path.join(out, "summary_table"))
+    reports.write_json(stored, os.path.join(out, "summary"))
+    return stored.drop("data_dir", "extensions_used", "class_distribution", "split_distribution")
 
 
 def deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +75,7 @@ def deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: files before and after deduplication, and the number removed."""
-    return audit.dedup_summary(audit.labelled_files(_files(spark, data_dir), SPLITS_ROOT))
+    return audit.dedup_summary(hashed_files(spark, data_dir))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +205,7 @@ def audit_dataset(
     also when empty), ``duplicates_table`` (Parquet) and ``summary`` (JSON).
     """
     out = out_dir or fresh_dir(spark, "audit")
-    inventory = audit.file_inventory(_files(spark, data_dir), root, extensions)
+    inventory = file_inventory(spark, data_dir, root, extensions)
     inv = spark.read.parquet(reports.write_parquet(inventory, os.path.join(out, "inventory")))
     reports.write_csv(inv, os.path.join(out, "inventory_report"))
     corrupt = inv.filter(~F.col("is_valid_image")).select(

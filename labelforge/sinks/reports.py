@@ -45,4 +45,5 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """``df`` as written to ``path`` and read again, with its own column order and types."""
     back = df.sparkSession.read.parquet(write_parquet(df, path, partition_by=partition_by))
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    read = dict(back.dtypes)  # partition columns come back with a guessed type
+    return back.select(*[f.name if read[f.name] == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])

@@ -53,3 +53,16 @@ def test_test_split_filter_reaches_the_scan(spark):
 def test_listing_views_read_paths_only(spark):
     plan = _plan(dataset.path_labels(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<path:string>" in plan
+
+
+@pytest.mark.parametrize("job", [dataset.file_inventory, dataset.duplicate_groups, dataset.dedup_summary, dataset.audit_summary])
+def test_reports_start_from_stored_digests(spark, job):
+    assert not re.search(r"ReadSchema: struct<[^>]*content", _plan(job(spark, data_dir("sf0.001")))), "file bytes are read again"
+
+
+def test_written_audit_summary_carries_the_distributions(spark, tmp_path):
+    counts = dataset.audit_summary(spark, data_dir("sf0.001"), str(tmp_path / "audit")).first()
+    written = spark.read.json(str(tmp_path / "audit" / "summary")).first()
+    by_split = written["split_distribution"].asDict()
+    assert set(by_split) == {"train", "val", "test"} and ".png" in written["extensions_used"]
+    assert sum(written["class_distribution"].asDict().values()) <= counts["total_image_files"] == written["total_image_files"]
