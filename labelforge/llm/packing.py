@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -11,22 +13,55 @@ from tokenizers import Tokenizer
 from labelforge.llm.words import text_slices
 from labelforge.session import checkpoint
 
+#: Marks that end words and sentences.
+CLOSING = ".,;:!?$%"
+
 
 class _TokenIds(dict):
-    """The ids of a word as little-endian 32-bit numbers; each word is tokenised once."""
+    """The ids of a word as little-endian 32-bit numbers, remembered for words in recent use.
+
+    Once ``most`` words are held they become the older half; a word met again there moves back,
+    so common words are tokenised once, and rare ones make room.  Where the tokenizer lowers case
+    or keeps letters and closing marks apart, ``Word.`` is put together from ``word`` and ``.``;
+    where it does both, words of ASCII letters need no further rules and go straight to its model.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 200_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 500_000):
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+        self.tokenizer, self.most, self.older = tokenizer, most, {}
+        self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str("".join(f"az{mark}" for mark in CLOSING)) if tokenizer.pre_tokenizer else []
+        self.parts = [piece for piece, _ in pieces] == [piece for mark in CLOSING for piece in ("az", mark)]
+
+    def _ids(self, word: bytes) -> bytes:
+        if self.lowers and (lower := word.lower()) != word:
+            return self[lower]
+        stem = word.rstrip(CLOSING.encode()) if self.parts else word
+        if stem != word and stem[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        if self.lowers and self.parts and word.isalpha():
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = self._ids(word)
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _known_words(tokenizer_json: str) -> _TokenIds:
+    """The remembered words of this Python worker, which serves one task after another."""
+    return _TokenIds(Tokenizer.from_str(tokenizer_json))
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, piece, start, length, ids`` (little-endian 32-bit): the tokens of every text.
 
@@ -40,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end
     tokenizer_file = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def tokenize(batches):
-        known = _TokenIds(Tokenizer.from_str(tokenizer_file.value))
+        known = _known_words(tokenizer_file.value)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for part in text_slices(batches):
             rows, number, starts, lengths, pieces = [], [], [], [], []

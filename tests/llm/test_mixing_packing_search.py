@@ -63,7 +63,7 @@ def test_packed_tokens_give_back_the_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         tokenizer = file.read()
-    texts = [" ".join(prose(i, 1 + i * 7)) for i in range(40)] + ["Éa's \t  don't\n\x0bx", *ODD_TEXTS]
+    texts = [" ".join(prose(i, 1 + i * 7)) for i in range(40)] + ["Éa's \t  don't\n\x0bx", "It's. WORD., Word word. É., 9.$ A$. $$$ \u0130. 'S!", *ODD_TEXTS]
     pieces = token_pieces(documents(spark, texts), tokenizer, 64)
     packed = pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("digest")), 64).collect()
     plain, own, sequences = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
