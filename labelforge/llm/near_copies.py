@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelforge.llm.components import connected_components
@@ -77,6 +77,44 @@ def dart_signatures(of: np.ndarray, element: np.ndarray, texts: int, size: int)
 _LAYER = 0xA0761D6478BD642F
 
 
+def set_of(of: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each text, in order of text and value."""
+    order = np.lexsort((value, of))
+    of, value = of[order], value[order]
+    new = np.concatenate([[True], (np.diff(of) != 0) | (np.diff(value) != 0)]) if len(of) else np.zeros(0, bool)
+    return of[new], value[new]
+
+
+def pairs_across(texts: DataFrame, similarity: float, words: int) -> DataFrame:
+    """``a, b``: all pairs of different ``component`` that can have the ``similarity``, and some others.
+
+    ``texts`` has ``id, component, text``.  The shingles of every text are put in one order, the
+    rarest first.  If two texts of ``m`` and ``n`` shingles are similar enough, they share
+    ``s / (1 + s) * (m + n)`` of them, so at least that many follow from the first shared one on
+    in both texts.  Only pairs that share a shingle so early are returned: what a large group has
+    in common comes last and brings no pairs.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def spell(batches):
+        for part in text_slices(batches):
+            of, value = set_of(*shingles(part.column("text"), words))
+            sizes = np.bincount(of, minlength=part.num_rows)
+            columns = [part.column("id").take(pa.array(of)), part.column("component").take(pa.array(of)), pa.array(sizes[of]), pa.array(value.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "component", "size", "shingle"])
+
+    spelled = checkpoint(texts.select("id", "component", "text").mapInArrow(spell, f"id {id_type}, component {id_type}, size long, shingle long"))
+    shared = spelled.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles of one text only come first; they are counted, not kept.
+    own = Window.partitionBy("id")
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("n", "shingle")) + 1
+    early = checkpoint(spelled.join(shared, "shingle").withColumn("left", left).where(F.col("left") >= similarity * F.col("size") - 1e-6).drop("n"))
+    one, two = (early.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "left")]) for side in "ab")
+    enough = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    near = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= enough)
+    return one.join(two, "shingle").where(near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def near_copy_classes(
     docs: DataFrame, similarity: float = 0.8, words: int = 5, bands: int = 16, rows: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -88,9 +126,11 @@ def near_copy_classes(
 
     Equal texts are one text with several members.  Texts that agree on all ``rows`` values of
     one of the ``bands`` of their signatures share a bucket; at a similarity of 0.8 two texts
-    miss each other in all 16 bands with probability 0.0002.  In a bucket every text is compared
-    with its least, its greatest and its most connected text, not with all others, so a bucket
-    of any size costs a few comparisons per text.  Comparisons use the whole texts.
+    miss each other in all 16 bands with probability 0.0002.  In a bucket every text is first
+    compared with its least, its greatest and its most connected text, which joins most of a
+    large group at a few comparisons per text.  Where a bucket still holds several classes, their
+    texts are compared with each other too, but for pairs whose rarest shingles rule a link out
+    (see ``pairs_across``).  Comparisons use the whole texts.
 
     Null and empty texts are equal texts.  Rows with a null id get the class of an equal text
     with an id, else null.  Columns other than the id and the text are not read.
@@ -129,11 +169,7 @@ def near_copy_classes(
         for part in text_slices(batches, "text_a", 1 << 20):
             sides = []
             for column in ("text_a", "text_b"):
-                of, value = shingles(part.column(column), words)
-                order = np.lexsort((value, of))
-                of, value = of[order], value[order]
-                new = np.concatenate([[True], (np.diff(of) != 0) | (np.diff(value) != 0)]) if len(of) else np.zeros(0, bool)
-                sides.append((of[new], value[new]))
+                sides.append(set_of(*shingles(part.column(column), words)))
             of, value = (np.concatenate(x) for x in zip(*sides))
             order = np.lexsort((value, of))
             of, value = of[order], value[order]
@@ -142,12 +178,22 @@ def near_copy_classes(
             close = shared >= similarity * np.maximum(union, 1) - 1e-9
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(close))
 
-    paired = (
-        pairs.join(source.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(source.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-    )
-    links = checkpoint(paired.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct())
+    def linked(pairs: DataFrame) -> DataFrame:
+        paired = (
+            pairs.join(source.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(source.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b")
+        )
+        return checkpoint(paired.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct())
+
+    first_links = linked(pairs)
+    joined = connected_components(first_links).withColumnRenamed("node", "id")
+    # Up to three texts of a bucket have all been compared.
+    large = members.where("n > 3").select("id", "bucket").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = large.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
+    more_links = linked(pairs_across(source.join(apart, "id"), similarity, words))
+    links = first_links.union(more_links)
     classes = connected_components(links).select(F.col("node").alias("id"), "component")
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     of_content = contents.select("content", "id").join(classes, "id", "left").join(ends, "id", "left")

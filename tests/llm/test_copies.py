@@ -89,6 +89,16 @@ def test_near_copies_match_brute_force(spark):
     assert {i: r.class_id for i, r in rows.items() if i not in blank} == {i: root(i) for i in range(len(texts)) if i not in blank}
 
 
+def test_near_copies_within_a_group_of_template_texts(spark):
+    # Two texts share the template, a similarity of 0.75; those of a pair share 13 words more: 0.82.
+    template, texts = prose(4, 244), []
+    for i in range(400):
+        pair = [f"pair{i // 2}x{k}" for k in range(13)] if i < 120 else []
+        texts.append(" ".join(template + pair + [f"own{i}x{k}" for k in range(40 - len(pair))]))
+    rows = near_copy_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 if i < 120 else i for i in range(400)}
+
+
 def test_signatures_agree_as_often_as_the_texts_are_similar():
     draw = np.random.default_rng(0)
     elements = draw.integers(0, 1 << 63, 1300).astype(np.uint64)
