@@ -1,4 +1,4 @@
-"""Group near copies of documents by weighted minwise signatures."""
+"""Group near copies of documents by minwise signatures."""
 
 from __future__ import annotations
 
@@ -34,23 +34,16 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def dart_signatures(of: np.ndarray, element: np.ndarray, texts: int, size: int) -> np.ndarray:
-    """One weighted minwise signature of ``size`` coordinates for each text.
+    """One minwise signature of ``size`` coordinates for each text.
 
-    An element that occurs ``c`` times weighs ``1 + ln(c)``.  Each unit of an element's region
-    gets one hashed dart per layer; a dart falls on a coordinate, at a rank within its layer and
-    at a height that must lie under the weight.  The earliest dart of a coordinate is its value,
-    so two texts agree there as often as their weighted Jaccard similarity.  A text goes through
-    as many layers as fill all its coordinates: few for long texts, more for short ones.
+    Each distinct element, however often it occurs, gets one hashed dart per layer; a dart falls
+    on a coordinate, at a rank within its layer.  The earliest dart of a coordinate is its value,
+    so two texts agree there as often as the Jaccard similarity of their sets.  A text goes
+    through as many layers as fill all its coordinates: few for long texts, more for short ones.
     Texts without elements keep the greatest value everywhere.
     """
-    order = np.lexsort((element, of))
-    of, element = of[order], element[order]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(of) != 0) | (np.diff(element) != 0)])) if len(of) else order
-    weight = 1 + np.log(np.diff(np.append(first, len(of))))
-    cells = np.ceil(weight).astype(np.int64)
-    unit = np.arange(cells.sum()) - np.repeat(np.cumsum(cells) - cells, cells)
-    of, seed, room = np.repeat(of[first], cells), np.repeat(element[first], cells), np.repeat(weight, cells) - unit
-    seed = mix(seed + unit.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    of, element = set_of(of, element)
+    seed = mix(element)
     empty = np.uint64((1 << 64) - 1)
     signature = np.full(texts * size, empty, np.uint64)
     needed = size * (math.log(size) + 3)
@@ -63,9 +56,6 @@ def dart_signatures(of: np.ndarray, element: np.ndarray, texts: int, size: int)
         darts = np.repeat(mine, layers)
         layer = np.arange(len(darts)) - np.repeat(np.cumsum(layers) - layers, layers) + done[of[darts]]
         dart = mix(seed[darts] + layer.astype(np.uint64) * np.uint64(_LAYER))
-        height = (mix(dart) >> np.uint64(11)) * 2.0**-53
-        hit = height < room[darts]
-        darts, dart, layer = darts[hit], dart[hit], layer[hit]
         coordinate = ((dart & np.uint64(0xFFFF)) * np.uint64(size)) >> np.uint64(16)
         rank = (np.minimum(layer, 0xFFFF).astype(np.uint64) << np.uint64(48)) | (dart >> np.uint64(16))
         np.minimum.at(signature, of[darts] * size + coordinate.astype(np.int64), rank)

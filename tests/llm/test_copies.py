@@ -99,6 +99,12 @@ def test_near_copies_within_a_group_of_template_texts(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 if i < 120 else i for i in range(400)}
 
 
+def test_repetition_does_not_hide_near_copies(spark):
+    texts = [" ".join(prose(200 + i, 100) * times) for i in range(30) for times in (1, 10)]
+    rows = near_copy_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in rows} == {i: (i - i % 2, 1) for i in range(60)}
+
+
 def test_signatures_agree_as_often_as_the_texts_are_similar():
     draw = np.random.default_rng(0)
     elements = draw.integers(0, 1 << 63, 1300).astype(np.uint64)
