@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge.llm.exact_copies import exact_copies
@@ -11,7 +11,7 @@ from labelforge.llm.near_copies import near_copy_classes
 from labelforge.llm.packing import pack, token_pieces
 from labelforge.llm.queries import SEQUENCE_TOKENS, TARGETS, tokenizer_json
 from labelforge.llm.toxicity import score_toxicity, train_toxicity
-from labelforge.session import fresh_dir
+from labelforge.session import checkpoint, fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,16 +21,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).where("not is_toxic").select(docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` for each row, written so that every later read gives the same keys."""
+    path = fresh_dir(spark, "numbered")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """Keep one row of each group of ``groups`` (``row_key, group``): the first by ``order``, then by id.
+
+    Ids can be null, which come last, or occur several times; rows are told apart by their key.
+    """
+    rank = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "row_key")
+    members = groups.join(rows.select("row_key", rank.alias("rank")), "row_key")
+    first = members.groupBy("group").agg(F.min("rank").getField("row_key").alias("first"))
+    dropped = members.select("row_key", "group").join(first, "group").where("row_key != first").select("row_key")
+    return rows.join(dropped, "row_key", "left_anti")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = exact_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of equal texts: the one with the most characters, then the least id."""
+    rows = number_rows(spark, docs)
+    groups = exact_copies(rows, id_col="row_key").where("group_size > 1").select("row_key", F.col("keep_id").alias("group"))
+    return keep_first(rows, checkpoint(groups), -F.coalesce(F.length("text"), F.lit(0))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near copies."""
-    dropped = near_copy_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(spark, docs)
+    classes = checkpoint(near_copy_classes(rows, id_col="row_key").select("row_key", F.col("class_id").alias("group")))
+    several = classes.where("row_key != group").select("group").distinct()
+    return keep_first(rows, classes.join(several, "group", "left_semi")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

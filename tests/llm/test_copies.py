@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_exact_copies, drop_near_copies
 from labelforge.llm.components import connected_components
 from labelforge.llm.exact_copies import exact_copies
 from labelforge.llm.near_copies import dart_signatures, near_copy_classes
@@ -43,6 +44,20 @@ def test_every_row_gets_one_hash_whether_repeated_or_without_id(spark):
     assert all(r.group_size == 2 for r in rows)
 
 
+def test_stages_keep_one_row_of_each_group_whatever_the_ids(spark):
+    copy = " ".join(prose(60, 90))
+    near = copy + " more"
+    # Repeated rows, copies without an id, and different texts that share an id.
+    ids = [(7, "twice"), (7, "twice"), (None, copy), (None, copy), (5, copy), (5, "only here"), (None, "no id"), (9, "a  b"), (3, "a b")]
+    docs = spark.createDataFrame(ids, "doc_id long, text string")
+    left = drop_exact_copies(spark, docs, "")
+    want = {(7, "twice"), (5, copy), (5, "only here"), (None, "no id"), (9, "a  b")}
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame(list(want), docs.schema).collect()))
+    docs = docs.union(spark.createDataFrame([(4, near), (None, near)], docs.schema)).where("text not like 'a %'")
+    left = [tuple(r) for r in drop_near_copies(spark, docs, "").collect()]
+    assert len(left) == 4 and set(left) == {(7, "twice"), (4, near), (5, "only here"), (None, "no id")}
+
+
 def brute_force_removal(texts, window):
     words = [(text or "").encode().split() for text in texts]
     seen = Counter(tuple(w[i : i + window]) for w in words for i in range(len(w) - window + 1))
