@@ -33,21 +33,26 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], weight: str = "tokens", sweeps: int = 25) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float | None]], weight: str = "tokens", sweeps: int = 25) -> DataFrame:
     """Add ``raked``: ``weight`` fitted in turn to the target shares of each marginal.
 
     Iterative proportional fitting.  Values without any cell leave their share to the others.
+    A value whose share is ``None`` keeps the share it has; the others divide the rest.
     The number of cells is at most the product of the targets' sizes, so they are fitted in one
     partition, where no sweep needs a shuffle.
     """
     total = F.sum(weight).over(Window.partitionBy())
     fitted = cells.coalesce(1).withColumn("total", total.cast("double")).withColumn("raked", F.col(weight).cast("double"))
     for column, shares in targets.items():
-        share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col(column)]
+        share = F.create_map(*[F.lit(x) for pair in shares.items() if pair[1] is not None for x in pair])[F.col(column)]
         ranks = F.row_number().over(Window.partitionBy(column).orderBy(*targets))
         fitted = fitted.withColumn("rank", ranks).withColumn(f"share_{column}", share)
         present = F.sum(F.when(F.col("rank") == 1, F.col(f"share_{column}"))).over(Window.partitionBy())
-        fitted = fitted.withColumn(f"share_{column}", F.col(f"share_{column}") / present)
+        free = F.col(f"share_{column}").isNull()
+        unchanged = F.coalesce(F.try_divide(F.sum(F.when(free, F.col("raked"))).over(Window.partitionBy()), "total"), F.lit(0.0))
+        own = F.try_divide(F.sum("raked").over(Window.partitionBy(column)), "total")
+        wanted = F.try_divide(F.col(f"share_{column}"), present) * (1 - unchanged)
+        fitted = fitted.withColumn(f"share_{column}", F.coalesce(F.when(free, own).otherwise(wanted), F.lit(0.0)))
     for sweep in range(sweeps):
         for column in targets:
             now = F.sum("raked").over(Window.partitionBy(column))
@@ -57,12 +62,13 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], weight: s
     return fitted.select(*cells.columns, "raked")
 
 
-def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], seed: int = 1) -> DataFrame:
+def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float | None]], seed: int = 1) -> DataFrame:
     """All columns of ``docs`` plus ``mix_topic, mix_tokens, mix_probability, mix_selected``.
 
     ``targets`` gives for some of ``source``, ``lang`` and ``topic`` the share of tokens wanted
-    of each value; all other values together are ``other``, whose share has that name (0 if it
-    is missing, which drops them).  Cells of the three are raked to these marginals.  A cell's
+    of each value; all other values and nulls together are ``other``, whose share has that name:
+    ``None`` keeps the share they have in ``docs`` and scales the listed ones to the rest, 0 (also
+    if it is missing) drops them.  Cells of the three are raked to these marginals.  A cell's
     documents are kept with a probability in proportion to raked by actual tokens, 1 for the cell
     that needs most, so the sample is as large as it can be without repeating a document.
 

@@ -17,10 +17,10 @@ from labelforge.llm.personal_data import KINDS, find_personal_data, train_spans
 from labelforge.llm.toxicity import score_toxicity, train_toxicity
 from labelforge.llm.vector_search import greatest_products
 
-#: Shares of the tokens wanted of each source, language and topic.
+#: Shares of the tokens wanted of each source, language and topic; unlisted ones keep theirs.
 TARGETS = {
-    "source": {f"src{i}": 0.05 for i in range(20)},
-    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "source": {f"src{i}": 0.05 for i in range(20)} | {"other": None},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, "other": None},
     "topic": {"prose": 0.80, "legal": 0.08, "contacts": 0.07, "tables": 0.05},
 }
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from labelforge.llm.mixing import mix_to_targets
 from labelforge.llm.packing import fullest, pack, plan_sequences, token_pieces
+from labelforge.llm.queries import TARGETS
 from labelforge.llm.vector_search import greatest_products
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -35,6 +36,24 @@ def test_expected_tokens_have_the_target_shares(spark):
     assert abs(taken - chance) < 4 * chance**0.5
 
 
+def test_unlisted_sources_and_languages_keep_their_share(spark):
+    sources, langs = ["src0", "src1", "src2", "src3", "src4", "src5", "new", None], ["en", "de", "fr", "es", "en", "de", "it", None]
+    rows = [(i, " ".join(prose(i, 20)), langs[i // 8 % 8], sources[i % 8]) for i in range(640)]
+    mixed = mix_to_targets(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), TARGETS)
+    expected = mixed.withColumn("t", F.col("mix_tokens") * F.col("mix_probability"))
+    for column in ("source", "lang"):
+        unlisted = ~F.coalesce(F.col(column).isin(*TARGETS[column]), F.lit(False))
+        share = expected.agg(F.sum(F.when(unlisted, F.col("t"))) / F.sum("t")).first()[0]
+        assert abs(share - 0.25) < 1e-3
+    taken = mixed.where("mix_selected").select("source", "lang").collect()
+    assert {r.source for r in taken} == set(sources) and {r.lang for r in taken} == set(langs)
+
+
+def test_mixing_a_corpus_without_listed_values(spark):
+    docs = documents(spark, ["a b", "c d"], lang="it").withColumn("source", F.lit(None).cast("string"))
+    assert [r.mix_selected for r in mix_to_targets(docs, TARGETS).collect()] == [True, True]
+
+
 def test_mixing_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS)
     assert mix_to_targets(docs, {"lang": {"en": 1.0}}).count() == len(ODD_TEXTS)
