@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared work folder."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, once per application.
+
+    Functions reach them by value; what a Python worker keeps from one task to the next, such as
+    remembered tokens, lives in its own copy of a module.
+    """
+    context, source = spark.sparkContext, os.path.dirname(os.path.abspath(__file__))
+    if context.applicationId in _shipped or not os.path.isdir(source):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="labelforge-"), "labelforge.zip")
+    with zipfile.PyZipFile(archive, "w") as package:
+        package.writepy(source)
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
