@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge.llm.aliases import judge_urls
+from labelforge.llm.collocations import collocations
 from labelforge.llm.exact_copies import exact_copies
 from labelforge.llm.mixing import mix_to_targets
 from labelforge.llm.near_copies import near_copy_classes
 from labelforge.llm.packing import pack, token_pieces
 from labelforge.llm.passages import remove_repeated_passages
 from labelforge.llm.personal_data import KINDS, find_personal_data, train_spans
+from labelforge.llm.token_alignment import align_tokens
+from labelforge.llm.token_counts import count_tokens
 from labelforge.llm.toxicity import score_toxicity, train_toxicity
 from labelforge.llm.vector_search import greatest_products
 
@@ -29,10 +32,14 @@ URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 SEQUENCE_TOKENS = 4096
 
 
+def tokenizer_file(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def tokenizer_json() -> str:
     """The tokenizer that TOKENIZER_DIR provides for training."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
+    return tokenizer_file("word_bpe_49k.json").decode()
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +111,20 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     found = greatest_products(vectors.where(finite).select("vec_id", whole.alias("embedding")), F.col("vec_id") % 50 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a context of 1,024 tokens."""
+    counted = count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    files = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    return align_tokens(table(spark, data_dir, "documents"), *files)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"))
