@@ -74,7 +74,7 @@ def _borders(texts: DataFrame, ranges: int, longest: int, sample: int) -> dict[s
         words, pieces = words_of(mine)
         known, places = in_order(words)
         phrases, _ = summed(phrases_in(places, pieces, longest), None, len(known))
-        parts = max(1, round(ranges * len(mine) / rows.num_rows))
+        parts = min(max(1, round(ranges * len(mine) / rows.num_rows)), len(phrases))
         at = np.unique(np.arange(1, parts) * len(phrases) // parts)
         borders[lang] = [[known[int(i)].as_py() for i in phrase if i >= 0] for phrase in phrases[at]]
     return borders

@@ -99,10 +99,14 @@ def pairs_across(texts: DataFrame, similarity: float, words: int) -> DataFrame:
     own = Window.partitionBy("id")
     left = F.count("*").over(own) - F.row_number().over(own.orderBy("n", "shingle")) + 1
     early = checkpoint(spelled.join(shared, "shingle").withColumn("left", left).where(F.col("left") >= similarity * F.col("size") - 1e-6).drop("n"))
-    one, two = (early.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "left")]) for side in "ab")
+    # A pair of two components has a text outside the one that most texts with the shingle belong to.
+    sizes = early.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
+    outside = early.join(largest.where("components > 1"), "shingle").where("component != largest")
+    one, two = (x.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "left")]) for x, side in ((outside, "a"), (early, "b")))
     enough = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    near = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= enough)
-    return one.join(two, "shingle").where(near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    near = (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= enough)
+    return one.join(two, "shingle").where(near).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def near_copy_classes(
@@ -177,15 +181,17 @@ def near_copy_classes(
         return checkpoint(paired.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct())
 
     first_links = linked(pairs)
-    joined = connected_components(first_links).withColumnRenamed("node", "id")
+    joined = checkpoint(connected_components(first_links).withColumnRenamed("node", "id"))
     # Up to three texts of a bucket have all been compared.
     large = members.where("n > 3").select("id", "bucket").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = large.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
     more_links = linked(pairs_across(source.join(apart, "id"), similarity, words))
     links = first_links.union(more_links)
-    classes = connected_components(links).select(F.col("node").alias("id"), "component")
+    # The classes so far are stars already; only new links can join them.
+    stars = joined.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    classes = joined if more_links.isEmpty() else checkpoint(connected_components(stars.union(more_links)).withColumnRenamed("node", "id"))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    of_content = contents.select("content", "id").join(classes, "id", "left").join(ends, "id", "left")
+    of_content = checkpoint(contents.select("content", "id").join(classes, "id", "left").join(ends, "id", "left"))
     named = of_content.select("content", F.coalesce("component", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     return signed.select(F.col("id").alias(id_col), "content").join(named, "content", "left").select(id_col, "class_id", "links")

@@ -244,7 +244,7 @@ def align_tokens(
 
     def count_links(batches, whole):
         number = TaskContext.get().partitionId() << 32
-        for part in text_slices(batches, max_bytes=8 << 20 if whole else 0):  # a section is a slice of its own
+        for part in text_slices(batches, max_bytes=4 << 20 if whole else 0):  # a section is a slice of its own
             found = align(part.column("text"), *shared.value)
             groups = [hashlib.sha256(text.as_buffer()).hexdigest() if text.as_buffer().size else "" for text in found.groups] if whole else found.groups.to_pylist()
             texts = [part.column("id"), pa.array(found.faithful), *(pa.array(found.counts[c]) for c in numbers), pa.array(groups, pa.string()), pa.array(np.diff(found.offsets), pa.int32())]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelforge.llm.words import PUNCTUATION, Words, hash_words, text_slices
+from labelforge.session import checkpoint, ship_package
 
 PREFIXES = (4, 5, 6)
 
@@ -82,9 +83,11 @@ class ConvClassifier:
             total[name][rows] += gradient**2
             self.weights[name][rows] -= rate * gradient / np.sqrt(total[name][rows])
 
-        words, rows = _encode(texts, self.buckets)
-        encoded = [rows[a:b] for a, b in zip(words.offsets, words.offsets[1:])]
-        seen[rows] = True
+        encoded = []
+        for part in text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), max_bytes=1 << 20):
+            words, rows = _encode(part.column("text"), self.buckets)
+            encoded += [rows[a:b] for a, b in zip(words.offsets, words.offsets[1:])]
+            seen[rows] = True
         for _ in range(-(-steps * batch // max(len(texts), 1))):
             order = draw.permutation(len(texts))
             for begin in range(0, len(order), batch):
@@ -127,39 +130,39 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, longe
     At most ``sample`` labelled documents, half of each label, go to the driver: those least by a
     hash of the id.  Texts of more than ``longest`` characters teach nothing, which bounds its
     memory.  Rows are weighted so that scores keep the label's share among all labelled rows.
-    A quarter of the sample is held back to choose, for each language with 20 toxic texts in it,
-    the threshold with the best F1 score; ``default`` serves the others.  Null texts count as
-    empty, rows without a label are left out; without any labels every score stays low.
+    All other labelled documents, of any length, are then scored by Spark, and each language with
+    20 toxic ones among them gets the threshold with the best F1 score; ``default`` serves the
+    others.  Null texts count as empty, rows without a label are left out, and a repeated row
+    counts each time; without any labels every score stays low.
     """
     usable = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     halves = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for label in (0, 1)]
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").where(F.length("text") <= longest)
+    drawn = checkpoint(halves[0].union(halves[1]))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
     # At most ``sample`` pairs of numbers, so no text is shuffled to find the few that are needed.
-    rows = texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id").toArrow().combine_chunks()
-    rows = rows.sort_by("doc_id")
-    model = ConvClassifier()
+    rows = texts.where(F.length("text") <= longest).join(F.broadcast(drawn), "doc_id").toArrow().combine_chunks().sort_by("doc_id")
+    model = ConvClassifier(thresholds={"": default})
     if not rows.num_rows:
         return model
-    labels = rows.column("toxic").to_numpy().astype(np.float32)
-    drawn = np.bincount(labels.astype(int), minlength=2)
-    share = np.array([counts.get(label, 0) / max(int(drawn[label]), 1) for label in (0, 1)], np.float32)
-    importance = share[labels.astype(int)] / max(share[labels.astype(int)].mean(), 1e-9)
-    texts = rows.column("text").combine_chunks()
-    held = np.random.default_rng(model.seed).random(len(labels)) < 0.25
-    model.fit(texts.filter(pa.array(~held)), labels[~held], importance[~held])
-    scores = 1 / (1 + np.exp(-model.logits(texts.filter(pa.array(held)))))
-    lang = np.array(rows.column("lang").to_pylist(), object)[held]
-    for name in sorted({x for x in lang if x is not None}):
-        mine = lang == name
-        score, toxic, weight = scores[mine], labels[held][mine], importance[held][mine]
-        if toxic.sum() >= 20:
-            grid = np.linspace(0.05, 0.95, 19)
-            hits = np.array([(weight * toxic * (score >= t)).sum() for t in grid])
-            flagged = np.array([(weight * (score >= t)).sum() for t in grid])
-            f1 = 2 * hits / (flagged + (weight * toxic).sum())
-            model.thresholds[name] = float(np.median(grid[f1 >= f1.max() - 1e-9]))
-    model.thresholds[""] = default
+    taught = rows.column("toxic").to_numpy().astype(np.float32)
+    number = np.bincount(taught.astype(int), minlength=2)
+    share = np.array([counts.get(label, 0) / max(int(number[label]), 1) for label in (0, 1)], np.float32)
+    importance = share[taught.astype(int)] / max(share[taught.astype(int)].mean(), 1e-9)
+    model.fit(rows.column("text").combine_chunks(), taught, importance)
+    del rows
+
+    rest = usable.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
+    scored = score_toxicity(texts, model).join(rest, "doc_id")
+    steps = scored.groupBy("lang", F.floor(F.col("toxicity") * 20 + 1e-9).alias("step")).agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    by_lang: dict[str, np.ndarray] = {}
+    for r in steps.where("lang is not null").collect():
+        by_lang.setdefault(r["lang"], np.zeros((21, 2)))[int(r["step"])] = r["n"], r["toxic"]
+    for lang, found in by_lang.items():
+        if found[:, 1].sum() >= 20:
+            flagged, hits = found[::-1].cumsum(axis=0)[::-1][1:20].T  # at thresholds 0.05, 0.10, ... 0.95
+            f1 = 2 * hits / (flagged + found[:, 1].sum())
+            model.thresholds[lang] = float(np.median(np.arange(1, 20)[f1 >= f1.max() - 1e-9]) / 20)
     return model
 
 
@@ -170,6 +173,7 @@ def score_toxicity(docs: DataFrame, model: ConvClassifier) -> DataFrame:
     threshold of the row's language.  Null texts are scored as empty ones.
     """
     kept = [c for c in docs.columns if c not in ("toxicity", "is_toxic")]
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one embedding table of fixed size
 
     @F.pandas_udf("double")
