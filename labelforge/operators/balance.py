@@ -27,6 +27,12 @@ def class_distribution(train_files: DataFrame, runs: DataFrame) -> DataFrame:
     return out.select("run_id", "class_index", "class_name", F.coalesce("num_files", F.lit(0)).cast("long").alias("num_files"))
 
 
+def complete_runs(train_files: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs that have a train file of each of their classes."""
+    empty = class_distribution(train_files, runs).where("num_files = 0").select("run_id").distinct()
+    return runs.join(empty, "run_id", "left_anti")
+
+
 def class_weights(train_files: DataFrame, runs: DataFrame) -> DataFrame:
     """``N/(K·n_c)`` per class of each run; a run with no train file or an empty class fails."""
     dist = class_distribution(train_files, runs)

@@ -279,18 +279,20 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Inverse-frequency class weights of the train files of one run, or of every run."""
-    runs = tables.runs(spark, data_dir)
-    if run_id is not None:
-        runs = runs.filter(F.col("run_id") == run_id)
-    return balance.class_weights(train_files(spark, data_dir), runs)
+    """Inverse-frequency class weights of the train files of one run, or of every run that has files of all its classes."""
+    runs, files = tables.runs(spark, data_dir), train_files(spark, data_dir)
+    chosen = runs.filter(F.col("run_id") == run_id) if run_id is not None else balance.complete_runs(files, runs)
+    return balance.class_weights(files, chosen)
 
 
 def weighted_resample(spark: SparkSession, data_dir: str, run_id: int | None = None, seed: int = 42, epoch: int = 1) -> DataFrame:
-    """A class-balanced draw with replacement of one run's train files, as many draws as files."""
-    runs = tables.runs(spark, data_dir)
-    run_id = run_id if run_id is not None else default_run_id(runs)
-    return balance.weighted_resample(train_files(spark, data_dir), runs.filter(F.col("run_id") == run_id), seed, epoch)
+    """A class-balanced draw with replacement of one run's train files, as many draws as files.
+
+    ``run_id`` defaults to the smallest one that has train files of all its classes.
+    """
+    runs, files = tables.runs(spark, data_dir), train_files(spark, data_dir)
+    run_id = run_id if run_id is not None else default_run_id(balance.complete_runs(files, runs))
+    return balance.weighted_resample(files, runs.filter(F.col("run_id") == run_id), seed, epoch)
 
 
 def epoch_batches(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -301,12 +303,11 @@ def epoch_batches(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
     return balance.epoch_batches(samples, runs, seed)
 
 
-def feature_samples(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
-    """One clean 24-wide vector per split-tree image and run: ``run_id, path, split, true_index, features``."""
+def feature_images(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
+    """One clean 24-wide vector per split-tree image and extractor of the runs: ``extractor, path, split, class_name, features``."""
     feats = heads.clean_features(tables.image_features(spark, data_dir), strict=True)
-    labelled = heads.labelled_features(feats, SPLITS_ROOT)
-    per_run = labelled.join(runs.select("run_id", "extractor", "class_names"), "extractor")
-    return heads.with_true_index(per_run).select("run_id", "path", "split", "true_index", "features")
+    used = feats.join(runs.select("extractor").distinct(), "extractor", "left_semi")
+    return heads.labelled_features(used, SPLITS_ROOT).select("extractor", "path", "split", "class_name", "features")
 
 
 def _head_rows(spark: SparkSession, fitted: dict, runs: DataFrame, tag: str, epoch: Column) -> DataFrame:
@@ -326,7 +327,7 @@ def fit_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = N
     runs = tables.runs(spark, data_dir)
     if run_id is not None:
         runs = runs.filter(F.col("run_id") == run_id)
-    fitted = fitting.fit_heads(feature_samples(spark, data_dir, runs), runs)
+    fitted = fitting.fit_heads(feature_images(spark, data_dir, runs), [run.asDict() for run in runs.collect()])
     rows = _head_rows(spark, fitted, runs, "fitted", F.col("epochs"))
     stored = save_heads(spark, rows, tables.runs(spark, data_dir), model_dir or fresh_dir(spark, "models"))
     own = stored.filter(F.col("tag") == "fitted").join(runs.select("run_id"), "run_id", "left_semi")
@@ -336,6 +337,34 @@ def fit_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = N
 _HISTORY = "run_id long, epoch int, train_loss double, train_accuracy double, train_f1_macro double, val_loss double, val_accuracy double, val_f1_macro double, val_auc_macro_ovr double, improved boolean"
 
 
+def _train(spark: SparkSession, data_dir: str, run_df: DataFrame, out: str, model_dir: str, start: dict | None = None):
+    """Train the heads of ``run_df``, write their history, heads, test scores and test metrics.
+
+    Returns the runs, their trainings, the number of train images per class, and the test scores.
+    """
+    runs = [run.asDict() for run in run_df.collect()]
+    images = feature_images(spark, data_dir, run_df).persist()
+    done, stored = fitting.train_heads(images, runs, start=start)
+    stored.rows.unpersist()
+    columns = [name.split()[0] for name in _HISTORY.split(", ")]
+    history = [tuple({"run_id": run_id, **h}[c] for c in columns) for run_id, training in done.items() for h in training.history]
+    reports.write_csv(spark.createDataFrame(history, _HISTORY), os.path.join(out, "training_history"))
+    epochs = spark.createDataFrame([(run_id, t.best_epoch, t.last_epoch) for run_id, t in done.items()], "run_id long, best_epoch int, last_epoch int")
+    numbered = run_df.join(epochs, "run_id")
+    saved = [_head_rows(spark, {run_id: getattr(t, tag) for run_id, t in done.items()}, numbered, tag, F.col(f"{tag}_epoch")) for tag in ("best", "last")]
+    save_heads(spark, saved[0].union(saved[1]), tables.runs(spark, data_dir), model_dir)
+
+    test = images.where("split = 'test'").withColumn("x", as_doubles(F.col("features")))
+    trained = [run for run in runs if run["run_id"] in done]
+    scores = fitting.score_images(test, trained, {run_id: t.best for run_id, t in done.items()}).drop("logits")
+    scores = reports.stored(scores, os.path.join(out, "test_scores"))
+    keys = run_df.join(epochs, "run_id", "left_semi").select("run_id", "class_names", F.size("class_names").alias("num_classes"))
+    result = metrics.global_metrics(metrics.confusion_cells(scores), keys, metrics.auc_macro_ovr(scores))
+    reports.write_csv(result, os.path.join(out, "test_metrics"))
+    images.unpersist()
+    return runs, done, {run["run_id"]: stored.train_counts(run) for run in runs}, scores
+
+
 def train_classifier(
     spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None, model_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
@@ -344,38 +373,51 @@ def train_classifier(
     Written below ``out_dir``: ``training_history`` (train and val metrics of every epoch),
     ``training_summary``, ``test_scores`` and ``test_metrics``.  The best and the last head are
     saved to the model table at ``model_dir`` (default: ``models`` below ``out_dir``); ``resume``
-    continues from the ones saved there.  ``run_id`` defaults to the smallest run id.
+    continues from the ones saved there.  ``run_id`` defaults to the smallest run id.  A class
+    without train images is an error.
     """
     runs = tables.runs(spark, data_dir)
     run_id = run_id if run_id is not None else default_run_id(runs)
-    run_df = runs.filter(F.col("run_id") == run_id)
-    run = run_df.first().asDict()
     out = out_dir or fresh_dir(spark, "training")
     model_dir = model_dir or os.path.join(out, "models")
-    samples = feature_samples(spark, data_dir, run_df).persist()
-    start = _saved_training(spark, model_dir, run_id) if resume else None
-    done = fitting.train_with_early_stopping(samples, run, start=start)
-
-    columns = [name.split()[0] for name in _HISTORY.split(", ")]
-    history = spark.createDataFrame([tuple({"run_id": run_id, **h}[c] for c in columns) for h in done.history], _HISTORY)
-    reports.write_csv(history, os.path.join(out, "training_history"))
-    best = _head_rows(spark, {run_id: done.best}, run_df, "best", F.lit(done.best_epoch))
-    last = _head_rows(spark, {run_id: done.last}, run_df, "last", F.lit(done.last_epoch))
-    save_heads(spark, best.union(last), runs, model_dir)
+    start = {run_id: _saved_training(spark, model_dir, run_id)} if resume else None
+    (run,), trained, _, scores = _train(spark, data_dir, runs.filter(F.col("run_id") == run_id), out, model_dir, start)
+    if run_id not in trained:
+        raise ValueError(f"run {run_id} has a class without train images")
+    done = trained[run_id]
     summary = spark.createDataFrame(
         [(run_id, run["monitor"], int(run["epochs"]), done.last_epoch, done.best_epoch, done.best_score)],
         "run_id long, monitor string, epochs_requested int, epochs_completed int, best_epoch int, best_score double",
     )
     reports.write_json(summary, os.path.join(out, "training_summary"))
+    return scores.select("path", "true_index", "predicted_index", "confidence")
 
-    keys = run_df.select("run_id", "class_names", F.size("class_names").alias("num_classes"))
-    scored = fitting.score_with(samples.filter(F.col("split") == "test"), *done.best).withColumn("num_classes", F.lit(len(run["class_names"])))
-    scores = scored.select("run_id", "path", "true_index", "predicted_index", "confidence", "probabilities", "loss", "num_classes")
-    stored = reports.stored(scores, os.path.join(out, "test_scores"))
-    result = metrics.global_metrics(metrics.confusion_cells(stored), keys, metrics.auc_macro_ovr(stored))
-    reports.write_csv(result, os.path.join(out, "test_metrics"))
-    samples.unpersist()
-    return stored.select("path", "true_index", "predicted_index", "confidence")
+
+def train_all_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Train the heads of all runs together and tell how well each recognises every class.
+
+    One row per trained run and class: its train images, how often they were used in epoch 1, its
+    test images, and the share of these that the best head gets right.  Written below ``out_dir``:
+    ``training_history``, ``test_scores``, ``test_metrics`` and ``not_trained``, the runs left out
+    because a class has no train image.  Heads go to the model table at ``model_dir``.
+    """
+    out = out_dir or fresh_dir(spark, "training")
+    runs, done, sizes, scores = _train(spark, data_dir, tables.runs(spark, data_dir), out, model_dir or os.path.join(out, "models"))
+    missing = [
+        (run["run_id"], "no train image of " + ", ".join(name for name, n in zip(run["class_names"], sizes[run["run_id"]]) if not n))
+        for run in runs
+        if run["run_id"] not in done
+    ]
+    reports.write_csv(spark.createDataFrame(missing, "run_id long, reason string"), os.path.join(out, "not_trained"))
+    used = []
+    for run in (run for run in runs if run["run_id"] in done):
+        n = sizes[run["run_id"]]
+        draws = fitting.plan_step(run, done[run["run_id"]].last, n, 1, True).draws
+        used += [(run["run_id"], c, name, int(n[c]), int(n[c] if draws is None else draws[c])) for c, name in enumerate(run["class_names"])]
+    classes = spark.createDataFrame(used, "run_id long, class_index int, class_name string, num_train long, num_draws long")
+    right = F.avg((F.col("predicted_index") == F.col("true_index")).cast("double"))
+    found = scores.groupBy("run_id", F.col("true_index").alias("class_index")).agg(F.count("*").alias("support"), right.alias("recall"))
+    return classes.join(found, ["run_id", "class_index"], "left").fillna({"support": 0, "recall": 0.0})
 
 
 def _saved_training(spark: SparkSession, model_dir: str, run_id: int) -> dict:

@@ -10,12 +10,19 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from labelforge.functions.arrays import all_finite
+from labelforge.functions.draws import class_draws, times_drawn
 from labelforge.operators import fitting
 from labelforge.plans import models, streams
 from labelforge.sources import tables
 from tests.conftest import data_dir
 
 
+def samples_of(images, run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, class positions and splits of a run's images."""
+    rows = images[(images["extractor"] == run["extractor"]) & images["class_name"].isin(run["class_names"])]
+    return np.stack(rows["features"].to_numpy()).astype(float), np.array([run["class_names"].index(c) for c in rows["class_name"]]), rows["split"].to_numpy()
+
+
 def _copy_table(name: str, src: str, dst: str, suffix: str = "") -> None:
     shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}{suffix}.parquet"))
 
@@ -57,17 +64,15 @@ def test_live_metrics_match_batch_counts(spark):
 def test_fit_classifier_is_reproducible_and_lowers_loss(spark):
     d = data_dir("sf0.1")
     runs = tables.runs(spark, d).orderBy("run_id").limit(2)
-    samples = models.feature_samples(spark, d, runs)
-    one = fitting.fit_heads(samples, runs)
-    two = fitting.fit_heads(samples.repartition(3), runs)
+    images, configs = models.feature_images(spark, d, runs), [run.asDict() for run in runs.collect()]
+    one = fitting.fit_heads(images, configs)
+    two = fitting.fit_heads(images.repartition(3), configs)
     for run in one:
         assert np.allclose(one[run][0], two[run][0], atol=1e-9)
         assert np.allclose(one[run][1], two[run][1], atol=1e-9)
-    train = samples.filter(F.col("split") == "train").toPandas()
-    for run, (W, b) in one.items():
-        part = train[train["run_id"] == run]
-        X = np.stack(part["features"].to_numpy()).astype(float)
-        y = part["true_index"].to_numpy()
+    for run in configs:
+        W, b = one[run["run_id"]]
+        X, y, _ = samples_of(images.filter(F.col("split") == "train").toPandas(), run)
         z = X @ W.T + b
         z -= z.max(axis=1, keepdims=True)
         loss = -(z[np.arange(len(y)), y] - np.log(np.exp(z).sum(axis=1))).mean()
@@ -79,18 +84,17 @@ def test_train_classifier_beats_nearest_class_mean(spark):
     runs = tables.runs(spark, d)
     run_id = models.default_run_id(runs)
     preds = models.train_classifier(spark, d, run_id).toPandas()
-    samples = models.feature_samples(spark, d, runs.filter(F.col("run_id") == run_id)).toPandas()
-    train = samples[samples["split"] == "train"]
-    test = samples[samples["split"] == "test"]
-    k = len(runs.filter(F.col("run_id") == run_id).first()["class_names"])
-    X = np.stack(train["features"].to_numpy()).astype(float)
-    means = np.stack([X[train["true_index"].to_numpy() == c].mean(axis=0) for c in range(k)])
-    Xt = np.stack(test["features"].to_numpy()).astype(float)
-    ncm = ((Xt[:, None, :] - means[None]) ** 2).sum(axis=-1).argmin(axis=1)
-    ncm_acc = float((ncm == test["true_index"].to_numpy()).mean())
-    acc = float((preds["predicted_index"] == preds["true_index"]).mean())
-    assert len(preds) == len(test)
-    assert acc >= ncm_acc - 0.03
+    run = runs.filter(F.col("run_id") == run_id).first().asDict()
+    X, y, split = samples_of(models.feature_images(spark, d, runs).toPandas(), run)
+    assert len(preds) == (split == "test").sum()
+    assert float((preds["predicted_index"] == preds["true_index"]).mean()) >= class_mean_accuracy(X, y, split) - 0.03
+
+
+def class_mean_accuracy(X, y, split) -> float:
+    """Test accuracy of the nearest-class-mean rule."""
+    train, test = split == "train", split == "test"
+    means = np.stack([X[train & (y == c)].mean(axis=0) for c in range(y.max() + 1)])
+    return float((((X[test][:, None] - means) ** 2).sum(axis=-1).argmin(axis=1) == y[test]).mean())
 
 
 def test_fitted_heads_equal_plain_gradient_descent_and_can_score(spark, tmp_path):
@@ -98,8 +102,8 @@ def test_fitted_heads_equal_plain_gradient_descent_and_can_score(spark, tmp_path
     runs = tables.runs(spark, d)
     run = runs.orderBy("run_id").first()
     rows = {r["class_index"]: r for r in models.fit_classifier(spark, d, store, run["run_id"]).collect()}
-    train = models.feature_samples(spark, d, runs.filter(F.col("run_id") == run["run_id"])).filter("split = 'train'").toPandas()
-    X, y, k = np.stack(train["features"].to_numpy()).astype(float), train["true_index"].to_numpy(), len(run["class_names"])
+    train = models.feature_images(spark, d, runs).filter("split = 'train'").toPandas()
+    (X, y, _), k = samples_of(train, run), len(run["class_names"])
     weight = (len(y) / (k * np.bincount(y, minlength=k)[y])) if run["use_class_weights"] else np.ones(len(y))
     W = np.zeros((k, X.shape[1] + 1))
     X1 = np.hstack([X, np.ones((len(X), 1))])
@@ -118,11 +122,11 @@ def test_resumed_training_ends_like_one_without_a_stop(spark, tmp_path):
     runs = tables.runs(spark, d)
     run_df = runs.filter(F.col("run_id") == models.default_run_id(runs))
     run = run_df.first().asDict() | {"epochs": 5, "monitor": "loss", "patience": 8}
-    samples = models.feature_samples(spark, d, run_df).persist()
-    whole = fitting.train_with_early_stopping(samples, run)
-    half = fitting.train_with_early_stopping(samples, run | {"epochs": 2})
+    images, run_id = models.feature_images(spark, d, run_df).persist(), run["run_id"]
+    whole = fitting.train_heads(images, [run])[0][run_id]
+    half = fitting.train_heads(images, [run | {"epochs": 2}])[0][run_id]
     start = {"best": (*half.best, half.best_epoch), "last": (*half.last, half.last_epoch)}
-    rest = fitting.train_with_early_stopping(samples, run, start=start)
+    rest = fitting.train_heads(images, [run], start={run_id: start})[0][run_id]
     assert [h["epoch"] for h in half.history + rest.history] == [h["epoch"] for h in whole.history]
     assert np.allclose(rest.last[0], whole.last[0]) and np.allclose(rest.best[0], whole.best[0])
 
@@ -139,3 +143,44 @@ def test_training_writes_history_heads_and_test_metrics(spark, tmp_path):
     assert abs(float(metrics["accuracy"]) - accuracy) < 1e-9
     again = models.train_classifier(spark, d, out_dir=out + "-more", model_dir=out + "/models", resume=True)
     assert sorted(again.collect()) == sorted(predictions.collect())
+
+
+def test_all_runs_train_together_on_balanced_draws(spark, tmp_path):
+    d, out = data_dir("sf0.1"), str(tmp_path / "all")
+    rows = models.train_all_runs(spark, d, out).toPandas()
+    runs = {r["run_id"]: r.asDict() for r in tables.runs(spark, d).collect()}
+    images = models.feature_images(spark, d, tables.runs(spark, d)).toPandas()
+    assert set(rows["run_id"]) == set(runs)
+    for run_id, mine in rows.groupby("run_id"):
+        run, mine = runs[run_id], mine.sort_values("class_index")
+        X, y, split = samples_of(images, run)
+        n, k = (split == "train").sum(), len(run["class_names"])
+        assert list(mine["num_train"]) == list(np.bincount(y[split == "train"], minlength=k))
+        assert list(mine["support"]) == list(np.bincount(y[split == "test"], minlength=k))
+        assert mine["num_draws"].sum() == n
+        if run["use_weighted_sampler"]:
+            assert (mine["num_draws"] - n / k).abs().max() <= 4 * np.sqrt(n / k * (1 - 1 / k))
+        else:
+            assert list(mine["num_draws"]) == list(mine["num_train"])
+        accuracy = (mine["recall"] * mine["support"]).sum() / mine["support"].sum()
+        assert accuracy >= class_mean_accuracy(X, y, split) - 0.03 - 1.5 / np.sqrt(mine["support"].sum())
+    alone = models.train_classifier(spark, d, int(rows["run_id"].iloc[0])).toPandas()
+    mine = rows[rows["run_id"] == rows["run_id"].iloc[0]]
+    assert abs((alone["predicted_index"] == alone["true_index"]).sum() - (mine["recall"] * mine["support"]).sum()) < 1e-6
+
+
+def test_runs_with_an_empty_class_are_listed_not_trained(spark, tmp_path):
+    d, out = data_dir("sf0.001"), str(tmp_path / "small")
+    trained = {r["run_id"] for r in models.train_all_runs(spark, d, out).collect()}
+    left_out = spark.read.option("header", True).csv(out + "/not_trained").collect()
+    assert trained | {int(r["run_id"]) for r in left_out} == {r["run_id"] for r in tables.runs(spark, d).collect()}
+    assert all(r["reason"].startswith("no train image of ") for r in left_out)
+
+
+def test_tasks_agree_on_draws():
+    whole = times_drawn((7, 1), 50_000, 20_000, np.arange(20_000))
+    assert whole.sum() == 50_000 and 2.3 < whole.var() < 2.7
+    some = np.random.default_rng(1).permutation(20_000)[:3000]
+    assert np.array_equal(times_drawn((7, 1), 50_000, 20_000, some), whole[some])
+    assert not np.array_equal(times_drawn((7, 2), 50_000, 20_000, some), whole[some])
+    assert class_draws((3, 1), 1001, 8).sum() == 1001
