@@ -173,7 +173,10 @@ def split_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def assigned_split(spark: SparkSession, data_dir: str, ratios=splits.DEFAULT_RATIOS, seed: int = splits.DEFAULT_SEED) -> DataFrame:
     """The raw tree's manifest: each file with its class, split and flattened destination."""
     catalog = splits.split_catalog_raw(_files(spark, data_dir), RAW_ROOT)
-    assigned = splits.assign_splits(catalog, ratios, seed)
+    return split_manifest(splits.plan_splits(catalog, ratios, seed).place(catalog))
+
+
+def split_manifest(assigned: DataFrame) -> DataFrame:
     assigned = assigned.withColumn("_folder", F.concat_ws("/", "split", "class_name"))
     out = splits.destination_paths(assigned, "_folder")
     return out.select(
@@ -226,9 +229,14 @@ def split_dataset(
     ratios=splits.DEFAULT_RATIOS,
     seed: int = splits.DEFAULT_SEED,
     overwrite: bool = False,
+    renamed_limit: int = 500_000,
 ) -> DataFrame:
     """Split the raw class-per-folder tree into train, val and test and write it with a manifest.
 
+    The bytes go from the scan to their partition without a shuffle: a file's path tells its split,
+    and its destination unless another file of the folder has its name.  Those renamed are looked
+    up, which needs a shuffle of bytes only if there are more than ``renamed_limit`` of them.
+
     Ratios are validated before anything is written.  Below ``out_dir``: ``files`` (the file
     bytes as Parquet partitioned by split and class), ``manifest`` (Parquet and CSV),
     ``summary`` and ``class_distribution`` (CSV).  An existing ``out_dir`` is an error unless
@@ -241,20 +249,28 @@ def split_dataset(
         if not overwrite:
             raise FileExistsError(f"output {out} exists; pass overwrite=True to write a new generation")
         out = os.path.join(out, f"generation-{os.urandom(6).hex()}")
-    manifest = assigned_split(spark, data_dir, ratios, seed)
-    stored = spark.read.parquet(reports.write_parquet(manifest, os.path.join(out, "manifest_table")))
+    catalog = splits.split_catalog_raw(_files(spark, data_dir), RAW_ROOT)
+    plan = splits.plan_splits(catalog, ratios, seed)
+    stored = spark.read.parquet(reports.write_parquet(split_manifest(plan.place(catalog)), os.path.join(out, "manifest_table")))
     reports.write_csv(stored, os.path.join(out, "manifest"))
-    content = _files(spark, data_dir).select(F.col("path").alias("original_path"), "content")
-    files_out = stored.select("original_path", "split", "class_name", "destination_relative_path").join(
-        content, "original_path"
-    )
-    reports.write_parquet(files_out, os.path.join(out, "files"), partition_by=["split", "class_name"])
+    reports.write_parquet(placed_bytes(_files(spark, data_dir), plan, stored, renamed_limit), os.path.join(out, "files"), partition_by=["split", "class_name"])
     reports.write_csv(splits.split_summary(stored), os.path.join(out, "summary"))
     dist = stored.groupBy("class_name").pivot("split", ["train", "val", "test"]).agg(F.count(F.lit(1))).fillna(0)
     reports.write_csv(dist, os.path.join(out, "class_distribution"))
     return stored
 
 
+def placed_bytes(files: DataFrame, plan: splits.SplitPlan, manifest: DataFrame, renamed_limit: int) -> DataFrame:
+    """``original_path, split, class_name, destination_relative_path, content`` of every file of the manifest."""
+    placed = plan.place(views.class_folder_files(files, RAW_ROOT, keep=["content"]))
+    usual = F.concat_ws("/", "split", "class_name", "file_name")
+    renamed = manifest.where(F.col("destination_relative_path") != usual).select(F.col("original_path").alias("path"), F.col("destination_relative_path").alias("_renamed"))
+    if renamed.limit(renamed_limit + 1).count() <= renamed_limit:
+        renamed = F.broadcast(renamed)
+    destination = F.coalesce("_renamed", usual).alias("destination_relative_path")
+    return placed.join(renamed, "path", "left").select(F.col("path").alias("original_path"), "split", "class_name", destination, "content")
+
+
 def split_leakage_after_split(
     spark: SparkSession, data_dir: str, ratios=splits.DEFAULT_RATIOS, seed: int = splits.DEFAULT_SEED
 ) -> DataFrame:
@@ -263,10 +279,11 @@ def split_leakage_after_split(
     The split is the one :func:`split_dataset` writes for the same ratios and seed.  Files are
     hashed where they are read, and a content's copies are counted before they are shuffled.
     """
-    placed = assigned_split(spark, data_dir, ratios, seed).select("original_path", "split")
-    digests = audit.with_digest(_files(spark, data_dir).select("path", "content")).select(F.col("path").alias("original_path"), "sha256")
+    files = _files(spark, data_dir)
+    plan = splits.plan_splits(splits.split_catalog_raw(files, RAW_ROOT), ratios, seed)
+    placed = audit.with_digest(plan.place(views.class_folder_files(files, RAW_ROOT, keep=["content"])))
     counts = [F.count_if(F.col("split") == name).alias(f"{name}_files") for name in ("train", "val", "test")]
-    by_content = placed.join(digests, "original_path").groupBy("sha256").agg(
+    by_content = placed.groupBy("sha256").agg(
         F.count(F.lit(1)).alias("num_files"), *counts, F.array_join(F.array_sort(F.collect_set("split")), ",").alias("involved_splits")
     )
     return by_content.where(F.col("involved_splits").contains(","))

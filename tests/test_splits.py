@@ -9,8 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from labelforge.operators import splits
+from labelforge.operators import selection, splits
 from labelforge.plans import dataset
+from labelforge.sources import tables
 from labelforge.sources.files import class_folder_files, list_folder
 from tests.conftest import data_dir
 
@@ -153,3 +154,31 @@ def test_name_clash_deep_chains_match_sequential_rule(spark):
     ordered = sorted(rows, key=lambda r: (r[2], r[3]))
     for r, name in zip(ordered, sequential([r[2] for r in ordered])):
         assert got[r[0]] == f"F/{name}"
+
+
+def test_order_statistics_without_sorting(spark, monkeypatch):
+    monkeypatch.setattr(selection, "FEW", 3)
+    rows = [(g, (i * 7919) % 1000 + (1 << 40) * (g == "b"), f"k{i % 90:02}") for g, n in (("a", 900), ("b", 40), ("c", 1)) for i in range(n)]
+    rows += [("a", 500, "same")] * 5
+    found = selection.smallest(spark.createDataFrame(rows, "group string, hash long, key string"), {"a": [1, 450, 905, 906], "b": [40], "c": [0, 1]})
+    for (group, k), value in found.items():
+        assert value == sorted((h, key) for g, h, key in rows if g == group)[k - 1]
+    assert set(found) == {("a", 1), ("a", 450), ("a", 905), ("b", 40), ("c", 1)}
+
+
+def test_written_bytes_are_placed_at_the_scan(spark):
+    files, d = tables.image_files(spark, data_dir("sf0.01")), data_dir("sf0.01")
+    catalog = splits.split_catalog_raw(files, dataset.RAW_ROOT)
+    plan, manifest = splits.plan_splits(catalog), dataset.assigned_split(spark, d)
+    placed = dataset.placed_bytes(files, plan, manifest, 10**6)
+    steps = placed._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in steps.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert "content" in steps and not any("content" in line for line in exchanges)
+    above_bytes = steps[: steps.index("FileScan")]
+    assert "SortMergeJoin" not in above_bytes
+    want = {(r.original_path, r.split, r.class_name, r.destination_relative_path) for r in manifest.collect()}
+    for limit in (10**6, 0):
+        got = dataset.placed_bytes(files, plan, manifest, limit).join(files.select(F.col("path").alias("original_path"), F.col("content").alias("bytes")), "original_path")
+        assert got.where("content != bytes").isEmpty()
+        assert {tuple(r[:4]) for r in got.select("original_path", "split", "class_name", "destination_relative_path").collect()} == want
+    assert any(not r[3].endswith("/" + r[0].rsplit("/", 1)[1]) for r in want)
