@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labelforge.functions import paths
 from labelforge.functions.arrays import all_finite
-from labelforge.operators import metrics, predictions
+from labelforge.operators import calibration, comparison, metrics, predictions
 from labelforge.operators.audit import with_digest
 from labelforge.operators.skew import salted_join
 from labelforge.plans.models import probability_columns
@@ -236,6 +236,39 @@ def confusion_table(spark: SparkSession, data_dir: str, run_id: int | None = Non
     return wide.orderBy("true_index").drop("true_index")
 
 
+def val_rows_at_test(log: DataFrame, runs: DataFrame, test: DataFrame) -> DataFrame:
+    """Each run's val rows of the latest epoch that has test rows, of the highest attempt with such rows."""
+    epochs = test.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    rows = predictions.valid_log_rows(log, runs, "val").join(epochs, ["run_id", "epoch"], "left_semi")
+    return predictions.highest_attempt(rows, ["run_id"])
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the softmax temperature that fits its val scores best, and what it changes on test.
+
+    Reports the test loss and calibration error at temperature 1 and at the fitted one.  Runs
+    without val rows keep their uncalibrated figures only.
+    """
+    log, runs = tables.epoch_predictions(spark, data_dir), tables.runs(spark, data_dir)
+    test = checkpoint(predictions.test_rows(log, runs).select("run_id", "epoch", "true_index", "logits"))
+    val = checkpoint(val_rows_at_test(log, runs, test).select("run_id", "true_index", "logits"))
+    temperatures = calibration.fit_temperatures(val)
+    fitted = spark.createDataFrame([(run, t, 1 / t) for run, t in temperatures.items()], "run_id long, temperature double, sharpness double")
+    errors = checkpoint(calibration.calibration_errors(test, temperatures))
+    before = errors.where("sharpness = 1").select("run_id", F.col("num").alias("num_test"), F.col("loss").alias("test_loss"), F.col("ece").alias("test_ece"))
+    after = errors.join(fitted, ["run_id", "sharpness"]).select("run_id", "temperature", F.col("loss").alias("calibrated_loss"), F.col("ece").alias("calibrated_ece"))
+    sizes = val.groupBy("run_id").agg(F.count("*").alias("num_val"))
+    out = before.join(sizes, "run_id", "left").join(after, "run_id", "left").fillna({"num_val": 0})
+    return out.select("run_id", "num_val", "num_test", "temperature", "test_loss", "calibrated_loss", "test_ece", "calibrated_ece")
+
+
+def compare_run_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two runs on the test images both scored: who was right where, and whether chance explains it."""
+    runs = tables.runs(spark, data_dir)
+    scored = predictions.with_scores(predictions.test_rows(tables.epoch_predictions(spark, data_dir), runs))
+    return comparison.compare_pairs(scored, runs)
+
+
 # DuckDB statements stating what the evaluation jobs return, over the same tables registered
 # as views under their names.  They are the independent definition the tests compare with.
 
