@@ -20,6 +20,8 @@ from labelforge.operators.ordinal import row_number
 from labelforge.operators.skew import salted_join
 
 DEFAULT_AUDIT_ROOT = "file:/data/cxr/splits/"
+#: Formats that Spark's image source decodes and this library's own reader does not.
+SOURCE_FORMATS = ("jpeg", "bmp", "tiff")
 
 
 def audited_files(
@@ -58,6 +60,11 @@ def with_digest(df: DataFrame) -> DataFrame:
     return df.withColumn("sha256", F.sha2(F.col("content"), 256))
 
 
+def is_corrupt(error: Column) -> Column:
+    """Whether an image error means damage, not just a format that this library does not read."""
+    return F.coalesce(~error.startswith("unsupported"), F.lit(False))
+
+
 def labelled_files(
     files: DataFrame,
     root: str = DEFAULT_AUDIT_ROOT,
@@ -89,9 +96,10 @@ def file_inventory(labelled: DataFrame) -> DataFrame:
 
     ``labelled`` is :func:`labelled_files` output.  ``index`` numbers files from 1 in part-by-part
     order of their relative path.  Numbering passes over its input twice, so a stored table saves
-    reading all bytes again.  Without checked images every file counts as valid.
+    reading all bytes again.  Without checked images every file counts as valid, and so do files
+    of formats that are not read, which ``image_error`` names.
     """
-    rows = labelled.withColumn("is_valid_image", F.col("image_error").isNull())
+    rows = labelled.withColumn("is_valid_image", ~is_corrupt(F.col("image_error")))
     ranked = row_number(rows, [paths.part_order_key(F.col("relative_path")), F.col("path")], name="index")
     return ranked.select(
         "index",
@@ -109,14 +117,21 @@ def file_inventory(labelled: DataFrame) -> DataFrame:
 
 
 def corrupt_images(
-    files: DataFrame, root: str = "file:/data/cxr/", extensions: Iterable[str] | None = None
+    files: DataFrame, root: str = "file:/data/cxr/", extensions: Iterable[str] | None = None, decoded: DataFrame | None = None
 ) -> DataFrame:
-    """Selected files whose content does not decode completely, with the reason."""
+    """Selected files whose content does not decode completely, with the reason.
+
+    Formats that this library does not read are not counted as corrupt, unless ``decoded`` says
+    so: ``path, valid`` of the same files by Spark's image source, which reads most of them.
+    """
     audited = audited_files(files, root, extensions)
-    return (
-        audited.select("path", "relative_path", "split", "class_name", image_error(F.col("content")).alias("error"))
-        .filter(F.col("error").isNotNull())
-    )
+    rows = audited.select("path", "relative_path", "split", "class_name", image_error(F.col("content")).alias("error"))
+    if decoded is not None:
+        kind = F.regexp_extract("error", "^unsupported image format: (.*)$", 1)
+        damaged = kind.isin(*SOURCE_FORMATS) & ~F.col("valid")
+        rows = rows.join(decoded.select("path", "valid"), "path", "left")
+        rows = rows.withColumn("error", F.when(damaged, F.concat(F.lit("does not decode as "), kind)).otherwise(F.col("error"))).drop("valid")
+    return rows.filter(is_corrupt(F.col("error")))
 
 
 def digest_groups(labelled: DataFrame) -> DataFrame:
@@ -186,7 +201,7 @@ def audit_summary(labelled: DataFrame, data_dir: str | None = None) -> DataFrame
     per_digest = labelled.groupBy("sha256").agg(
         F.count(F.lit(1)).alias("n"),
         F.size(F.collect_set("split")).alias("n_splits"),
-        F.count("image_error").alias("n_corrupt"),
+        F.count_if(is_corrupt(F.col("image_error"))).alias("n_corrupt"),
     )
     cols = [
         "total_image_files",

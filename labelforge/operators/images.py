@@ -137,7 +137,7 @@ def read_image_folder(spark: SparkSession, root: str, extensions: Iterable[str]
 
     Returns ``path, height, width, channels, valid`` plus the raw ``image`` struct; files that
     do not decode keep a row with ``valid`` false (the source marks them with height −1).
-    The path is the source's URI-escaped origin.
+    Paths are written as the binary-file reader writes them.
     """
     exts = [e.lstrip(".") for e in paths.normalize_extensions(extensions)]
     glob = "*.{" + ",".join("".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in e) for e in exts) + "}"
@@ -150,7 +150,7 @@ def read_image_folder(spark: SparkSession, root: str, extensions: Iterable[str]
     )
     img = F.col("image")
     return df.select(
-        img["origin"].alias("path"),
+        F.regexp_replace(F.url_decode(F.replace(img["origin"], F.lit("+"), F.lit("%2B"))), "^file:///", "file:/").alias("path"),
         img["height"].alias("height"),
         img["width"].alias("width"),
         img["nChannels"].alias("channels"),

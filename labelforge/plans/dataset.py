@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelforge.operators import audit, splits
+from labelforge.operators import audit, images, splits
 from labelforge.session import fresh_dir
 from labelforge.sinks import reports
 from labelforge.sources import files as views
@@ -44,6 +44,13 @@ def corrupt_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.corrupt_images(_files(spark, data_dir), BASE)
 
 
+def corrupt_images_of_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Image files of a real folder that do not decode, with the reason; JPEG, BMP and others included."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return audit.corrupt_images(views.list_folder(spark, folder), f"{root}/", decoded=images.read_image_folder(spark, folder))
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies in the split tree, grouped by digest, with split leakage flags."""
     return audit.duplicate_groups(hashed_files(spark, data_dir))

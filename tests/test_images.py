@@ -13,7 +13,10 @@ import pytest
 
 from labelforge.functions import tensors
 from labelforge.functions.png import ImageDecodeError, check_image, decode_png, encode_png
-from labelforge.operators import attribution, images
+from labelforge.operators import attribution, audit, images
+from labelforge.plans import dataset, imaging
+from labelforge.sources import tables
+from tests.conftest import data_dir
 
 
 def test_png_round_trip_and_corrupt_inputs():
@@ -170,3 +173,54 @@ def test_real_folder_through_the_image_source(spark):
     assert flags == {"a.png": True, "bad.PNG": False}
     tensor = images.image_folder_tensors(listed).collect()[0]["tensor"]
     assert np.allclose(np.array(tensor["data"]).reshape(3, 6, 5), np.transpose(rgb, (2, 0, 1)))
+
+
+def test_other_formats_of_a_real_folder_are_read_or_named(spark, tmp_path):
+    root = tmp_path / "a b+c" / "Mass"
+    root.mkdir(parents=True)
+    jvm = spark._jvm
+    picture = jvm.java.awt.image.BufferedImage(9, 7, jvm.java.awt.image.BufferedImage.TYPE_INT_RGB)
+    for name, kind in (("good.jpg", "jpg"), ("good.bmp", "bmp"), ("good.png", "png")):
+        assert jvm.javax.imageio.ImageIO.write(picture, kind, jvm.java.io.File(str(root / name)))
+    # Made-up damage and a made-up header of a format that nothing here reads.
+    (root / "cut.bmp").write_bytes((root / "good.bmp").read_bytes()[:40])
+    (root / "cut.png").write_bytes((root / "good.png").read_bytes()[:40])
+    (root / "other.webp").write_bytes(b"RIFF\x10\0\0\0WEBPVP8 ")
+    found = dataset.corrupt_images_of_folder(spark, str(tmp_path / "a b+c")).collect()
+    assert {r["relative_path"]: r["error"] for r in found}.keys() == {"Mass/cut.bmp", "Mass/cut.png"}
+    decoded = {os.path.basename(r["path"]): r["tensor"] for r in imaging.decode_folder(spark, str(tmp_path / "a b+c")).collect()}
+    assert decoded.keys() == {"good.jpg", "good.bmp", "good.png"}
+    assert all((t["height"], t["width"]) == (7, 9) for t in decoded.values())
+
+
+def test_formats_not_read_are_named_but_not_corrupt(spark):
+    # Made-up bytes: a JPEG header and a broken file.
+    now = datetime.datetime(2026, 1, 1)
+    rows = [("file:/d/train/A/x.jpg", b"\xff\xd8\xff\xe0", 4, now), ("file:/d/train/A/y.png", b"<html>", 6, now)]
+    files = spark.createDataFrame(rows, "path string, content binary, length long, modification_time timestamp")
+    assert [r["path"] for r in audit.corrupt_images(files, "file:/d/").collect()] == ["file:/d/train/A/y.png"]
+    labelled = audit.labelled_files(files, "file:/d/", check_images=True)
+    assert audit.audit_summary(labelled).first()["corrupted_or_unreadable_images"] == 1
+    named = {r["file_name"]: (r["is_valid_image"], r["image_error"]) for r in audit.file_inventory(labelled).collect()}
+    assert named["x.jpg"] == (True, "unsupported image format: jpeg") and not named["y.png"][0]
+
+
+def test_explained_images_have_heatmaps_of_their_size(spark, tmp_path):
+    d, out = data_dir("sf0.01"), str(tmp_path / "explained")
+    heat = imaging.explain_images(spark, d, out).collect()
+    full = spark.read.parquet(out + "/heatmaps_upsampled").collect()
+    content = {r["path"]: r["content"] for r in tables.image_files(spark, d).select("path", "content").collect()}
+    small, resized = {tuple(r[:4]): r for r in heat}, 0
+    assert {tuple(r[:4]) for r in full} == set(small)
+    for r in full:
+        source = small[tuple(r[:4])]
+        shape = (source["heatmap_height"], source["heatmap_width"])
+        try:
+            size = decode_png(bytes(content.get(r["path"], b""))).shape[:2]
+        except ImageDecodeError:
+            assert len(r["heatmap"]) == r["height"] * r["width"]
+            continue
+        resized += 1
+        assert (r["height"], r["width"]) == size
+        assert np.allclose(np.reshape(r["heatmap"], size), tensors.bilinear(np.reshape(source["heatmap"], shape), *size), atol=1e-6)
+    assert resized
