@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from labelforge.functions import paths
 from labelforge.functions.arrays import argmax, as_doubles, cross_entropy, linear_logits, softmax, top_k
-from labelforge.operators import balance, fitting, heads, metrics
+from labelforge.operators import balance, fitting, heads, metrics, neighbours
 from labelforge.operators.audit import audited_files
 from labelforge.plans.dataset import labelled_files_cte
-from labelforge.session import fresh_dir
+from labelforge.session import checkpoint, fresh_dir
 from labelforge.sinks import reports
 from labelforge.sinks.versioned import VersionedTable
 from labelforge.sources import tables
@@ -310,6 +310,17 @@ def feature_images(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataF
     return heads.labelled_features(used, SPLITS_ROOT).select("extractor", "path", "split", "class_name", "features")
 
 
+def similar_training_images(spark: SparkSession, data_dir: str, extractor: str = "backbone-a/384", k: int = 5) -> DataFrame:
+    """The ``k`` train images most like each test image by backbone features, whatever their class."""
+    feats = heads.clean_features(tables.image_features(spark, data_dir).where(F.col("extractor") == extractor), strict=True)
+    images = checkpoint(heads.labelled_features(feats, SPLITS_ROOT).select("path", "split", "class_name", as_doubles(F.col("features")).alias("x")))
+    train, test = (images.where(F.col("split") == split) for split in ("train", "test"))
+    near = neighbours.nearest_images(test.select("path", "x"), train.select("path", "x"), k)
+    near = near.join(train.select(F.col("path").alias("neighbor_path"), F.col("class_name").alias("neighbor_class")), "neighbor_path")
+    near = near.join(test.select("path", "class_name"), "path")
+    return near.select("path", "rank", "neighbor_path", "neighbor_class", "distance", (F.col("class_name") == F.col("neighbor_class")).alias("same_class"))
+
+
 def _head_rows(spark: SparkSession, fitted: dict, runs: DataFrame, tag: str, epoch: Column) -> DataFrame:
     """Fitted heads as rows of the model table."""
     rows = fitting.heads_frame(spark, fitted).join(runs, "run_id")
