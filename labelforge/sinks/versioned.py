@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -53,3 +54,45 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return target
+
+
+class BucketedTable(VersionedTable):
+    """A keyed table whose versions hold only the buckets that a merge changed.
+
+    A row's bucket is a hash of its key.  Readers take every bucket from the newest complete
+    version that has it, so a small batch rewrites few buckets and versions stay immutable.
+    """
+
+    BUCKET = "key_bucket"
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = 64):
+        super().__init__(spark, folder)
+        self.key, self.buckets = key, buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def newest(self) -> dict[int, str]:
+        """``{bucket: folder}`` of the newest complete version of each bucket."""
+        jvm, _, fs = self._fs()
+        found: dict[int, str] = {}
+        for _, folder in sorted(self.complete().items()):
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+                name = status.getPath().getName()
+                if name.startswith(f"{self.BUCKET}="):
+                    found[int(name.split("=")[1])] = status.getPath().toString()
+        return found
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The table, or some of its buckets; None while there is nothing to read."""
+        folders = [folder for bucket, folder in self.newest().items() if buckets is None or bucket in buckets]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def merge(self, fresh: DataFrame, version: int) -> None:
+        """Replace or add the rows of ``fresh``, one per key, rewriting only their buckets."""
+        rows = fresh.withColumn(self.BUCKET, self.bucket())
+        touched = [r[0] for r in rows.select(self.BUCKET).distinct().collect()]
+        stored = self.current(touched)
+        if stored is not None:
+            rows = stored.join(fresh.select(self.key), self.key, "left_anti").withColumn(self.BUCKET, self.bucket()).unionByName(rows)
+        self.write(rows.repartition(F.col(self.BUCKET)), version, partition_by=[self.BUCKET])

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from labelforge.functions import paths
 from labelforge.functions.arrays import all_finite, argmax, as_doubles, cross_entropy, linear_logits, softmax
-from labelforge.sinks.versioned import VersionedTable
+from labelforge.session import checkpoint
+from labelforge.sinks.versioned import BucketedTable, VersionedTable
 
 INVENTORY_COLUMNS = (
     "path",
@@ -49,39 +50,49 @@ def _run(stream: DataFrame, state_dir: str, handler, output_mode: str = "append"
     query.awaitTermination()
 
 
+#: Up to so many changed paths are sent to the scan, so that only their files are hashed.
+SENT_PATHS = 1_000_000
+
+
+def changed_files(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of a listing to hash: the latest of each path, if it is later than the stored one.
+
+    Paths and times alone decide.  Where more than ``SENT_PATHS`` paths changed, as in a first
+    listing, the planner chooses how to find their rows.
+    """
+    latest = batch.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    if stored is not None:
+        known = stored.select("path", F.col("modification_time").alias("stored_time"))
+        latest = latest.join(known, "path", "left").where("stored_time is null or modification_time > stored_time").drop("stored_time")
+    latest = checkpoint(latest)
+    return batch.join(F.broadcast(latest) if latest.count() <= SENT_PATHS else latest, ["path", "modification_time"], "left_semi")
+
+
 def inventory_upsert(spark: SparkSession, listings: DataFrame, state_dir: str, base: str) -> DataFrame:
     """Merge a stream of listings into the inventory keyed by path; return the inventory.
 
-    A row replaces the stored one only when its modification time is later.  Bytes are hashed
-    where they are read: a shuffle carries paths, times and digests only.
+    A row replaces the stored one only when its modification time is later.  Only new and changed
+    files are hashed, where they are read, and only the buckets they belong to are rewritten.
     """
-    table = VersionedTable(spark, os.path.join(state_dir, "inventory"))
+    table = BucketedTable(spark, os.path.join(state_dir, "inventory"), "path")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
-        # Which rows are new is decided from path and time; bytes are hashed in the scan and stay there.
-        latest = batch.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
-        current = table.current()
-        if current is not None:
-            stored = current.select("path", F.col("modification_time").alias("stored_time"))
-            latest = latest.join(stored, "path", "left").filter(
-                F.col("stored_time").isNull() | (F.col("modification_time") > F.col("stored_time"))
-            ).drop("stored_time")
         name = paths.file_name(F.col("path"))
-        hashed = batch.select("path", "modification_time", "length", F.sha2(F.col("content"), 256).alias("sha256"))
-        changed = hashed.join(latest, ["path", "modification_time"]).dropDuplicates(["path"])
-        fresh = changed.select(
+        hashed = changed_files(batch, table.current()).select(
             "path",
             paths.relative_to(F.col("path"), base).alias("relative_path"),
             name.alias("file_name"),
             F.when(name.startswith("."), F.lit("")).otherwise(paths.extension(name)).alias("extension"),
             F.col("length").alias("file_size_bytes"),
             "modification_time",
-            "sha256",
+            F.sha2(F.col("content"), 256).alias("sha256"),
         )
-        merged = fresh if current is None else current.join(fresh.select("path"), "path", "left_anti").unionByName(fresh)
-        table.write(merged, batch_id)
+        # Rows of one path and time are told apart by their digest, so a replay takes the same one.
+        values = [c for c in INVENTORY_COLUMNS if c != "path"]
+        first = hashed.groupBy("path").agg(F.min(F.struct("sha256", *[c for c in values if c != "sha256"])).alias("row"))
+        table.merge(checkpoint(first.select("path", *[F.col(f"row.{c}").alias(c) for c in values])), batch_id)
 
     _run(listings.filter(paths.under_root(F.col("path"), base)), state_dir, merge)
     out = table.current()

@@ -13,7 +13,9 @@ from labelforge.functions.arrays import all_finite
 from labelforge.functions.draws import class_draws, times_drawn
 from labelforge.operators import fitting
 from labelforge.plans import models, streams
+from labelforge.sinks.versioned import BucketedTable
 from labelforge.sources import tables
+from labelforge.streaming import jobs
 from tests.conftest import data_dir
 
 
@@ -47,6 +49,27 @@ def test_inventory_stream_restarts_without_repeats(spark):
     assert all(sha[r["path"]] == r["sha256"] for r in second.collect())
 
 
+def test_small_listings_hash_and_rewrite_little(spark, tmp_path):
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    listing = tables.image_files(spark, data_dir("sf0.01"))
+    listing.coalesce(1).write.parquet(feed + "/image_files-1.parquet")
+    first = {r["path"]: r for r in streams.inventory_upsert(spark, feed, state).collect()}
+    table = BucketedTable(spark, state + "/inventory", "path")
+    before = table.newest()
+    assert jobs.changed_files(listing, table.current()).isEmpty()
+    some = listing.orderBy("path").limit(3)
+    older = F.col("modification_time") - F.expr("interval 1 day")
+    later = some.withColumns({"modification_time": F.col("modification_time") + F.expr("interval 1 day"), "content": F.lit(b"new")})
+    arrival = later.union(listing.withColumn("modification_time", older)).union(listing)
+    assert jobs.changed_files(arrival, table.current()).count() == 3
+    arrival.coalesce(1).write.parquet(feed + "/image_files-2.parquet")
+    second = {r["path"]: r for r in streams.inventory_upsert(spark, feed, state).collect()}
+    changed = {p for p in first if first[p] != second[p]}
+    assert first.keys() == second.keys() and changed == {r["path"] for r in some.collect()}
+    rewritten = [bucket for bucket, folder in table.newest().items() if before[bucket] != folder]
+    assert 1 <= len(rewritten) <= 3
+
+
 def test_live_metrics_match_batch_counts(spark):
     src = data_dir("odd")
     work = tempfile.mkdtemp(prefix="live-")
