@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_exact_copies, drop_near_copies
 from labelforge.llm.components import connected_components
 from labelforge.llm.exact_copies import exact_copies
-from labelforge.llm.near_copies import dart_signatures, near_copy_classes
+from labelforge.llm.near_copies import dart_signatures, near_copy_classes, pairs_across
 from labelforge.llm.passages import remove_repeated_passages
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -134,3 +134,19 @@ def test_components_of_chains_and_stars(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.component for r in got} == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
     assert len(got) == 71
+
+
+def test_pairs_across_a_large_class_and_others(spark):
+    base = prose(70, 120)
+    group = [(i, 0, " ".join([*base, f"own{i}"])) for i in range(200)]
+    near = [(1000 + i, 1000 + i, " ".join([f"x{i}", *base[4 + i :]])) for i in range(6)]
+    far = [(2000 + i, 2000 + i, " ".join(base[:30] + prose(80 + i, 90))) for i in range(6)]
+    texts = {i: (component, text.split()) for i, component, text in group + near + far}
+    sets = {i: {tuple(words[k : k + 5]) for k in range(len(words) - 4)} for i, (_, words) in texts.items()}
+    similar = {
+        (a, b) for a in texts for b in texts
+        if a < b and texts[a][0] != texts[b][0] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    }
+    found = {tuple(r) for r in pairs_across(spark.createDataFrame(group + near + far, "id long, component long, text string"), 0.8, 5).collect()}
+    assert similar and similar <= found
+    assert all(a < b and texts[a][0] != texts[b][0] for a, b in found)
