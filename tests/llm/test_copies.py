@@ -36,6 +36,13 @@ def test_repeated_rows_are_copies(spark):
     assert [(r.keep_id, r.group_size, r.kept) for r in rows] == [(0, 2, True)] * 2
 
 
+def test_a_group_in_several_parts_is_one_group(spark):
+    texts = ["same  text" if i == 70 else "same text" for i in range(300)] + [f"text {i}" for i in range(20)]
+    rows = exact_copies(documents(spark, texts), salts=7).collect()
+    assert sorted((r.keep_id, r.group_size) for r in rows) == sorted([(70, 300)] * 300 + [(i, 1) for i in range(300, 320)])
+    assert [r.doc_id for r in rows if r.kept and r.group_size > 1] == [70]
+
+
 def test_every_row_gets_one_hash_whether_repeated_or_without_id(spark):
     docs = documents(spark, ["same text", "alone", None]).withColumn("doc_id", F.expr("nullif(doc_id, 1)"))
     rows = exact_copies(docs.union(docs), hash_all=True).collect()
