@@ -85,6 +85,9 @@ class TokenMemory:
     them, so ``word,`` is put together from ``word`` and ``,``.
     """
 
+    #: So many stretches go to the tokenizer in one call.
+    at_once = 4096
+
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], endings: dict[int, int], most: int = 250_000, longest: int = 64):
         self.encode, self.most, self.longest = encode, most, longest
         self.endings = {mark: np.array([i], np.int32).tobytes() for mark, i in endings.items()}
@@ -103,8 +106,9 @@ class TokenMemory:
                 recent[stem] = older.get(stem)
                 if recent[stem] is None:
                     missing.append(stem)
-        if missing:
-            recent.update((stem, np.array(ids, np.int32).tobytes()) for stem, ids in zip(missing, self.encode([stem.decode() for stem in missing])))
+        for i in range(0, len(missing), self.at_once):  # what a tokenizer returns takes far more room than the ids
+            part = missing[i : i + self.at_once]
+            recent.update((stem, np.array(ids, np.int32).tobytes()) for stem, ids in zip(part, self.encode([stem.decode() for stem in part])))
         found = [recent[stem] if end is None else recent[stem] + end for stem, end in zip(stems, endings)]
         for stem in missing:
             if len(stem) > self.longest:

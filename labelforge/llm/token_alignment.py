@@ -19,6 +19,11 @@ from labelforge.session import checkpoint, fresh_dir, ship_package
 
 #: So many neighbouring fragments are joined at each level of the tree.
 FAN = 16
+#: A slice is one row of several megabytes.  Row groups are checked after every row and closed at 16 MB,
+#: so neither the writer nor a batch of the reader, which ends with its row group, holds many slices.
+SLICE_FILES = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+#: So many slices get their counts back in one task.
+SLICES_PER_TASK = 4
 
 
 @dataclass
@@ -231,7 +236,8 @@ def align_tokens(
     itself.  Columns other than the id and the text are not read.
 
     Tasks write, for each slice of documents, how often each pair is linked in each document.  The
-    pairs of a slice, each once, are then joined with their counts and brought back to it.
+    pairs of a slice, each once, are then joined with their counts and brought back to it.  The
+    number of tasks that do so follows that of the slices, which bounds what each one holds.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -244,7 +250,7 @@ def align_tokens(
 
     def count_links(batches, whole):
         number = TaskContext.get().partitionId() << 32
-        for part in text_slices(batches, max_bytes=4 << 20 if whole else 0):  # a section is a slice of its own
+        for part in text_slices(batches, max_bytes=2 << 20 if whole else 0):  # a section is a slice of its own
             found = align(part.column("text"), *shared.value)
             groups = [hashlib.sha256(text.as_buffer()).hexdigest() if text.as_buffer().size else "" for text in found.groups] if whole else found.groups.to_pylist()
             texts = [part.column("id"), pa.array(found.faithful), *(pa.array(found.counts[c]) for c in numbers), pa.array(groups, pa.string()), pa.array(np.diff(found.offsets), pa.int32())]
@@ -257,8 +263,8 @@ def align_tokens(
             number += 1
 
     paths = [fresh_dir(spark, "alignment") for _ in range(2)]
-    short.mapInArrow(partial(count_links, whole=True), schema).write.parquet(paths[0])
-    long_texts.mapInArrow(partial(count_links, whole=False), schema).write.parquet(paths[1])
+    short.mapInArrow(partial(count_links, whole=True), schema).write.options(**SLICE_FILES).parquet(paths[0])
+    long_texts.mapInArrow(partial(count_links, whole=False), schema).write.options(**SLICE_FILES).parquet(paths[1])
     slices = spark.read.parquet(paths[0]).unionByName(spark.read.parquet(paths[1]).withColumn("slice", -1 - F.col("slice")))
 
     # A long text without tokens in one section has none at all.
@@ -268,7 +274,8 @@ def align_tokens(
     counts = asked.groupBy("pairs").agg(F.sum("linked").alias("n"))
     most = counts.groupBy((F.col("pairs").bitwiseAND(0xFFFFFFFF)).alias("b")).agg(F.max("n").alias("most"))
     counts = counts.join(most, F.col("pairs").bitwiseAND(0xFFFFFFFF) == F.col("b")).select("pairs", "n", (F.col("n") == F.col("most")).alias("best"))
-    answers = asked.join(checkpoint(counts), "pairs").groupBy("slice").agg(F.collect_list(F.struct("code", "n", "best")).alias("answers"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-slices.count() // SLICES_PER_TASK))
+    answers = asked.join(checkpoint(counts), "pairs").repartition(tasks, "slice").groupBy("slice").agg(F.collect_list(F.struct("code", "n", "best")).alias("answers"))
 
     sums = f"id {id_type}, row long, place long, faithful boolean, " + ", ".join(f"{c} long" for c in (*numbers, "n_best", "count_sum")) + ", groups string"
 
@@ -287,7 +294,7 @@ def align_tokens(
                 columns = [texts.field("id"), *places, *(texts.field(c) for c in ("faithful", *numbers)), *map(pa.array, totals), texts.field("groups")]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "faithful", *numbers, "n_best", "count_sum", "groups"])
 
-    added = slices.drop("linked").join(answers, "slice", "left").mapInArrow(add_up, sums)
+    added = slices.drop("linked").repartition(tasks, "slice").join(answers, "slice", "left").mapInArrow(add_up, sums)
     names = [id_col, *numbers, "n_best", "count_sum", "groups_sha256"]
     result = f"`{id_col}` {id_type}, " + ", ".join(f"{c} long" for c in names[1:-1]) + ", groups_sha256 string"
 

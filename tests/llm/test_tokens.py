@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from labelforge.llm import token_alignment
+from labelforge.llm.stretches import TokenMemory
 from labelforge.llm.token_alignment import Fragment, align_tokens, join, token_groups
 from labelforge.llm.token_counts import count_tokens
 from tests.llm.helpers import ODD_TEXTS, documents, prose
@@ -141,3 +145,22 @@ def test_fragments_join_in_any_grouping():
             return whole, sorted([*before, *after, *([closed] if closed else [])])
 
         assert reduce(parts) == reduce(parts)
+
+
+def test_slices_are_written_in_row_groups_of_bounded_size(spark, files, tmp_path, monkeypatch):
+    paths = iter([str(tmp_path / "short"), str(tmp_path / "long")])
+    monkeypatch.setattr(token_alignment, "fresh_dir", lambda *_: next(paths))
+    monkeypatch.setitem(token_alignment.SLICE_FILES, "parquet.block.size", 100)
+    docs = documents(spark, ["word " * 250_000] * 3).coalesce(1)  # each text is a slice
+    assert align_tokens(docs, *files, chunk=4 << 20).count() == 3
+    (file,) = glob.glob(str(tmp_path / "short" / "*.parquet"))
+    groups = pq.ParquetFile(file).metadata
+    assert groups.num_rows == groups.num_row_groups == 3
+
+
+def test_a_tokenizer_never_gets_many_stretches_at_once():
+    calls = []
+    memory = TokenMemory(lambda texts: calls.append(len(texts)) or [[len(text)] for text in texts], {})
+    stretches = [b" %d" % i for i in range(10_000)]
+    assert memory.ids(stretches) == [len(s).to_bytes(4, "little") for s in stretches]
+    assert sum(calls) == 10_000 and max(calls) <= 4096
