@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from labelforge.functions.randomness import hash52
 from labelforge.operators.ordinal import row_number
+from labelforge.session import checkpoint
 
 
 def run_classes(runs: DataFrame) -> DataFrame:
@@ -77,23 +78,50 @@ def weighted_resample(train_files: DataFrame, run: DataFrame, seed: int = 42, ep
     return out.select("draw_index", "path", "class_index")
 
 
+#: Rounds of the shuffle: two neighbours in the first order stay neighbours in an epoch with a chance of 1 in 2^8.
+SHUFFLE_ROUNDS = 8
+
+
+def shuffled_place(rows: DataFrame, place: str, size: str, keys: str) -> DataFrame:
+    """Move ``place``, one of ``0..size - 1``, to where the permutation that ``keys`` defines puts it.
+
+    It is a swap-or-not shuffle: each round pairs every place with another, and a hash of the pair
+    tells whether the two change places.  So a row finds its new place without seeing the others.
+    """
+    others = [c for c in rows.columns if c != place]
+    for i in range(SHUFFLE_ROUNDS):
+        key = F.get(keys, F.lit(i))
+        rows = rows.select(*others, place, F.pmod(key - F.col(place), F.col(size)).alias("_partner"))
+        swap = F.xxhash64(key + F.greatest(place, "_partner")).bitwiseAND(F.lit(1).cast("long")) == 1
+        rows = rows.select(*others, F.when(swap, F.col("_partner")).otherwise(F.col(place)).alias(place))
+    return rows
+
+
 def epoch_batches(samples: DataFrame, runs: DataFrame, seed: int = 42) -> DataFrame:
     """Batch positions of every sample for every epoch of each run.
 
     ``samples`` holds ``(path, split, class_name)``.  Val and test follow path order in every
-    epoch; train follows ``hash(seed, epoch, path)``, a new permutation per epoch.
+    epoch; train gets a new permutation per run and epoch, which depends on the seed alone.
+
+    Samples are put in order once per vocabulary, train samples by a hash.  Their positions in the
+    epochs of all runs with that vocabulary are then computed row by row, so no epoch is sorted.
     """
-    cfg = run_classes(runs).join(runs.select("run_id", "epochs", "batch_size"), "run_id")
-    per_run = samples.join(cfg, "class_name")
-    per_epoch = per_run.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
-    key = F.when(F.col("split") == "train", hash52(seed, "shuffle", "run_id", "epoch", "path")).otherwise(F.lit(0))
-    per_epoch = per_epoch.withColumn("_key", key)
-    ranked = row_number(per_epoch, ["_key", "path"], group=["run_id", "epoch", "split"], name="_pos")
-    return ranked.select(
-        "run_id",
-        "epoch",
-        "split",
-        "path",
-        (F.col("_pos") - 1).alias("position"),
-        ((F.col("_pos") - 1) / F.col("batch_size")).cast("long").alias("batch_index"),
-    )
+    runs = runs.withColumn("vocabulary", F.sha2(F.to_json("class_names"), 256))
+    names = runs.groupBy("vocabulary").agg(F.first("class_names").alias("class_names"))
+    named = samples.join(names.select("vocabulary", F.explode("class_names").alias("class_name")), "class_name")
+    key = F.when(F.col("split") == "train", hash52(seed, "order", "path")).otherwise(F.lit(0))
+    ranked = row_number(named.select("vocabulary", "split", "path", key.alias("_key")), ["_key", "path"], group=["vocabulary", "split"], name="position")
+    # Each row becomes one per run and epoch, so the few bytes of the ranks go to all tasks.
+    tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = checkpoint(ranked.select("vocabulary", "split", "path", (F.col("position") - 1).alias("position")).repartition(tasks, "path"))
+    sizes = ranked.groupBy("vocabulary", "split").agg(F.count(F.lit(1)).alias("size"))
+
+    epochs = runs.select("vocabulary", "run_id", "batch_size", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
+    keys = F.array(*[hash52(seed, f"shuffle-{i}", "run_id", "epoch") for i in range(SHUFFLE_ROUNDS)])
+    epochs = checkpoint(epochs.join(sizes, "vocabulary").withColumn("keys", keys))
+    # One row per run, epoch and split: no larger than the runs with their configurations.
+    train = ranked.join(F.broadcast(epochs.where("split = 'train'")), ["vocabulary", "split"])
+    fixed = ranked.join(F.broadcast(epochs.where("split != 'train'")), ["vocabulary", "split"])
+    columns = ["run_id", "epoch", "split", "path", "position", "batch_size"]
+    placed = shuffled_place(train.select(*columns, "size", "keys"), "position", "size", "keys").select(*columns).union(fixed.select(*columns))
+    return placed.select(*columns[:-1], (F.col("position") / F.col("batch_size")).cast("long").alias("batch_index"))
