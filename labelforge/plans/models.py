@@ -108,11 +108,22 @@ def scored_split(spark: SparkSession, data_dir: str, split: str = "test") -> Dat
         raise ValueError(f"unknown split {split!r}; expected one of {', '.join(SPLIT_NAMES)}")
     _, _, best, feats = _scoring_inputs(spark, data_dir)
     labelled = heads.labelled_features(feats, SPLITS_ROOT).filter(F.col("split") == split)
-    scored = heads.with_true_index(heads.score_features(labelled, best))
+    # Every image is scored by many runs, each one row of heads: a partition that is small before that can be large afterwards.
+    labelled = labelled.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    scored = heads.with_true_index(heads.score_features(labelled, F.broadcast(best)))
     loss = cross_entropy(F.col("logits"), F.col("true_index"))
     return scored.withColumn("loss", loss).withColumn("num_classes", F.size("class_names"))
 
 
+def scored_runs(scored: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_id, class_names, num_classes`` of the runs with a scored sample.
+
+    Only ids are taken from the samples: a vocabulary in each of their rows would have to be sorted.
+    """
+    keys = runs.select("run_id", "class_names", F.size("class_names").alias("num_classes"))
+    return keys.join(scored.select("run_id").distinct(), "run_id", "left_semi")
+
+
 EVALUATE_COLUMNS = (
     "run_id",
     "num_samples",
@@ -142,7 +153,7 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str, split: str = "test",
     )
     out = out_dir or fresh_dir(spark, "evaluation")
     stored = spark.read.parquet(reports.write_parquet(scored, os.path.join(out, f"scored_{split}")))
-    keys = stored.select("run_id", "class_names", "num_classes").dropDuplicates(["run_id"])
+    keys = scored_runs(stored, tables.runs(spark, data_dir))
     cells = metrics.confusion_cells(stored)
     matrix = metrics.confusion_matrix(cells, keys)
     auc = metrics.auc_macro_ovr(stored)
@@ -180,7 +191,7 @@ def evaluate_checkpoint_per_class(spark: SparkSession, data_dir: str, split: str
     too, with a support of 0.
     """
     scored = scored_split(spark, data_dir, split).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = scored.select("run_id", "class_names", "num_classes").dropDuplicates(["run_id"])
+    keys = scored_runs(scored, tables.runs(spark, data_dir))
     report = metrics.per_class_report(metrics.class_counts(metrics.confusion_cells(scored), keys), keys)
     return report.select(
         "run_id", "class_index", "class_name", "precision", "recall", "sensitivity", "specificity", "f1_score", "support"

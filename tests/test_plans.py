@@ -66,3 +66,11 @@ def test_written_audit_summary_carries_the_distributions(spark, tmp_path):
     by_split = written["split_distribution"].asDict()
     assert set(by_split) == {"train", "val", "test"} and ".png" in written["extensions_used"]
     assert sum(written["class_distribution"].asDict().values()) <= counts["total_image_files"] == written["total_image_files"]
+
+
+def test_vocabularies_of_scored_runs_are_not_taken_from_the_samples(spark):
+    runs = spark.createDataFrame([(1, ["A", "B"]), (2, ["C"])], "run_id long, class_names array<string>")
+    scored = spark.createDataFrame([(1, ["A", "B"])] * 5, "run_id long, class_names array<string>")
+    keys = models.scored_runs(scored, runs)
+    assert [tuple(r) for r in keys.collect()] == [(1, ["A", "B"], 2)]
+    assert "SortAggregate" not in keys._jdf.queryExecution().executedPlan().toString()
