@@ -321,6 +321,14 @@ def feature_images(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataF
     return heads.labelled_features(used, SPLITS_ROOT).select("extractor", "path", "split", "class_name", "features")
 
 
+def trainable_runs(images: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs whose extractor gave a train vector of each of their classes (``images`` as from ``feature_images``)."""
+    seen = images.filter(F.col("split") == "train").select("extractor", "class_name").distinct()
+    wanted = runs.select("run_id", "extractor", F.explode("class_names").alias("class_name"))
+    missing = wanted.join(seen, ["extractor", "class_name"], "left_anti").select("run_id").distinct()
+    return runs.join(missing, "run_id", "left_anti")
+
+
 def similar_training_images(spark: SparkSession, data_dir: str, extractor: str = "backbone-a/384", k: int = 5) -> DataFrame:
     """The ``k`` train images most like each test image by backbone features, whatever their class."""
     feats = heads.clean_features(tables.image_features(spark, data_dir).where(F.col("extractor") == extractor), strict=True)
@@ -395,11 +403,11 @@ def train_classifier(
     Written below ``out_dir``: ``training_history`` (train and val metrics of every epoch),
     ``training_summary``, ``test_scores`` and ``test_metrics``.  The best and the last head are
     saved to the model table at ``model_dir`` (default: ``models`` below ``out_dir``); ``resume``
-    continues from the ones saved there.  ``run_id`` defaults to the smallest run id.  A class
-    without train images is an error.
+    continues from the ones saved there.  ``run_id`` defaults to the smallest one with train images
+    of all its classes; a given run with a class without train images is an error.
     """
     runs = tables.runs(spark, data_dir)
-    run_id = run_id if run_id is not None else default_run_id(runs)
+    run_id = run_id if run_id is not None else default_run_id(trainable_runs(feature_images(spark, data_dir, runs), runs))
     out = out_dir or fresh_dir(spark, "training")
     model_dir = model_dir or os.path.join(out, "models")
     start = {run_id: _saved_training(spark, model_dir, run_id)} if resume else None

@@ -58,3 +58,9 @@ def test_epochs_are_batched_without_sorting_them(spark):
         assert [(p, b) for p, _, b in rows] == [(p, p // {1: 4, 2: 7, 3: 4}[run_id]) for p in range(len(rows))]
         assert split == "train" or [path for _, path, _ in rows] == sorted(path for _, path, _ in rows)
     assert len({tuple(path for _, path, _ in rows) for (run_id, _, split), rows in found.items() if split == "train" and run_id < 3}) == 5
+
+
+def test_training_takes_a_run_with_vectors_of_every_class(spark):
+    images = spark.createDataFrame([("x", "A", "train"), ("x", "B", "val"), ("y", "A", "train"), ("y", "B", "train")], "extractor string, class_name string, split string")
+    runs = spark.createDataFrame([(1, "x", ["A", "B"]), (2, "y", ["A", "B"]), (3, "x", ["A"])], "run_id long, extractor string, class_names array<string>")
+    assert sorted(r.run_id for r in models.trainable_runs(images, runs).collect()) == [2, 3]
