@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelforge.llm.exact_copies import exact_copies
@@ -22,10 +23,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` for each row, written so that every later read gives the same keys."""
-    path = fresh_dir(spark, "numbered")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    """``docs`` with a ``row_key`` for each row that every later read gives again.
+
+    Rows of a Parquet table are known by their file and their place in it, so the table is not
+    copied.  Tables without such places are written first; so must be a join that repeats rows.
+    """
+    place = [F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:
+        path = fresh_dir(spark, "numbered")
+        docs.write.parquet(path)
+        placed = spark.read.parquet(path).select("*", *place)
+    files = placed.select("row_file").distinct()
+    numbers = checkpoint(files.select("row_file", F.row_number().over(Window.orderBy("row_file")).cast("long").alias("file_number")))
+    key = F.shiftleft("file_number", 40).bitwiseOR(F.col("row_place"))
+    return placed.join(F.broadcast(numbers), "row_file").select(*docs.columns, key.alias("row_key"))
 
 
 def keep_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:

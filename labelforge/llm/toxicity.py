@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -127,9 +128,10 @@ class ConvClassifier:
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, longest: int = 20_000, default: float = 0.3) -> ConvClassifier:
     """Fit the classifier on the texts of ``docs`` that ``labels`` (doc_id, toxic) covers.
 
-    At most ``sample`` labelled documents, half of each label, go to the driver: those least by a
-    hash of the id.  Texts of more than ``longest`` characters teach nothing, which bounds its
-    memory.  Rows are weighted so that scores keep the label's share among all labelled rows.
+    At most ``sample`` labelled documents, half of each label, teach it: those least by a hash of
+    the id.  Texts of more than ``longest`` characters teach nothing.  Both bound the memory of the
+    task that trains; the driver gets the weights only.  Rows are weighted so that scores keep the
+    label's share among all labelled rows.
     All other labelled documents, of any length, are then scored by Spark, and each language with
     20 toxic ones among them gets the threshold with the best F1 score; ``default`` serves the
     others.  Null texts count as empty, rows without a label are left out, and a repeated row
@@ -141,16 +143,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, longe
     drawn = checkpoint(halves[0].union(halves[1]))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
     # At most ``sample`` pairs of numbers, so no text is shuffled to find the few that are needed.
-    rows = texts.where(F.length("text") <= longest).join(F.broadcast(drawn), "doc_id").toArrow().combine_chunks().sort_by("doc_id")
+    chosen = texts.where(F.length("text") <= longest).join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic")
+
+    def learn(batches):
+        batches = list(batches)
+        if not sum(batch.num_rows for batch in batches):
+            return
+        rows = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in ("doc_id", "text", "toxic")])
+        taught = rows.column("toxic").to_numpy().astype(np.float32)
+        number = np.bincount(taught.astype(int), minlength=2)
+        share = np.array([counts.get(label, 0) / max(int(number[label]), 1) for label in (0, 1)], np.float32)
+        importance = share[taught.astype(int)] / max(share[taught.astype(int)].mean(), 1e-9)
+        fitted = ConvClassifier()
+        fitted.fit(rows.column("text").combine_chunks(), taught, importance)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fitted.weights)])], ["weights"])
+
+    ship_package(docs.sparkSession)
     model = ConvClassifier(thresholds={"": default})
-    if not rows.num_rows:
+    learned = chosen.repartition(1).mapInArrow(learn, "weights binary").first()
+    if learned is None:
         return model
-    taught = rows.column("toxic").to_numpy().astype(np.float32)
-    number = np.bincount(taught.astype(int), minlength=2)
-    share = np.array([counts.get(label, 0) / max(int(number[label]), 1) for label in (0, 1)], np.float32)
-    importance = share[taught.astype(int)] / max(share[taught.astype(int)].mean(), 1e-9)
-    model.fit(rows.column("text").combine_chunks(), taught, importance)
-    del rows
+    model.weights = pickle.loads(learned["weights"])
 
     rest = usable.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
     scored = score_toxicity(texts, model).join(rest, "doc_id")

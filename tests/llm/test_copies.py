@@ -65,6 +65,19 @@ def test_stages_keep_one_row_of_each_group_whatever_the_ids(spark):
     assert len(left) == 4 and set(left) == {(7, "twice"), (4, near), (5, "only here"), (None, "no id")}
 
 
+def test_stages_do_not_copy_a_parquet_table(spark, tmp_path, monkeypatch):
+    made = []
+    monkeypatch.setattr("corpus_pipeline.fresh_dir", lambda *_: made.append(str(tmp_path / "copy")) or made[-1])
+    near = " ".join(prose(61, 90))
+    rows = [(i, text) for i, text in enumerate(["a b", "ab", "a b", near, near + " more", "alone"])] + [(0, "a b")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert docs.rdd.getNumPartitions() > 1
+    assert sorted(r.doc_id for r in drop_exact_copies(spark, docs, "").collect()) == [0, 3, 4, 5]
+    assert sorted(r.doc_id for r in drop_near_copies(spark, docs, "").collect()) == [0, 1, 3, 5]
+    assert not made
+
+
 def brute_force_removal(texts, window):
     words = [(text or "").encode().split() for text in texts]
     seen = Counter(tuple(w[i : i + window]) for w in words for i in range(len(w) - window + 1))

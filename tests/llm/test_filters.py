@@ -58,6 +58,17 @@ def test_toxicity_is_learned_from_other_documents(spark):
     assert all(0 <= r.toxicity <= 1 for r in rows.values()) and len(rows) == len(texts) + len(ODD_TEXTS)
 
 
+def test_toxicity_brings_no_texts_to_the_driver(spark, monkeypatch):
+    def to_arrow(_):
+        raise AssertionError("the driver's memory must not hold the texts")
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", to_arrow)
+    docs = documents(spark, ["good words", "bad words"] * 20)
+    model = train_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    scores = {r.text: r.toxicity for r in score_toxicity(docs, model).collect()}
+    assert scores["good words"] < scores["bad words"]
+
+
 def test_toxicity_without_labels_scores_low(spark):
     docs = documents(spark, ODD_TEXTS)
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
