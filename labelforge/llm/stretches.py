@@ -88,7 +88,7 @@ class TokenMemory:
     #: So many stretches go to the tokenizer in one call.
     at_once = 4096
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], endings: dict[int, int], most: int = 250_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], endings: dict[int, int], most: int = 120_000, longest: int = 64):
         self.encode, self.most, self.longest = encode, most, longest
         self.endings = {mark: np.array([i], np.int32).tobytes() for mark, i in endings.items()}
         self.recent: dict[bytes, bytes] = {}

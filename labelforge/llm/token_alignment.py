@@ -129,9 +129,11 @@ def align(texts: pa.Array, tokenizer_json: str, piece_model: bytes) -> Alignment
         spelled &= same
         sides.append((ids, owner, vocabulary))
     (a, a_ends, a_names), (b, b_ends, b_names) = ((ids[spelled[owner]], np.cumsum(v.widths[ids[spelled[owner]]]), v.names) for ids, owner, v in sides)
-    ends = np.union1d(a_ends, b_ends)
+    ending = np.zeros((2, int(sizes[spelled].sum()) + 1), bool)
+    ending[0, a_ends] = ending[1, b_ends] = True
+    ends = np.flatnonzero(ending[0] | ending[1])
     at_a, at_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-    common = (a_ends[at_a] == ends) & (b_ends[at_b] == ends)
+    common = ending[0, ends] & ending[1, ends]
     pairs, code = np.unique(a[at_a].astype(np.int64) << 32 | b[at_b], return_inverse=True)
 
     # Where the tokens, groups and links of each distinct stretch begin.
@@ -236,7 +238,7 @@ def align_tokens(
     itself.  Columns other than the id and the text are not read.
 
     Tasks write, for each slice of documents, how often each pair is linked in each document.  The
-    pairs of a slice, each once, are then joined with their counts and brought back to it.  The
+    pairs of a slice, each once, are then joined with their counts and grouped with it as rows.  The
     number of tasks that do so follows that of the slices, which bounds what each one holds.
     """
     spark = docs.sparkSession
@@ -275,26 +277,27 @@ def align_tokens(
     most = counts.groupBy((F.col("pairs").bitwiseAND(0xFFFFFFFF)).alias("b")).agg(F.max("n").alias("most"))
     counts = counts.join(most, F.col("pairs").bitwiseAND(0xFFFFFFFF) == F.col("b")).select("pairs", "n", (F.col("n") == F.col("most")).alias("best"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-slices.count() // SLICES_PER_TASK))
-    answers = asked.join(checkpoint(counts), "pairs").repartition(tasks, "slice").groupBy("slice").agg(F.collect_list(F.struct("code", "n", "best")).alias("answers"))
+    answers = asked.join(checkpoint(counts), "pairs").select(F.col("slice").alias("of"), "code", "n", "best").repartition(tasks, "of")
 
     sums = f"id {id_type}, row long, place long, faithful boolean, " + ", ".join(f"{c} long" for c in (*numbers, "n_best", "count_sum")) + ", groups string"
 
-    def add_up(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                texts, codes, times, answer = (batch.column(c)[i].values for c in ("texts", "codes", "times", "answers"))
-                values = np.zeros((2, len(batch.column("pairs")[i].values)), np.int64)
-                if answer is not None:
-                    code = answer.field("code").to_numpy()
-                    values[0, code], values[1, code] = answer.field("best").to_numpy(zero_copy_only=False), answer.field("n").to_numpy()
-                running = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(values[:, codes.to_numpy()] * times.to_numpy(), axis=1)], axis=1)
-                ends = np.concatenate([[0], np.cumsum(texts.field("n_pairs").to_numpy())])
-                totals = running[:, ends[1:]] - running[:, ends[:-1]]
-                places = [pa.array([batch.column(c)[i].as_py()] * len(texts), pa.int64()) for c in ("row", "place")]
-                columns = [texts.field("id"), *places, *(texts.field(c) for c in ("faithful", *numbers)), *map(pa.array, totals), texts.field("groups")]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "faithful", *numbers, "n_best", "count_sum", "groups"])
-
-    added = slices.drop("linked").repartition(tasks, "slice").join(answers, "slice", "left").mapInArrow(add_up, sums)
+    def add_up(mine: pa.Table, answer: pa.Table) -> pa.Table:
+        """The sums of one slice's texts; ``answer`` has a row for each of its pairs that counts."""
+        one = mine.combine_chunks().to_batches()[0]
+        texts, codes, times = (one.column(c)[0].values for c in ("texts", "codes", "times"))
+        values, code = np.zeros((2, one.column("n_pairs")[0].as_py()), np.int64), answer.column("code").to_numpy()
+        values[0, code], values[1, code] = answer.column("best").to_numpy(), answer.column("n").to_numpy()
+        ends = np.concatenate([[0], np.cumsum(texts.field("n_pairs").to_numpy())])
+        totals = []
+        for value in values:
+            running = np.concatenate([[0], np.cumsum(value[codes.to_numpy()] * times.to_numpy())])
+            totals.append(running[ends[1:]] - running[ends[:-1]])
+        places = [pa.array([one.column(c)[0].as_py()] * len(texts), pa.int64()) for c in ("row", "place")]
+        columns = [texts.field("id"), *places, *(texts.field(c) for c in ("faithful", *numbers)), *map(pa.array, totals), texts.field("groups")]
+        return pa.Table.from_arrays(columns, ["id", "row", "place", "faithful", *numbers, "n_best", "count_sum", "groups"])
+
+    counted = slices.select("slice", "row", "place", "texts", "codes", "times", F.size("pairs").alias("n_pairs")).repartition(tasks, "slice")
+    added = counted.groupBy("slice").cogroup(answers.groupBy("of")).applyInArrow(add_up, sums)
     names = [id_col, *numbers, "n_best", "count_sum", "groups_sha256"]
     result = f"`{id_col}` {id_type}, " + ", ".join(f"{c} long" for c in names[1:-1]) + ", groups_sha256 string"
 

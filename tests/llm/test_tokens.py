@@ -131,6 +131,12 @@ def test_alignment_of_repeated_rows_null_ids_and_an_empty_table(spark, files):
     assert align_tokens(docs.where("false"), *files).collect() == []
 
 
+def test_counts_of_pairs_stay_rows_until_they_reach_their_slice(spark, files, capsys):
+    align_tokens(documents(spark, ["one two"]), *files).explain()
+    plan = capsys.readouterr().out
+    assert "CoGroups" in plan and "collect_list" not in plan
+
+
 def test_fragments_join_in_any_grouping():
     draw = random.Random(3)
     for _ in range(200):
