@@ -18,7 +18,8 @@ from labelforge.session import checkpoint
 #: Marks that no phrase crosses.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
-SLICE = 16 << 20
+#: Bytes of text whose phrases are counted at once; a task needs some 25 times as much memory.
+SLICE = 4 << 20
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -40,11 +41,14 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def phrases_in(words: np.ndarray, pieces: np.ndarray, longest: int) -> np.ndarray:
     """Every run of up to ``longest`` words of one piece, one row each, filled up with -1."""
-    rows = []
-    for size in range(1, longest + 1):
-        starts = np.flatnonzero(pieces[size - 1 :] == pieces[: len(pieces) - size + 1]) if len(pieces) >= size else np.zeros(0, np.int64)
-        rows.append(np.column_stack([words[starts + i] if i < size else np.full(len(starts), -1) for i in range(longest)]))
-    return np.concatenate(rows)
+    inside = [pieces[size - 1 :] == pieces[: max(len(pieces) - size + 1, 0)] for size in range(1, longest + 1)]
+    rows, end = np.full((sum(map(np.count_nonzero, inside)), longest), -1, np.int32), 0
+    for size, whole in enumerate(inside, 1):
+        starts = np.flatnonzero(whole)
+        for i in range(size):
+            rows[end : end + len(starts), i] = words[starts + i]
+        end += len(starts)
+    return rows
 
 
 def _cut_long_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +118,7 @@ def collocations(
                 mine = borders.get(lang, [])
                 known, places = in_order(pa.concat_arrays([words, pa.array([w for border in mine for w in border], pa.large_binary())]))
                 phrases, counts = summed(phrases_in(places[: len(words)], pieces, longest), None, len(known))
-                marks, at = np.full((len(mine), longest), -1), len(words)
+                marks, at = np.full((len(mine), longest), -1, np.int32), len(words)
                 for row, border in zip(marks, mine):
                     row[: len(border)] = places[at : at + len(border)]
                     at += len(border)

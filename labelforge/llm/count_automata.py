@@ -22,7 +22,7 @@ def in_order(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def phrase_keys(phrases: np.ndarray, words: int) -> np.ndarray:
     """One number for each row of word places (-1 after its last word), in the order of the rows."""
-    keys, most = phrases[:, 0] + 1, words
+    keys, most = phrases[:, 0].astype(np.int64) + 1, words
     for column in phrases.T[1:]:
         if most * (words + 1) + words >= 1 << 62:
             keys = np.unique(keys, return_inverse=True)[1]
@@ -143,6 +143,6 @@ def union(automata: list[CountAutomaton]) -> tuple[pa.Array, np.ndarray, np.ndar
     parts, start = [], 0
     for automaton in automata:
         phrases, counts = automaton.phrases()
-        parts.append((np.append(place[start : start + len(automaton.words)], -1)[phrases], counts))
+        parts.append((np.append(place[start : start + len(automaton.words)], -1).astype(np.int32)[phrases], counts))
         start += len(automaton.words)
     return words, *summed(*(np.concatenate(x) for x in zip(*parts)), len(words))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -60,6 +61,19 @@ def test_equals_counting_all_phrases(spark, monkeypatch, ranges, top, slice_byte
     assert sorted(map(tuple, got.collect())) == expected(rows, 5, top)
 
 
+def test_counting_a_slice_takes_bounded_memory():
+    draw = np.random.default_rng(3)
+    text = " ".join(f"w{i}" for i in draw.integers(0, 90_000, module.SLICE // 6)).encode()[: module.SLICE]
+    tracemalloc.start()
+    words, pieces = module.words_of(pa.array([text], pa.binary()))
+    known, places = in_order(words)
+    phrases, counts = summed(module.phrases_in(places, pieces, 3), None, len(known))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum() == 3 * len(words) - 3
+    assert peak < 200 << 20
+
+
 def test_an_empty_table_and_texts_without_phrases(spark):
     docs = table(spark, [("en", "a b"), (None, None)])
     assert collocations(docs).collect() == []
