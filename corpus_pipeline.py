@@ -47,7 +47,8 @@ def keep_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
     Ids can be null, which come last, or occur several times; rows are told apart by their key.
     """
     rank = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "row_key")
-    members = groups.join(rows.select("row_key", rank.alias("rank")), "row_key")
+    # Narrow and written first: fewer stages start at once, which spares the driver's memory.
+    members = checkpoint(groups.join(rows.select("row_key", rank.alias("rank")), "row_key"))
     first = members.groupBy("group").agg(F.min("rank").getField("row_key").alias("first"))
     dropped = members.select("row_key", "group").join(first, "group").where("row_key != first").select("row_key")
     return rows.join(dropped, "row_key", "left_anti")

@@ -126,6 +126,9 @@ def near_copy_classes(
     texts are compared with each other too, but for pairs whose rarest shingles rule a link out
     (see ``pairs_across``).  Comparisons use the whole texts.
 
+    Narrow results are written between the steps.  One query with all its joins would start many
+    stages at once, and the buffers that Spark's driver fills for each make its heap grow.
+
     Null and empty texts are equal texts.  Rows with a null id get the class of an equal text
     with an id, else null.  Columns other than the id and the text are not read.
     """
@@ -150,7 +153,7 @@ def near_copy_classes(
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.max("id").alias("greatest")).where("n > 1")
     members = checkpoint(entries.join(buckets, "bucket"))
     degree = members.groupBy("id").agg(F.sum("n").alias("degree"))
-    hubs = members.join(degree, "id").groupBy("bucket").agg(F.max_by("id", F.struct("degree", "id")).alias("hub"))
+    hubs = checkpoint(members.join(degree, "id").groupBy("bucket").agg(F.max_by("id", F.struct("degree", "id")).alias("hub")))
     pairs = (
         members.join(hubs, "bucket")
         .select("id", F.explode(F.array("least", "greatest", "hub")).alias("other"))
@@ -173,6 +176,7 @@ def near_copy_classes(
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(close))
 
     def linked(pairs: DataFrame) -> DataFrame:
+        pairs = checkpoint(pairs)
         paired = (
             pairs.join(source.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(source.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -183,9 +187,9 @@ def near_copy_classes(
     first_links = linked(pairs)
     joined = checkpoint(connected_components(first_links).withColumnRenamed("node", "id"))
     # Up to three texts of a bucket have all been compared.
-    large = members.where("n > 3").select("id", "bucket").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    large = checkpoint(members.where("n > 3").select("id", "bucket").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")))
     mixed = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = large.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
+    apart = checkpoint(large.join(mixed, "bucket", "left_semi").select("id", "component").distinct())
     more_links = linked(pairs_across(source.join(apart, "id"), similarity, words))
     links = first_links.union(more_links)
     # The classes so far are stars already; only new links can join them.

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_exact_copies, drop_near_copies
+from labelforge.llm import components
 from labelforge.llm.components import connected_components
 from labelforge.llm.exact_copies import exact_copies
 from labelforge.llm.near_copies import dart_signatures, near_copy_classes, pairs_across
@@ -156,6 +157,32 @@ def test_components_of_chains_and_stars(spark):
     assert len(got) == 71
 
 
+def test_components_of_a_graph_in_several_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
+    edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 130)}
+
+
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    """Spark's driver remembers every task, so their number must not follow the partitions alone."""
+    context, partitions, coalesce = spark.sparkContext, "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, 40)
+    spark.conf.set(coalesce, False)
+    context.setJobGroup("components", "components of a chain")
+    try:
+        connected_components(spark.createDataFrame([(i, i + 1) for i in range(8)], "a long, b long"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(partitions, before)
+        spark.conf.unset(coalesce)
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("components") for stage in status.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+    assert 0 < tasks < 1000
+
+
 def test_pairs_across_a_large_class_and_others(spark):
     base = prose(70, 120)
     group = [(i, 0, " ".join([*base, f"own{i}"])) for i in range(200)]
